@@ -176,6 +176,15 @@ class BatchChecks:
         self._counts: DataFrame | None = None
         self._dups: DataFrame | None = None
 
+    def materialize(self) -> "BatchChecks":
+        """Checkpoint the per-run counters (a few rows per batch) so that the
+        raw tables are scanned once however many results are derived."""
+        from gatehouse.session import shared_dir
+        shared_dir(self.spark)
+        self._counts = self.counts().checkpoint()
+        self._dups = self.duplicates().checkpoint()
+        return self
+
     # -- building blocks -------------------------------------------------
     def rules(self) -> DataFrame:
         return rule_catalog(self.spark, self.contracts)

@@ -95,3 +95,29 @@ def star_schema(raws: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 PUBLISHED_TABLES = ("dim_patients", "dim_providers", "dim_clinics", "dim_payers",
                     "fct_appointments", "conditions_detail")
+
+# Schemas of the published tables, used whenever they are read back (a
+# partition value such as 2024-01-08 must stay text).
+MODEL_SCHEMAS = {
+    "dim_patients": "patient_key string, birthdate date, deathdate date, marital_status string, "
+                    "race string, ethnicity string, gender string, city string, state string, "
+                    "county string, fips string, zip string, healthcare_expenses decimal(18,2), "
+                    "healthcare_coverage decimal(18,2)",
+    "dim_providers": "provider_key string, clinic_key string, provider_name string, gender string, "
+                     "speciality string, city string, state string, zip string, "
+                     "lifetime_encounters bigint, lifetime_procedures bigint, npi string",
+    "dim_clinics": "clinic_key string, clinic_name string, address string, city string, state string, "
+                   "zip string, latitude double, longitude double, phone string, "
+                   "revenue decimal(18,2), utilization bigint, npi string",
+    "dim_payers": "payer_key string, payer_name string, ownership string, state_headquartered string, "
+                  "amount_covered decimal(18,2), amount_uncovered decimal(18,2), "
+                  "covered_encounters bigint, uncovered_encounters bigint, unique_customers bigint",
+    "fct_appointments": "encounter_id string, patient_key string, provider_key string, clinic_key string, "
+                        "payer_key string, start_ts timestamp_ntz, stop_ts timestamp_ntz, "
+                        "encounter_class string, encounter_code string, encounter_description string, "
+                        "base_encounter_cost decimal(18,2), total_claim_cost decimal(18,2), "
+                        "payer_coverage decimal(18,2), _run_id string",
+    "conditions_detail": "encounter_id string, patient_key string, start_ts timestamp_ntz, "
+                         "stop_ts timestamp_ntz, code_system string, condition_code string, "
+                         "condition_description string, _run_id string",
+}
