@@ -24,6 +24,7 @@ from gatehouse.plans import rehearsal
 from gatehouse.plans.pipeline import RunPipeline
 from gatehouse.plans.warehouse import Warehouse
 from gatehouse.session import work_dir
+from gatehouse.streaming import ingest, monitors
 from gatehouse.sources.landing import Landing
 
 
@@ -535,3 +536,35 @@ def fault_plan(spark, root, source_run: str | None = None, plan: dict | None = N
     source_run = source_run or _earliest_run(land)
     return rehearsal.rehearse(land, Warehouse(spark, work_dir(spark, "rehearsal")), source_run,
                               plan or rehearsal.DEFAULT_PLAN)
+
+
+# -- streams -------------------------------------------------------------------
+def _stream_source(spark: SparkSession, root: str, name: str) -> str:
+    """A landing table as a file-stream source: its folder, or a glob
+    matching the file when the table is a single file."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path if fs.getFileStatus(jpath).isDirectory() else path + "*"
+
+
+def stream_audit_health(spark, root):
+    sink = work_dir(spark, "audit_health")
+    monitors.stream_audit_health(spark, _stream_source(spark, root, "run_audit"), sink)
+    return monitors.audit_health_view(spark, sink)
+
+
+def stream_delivery_monitor(spark, root):
+    land = _landing(spark, root)
+    sink = work_dir(spark, "delivery_monitor")
+    monitors.stream_delivery_monitor(spark, _stream_source(spark, root, "delivery_files"),
+                                     land.schedule, sink)
+    return monitors.delivery_monitor_view(spark, land.schedule, sink)
+
+
+def ingest_deliveries_stream(spark, root):
+    pipe = _pipeline(spark, root, "ingest", with_history=True)
+    sink = pipe.warehouse.path("stream")
+    ingest.stream_ingest(spark, _stream_source(spark, root, "delivery_files"), pipe, sink)
+    return ingest.ingest_results(spark, sink)
