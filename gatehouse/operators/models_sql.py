@@ -296,8 +296,8 @@ WITH r AS (
   SELECT run_id, {q.utc_date(q.instant('start'))} AS d, TRY_CAST(run_id AS DATE) AS w
   FROM raw_encounters WHERE bad_line IS NULL)
 SELECT run_id, count(*) AS rows,
-       count_if(d IS NOT NULL AND d >= w AND d < w + 7) AS in_week_rows,
-       count_if(d < w) AS late_rows, count_if(d >= w + 7) AS future_rows,
+       COALESCE(count_if(d IS NOT NULL AND d >= w AND d < w + 7), 0) AS in_week_rows,
+       COALESCE(count_if(d < w), 0) AS late_rows, COALESCE(count_if(d >= w + 7), 0) AS future_rows,
        count_if(d IS NULL) AS unparsed_rows
 FROM r GROUP BY run_id
 """
