@@ -20,44 +20,55 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.text import col_
 
-_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})"
-_SLASH_DATE = r"^([0-9]{4})/([0-9]{2})/([0-9]{2})"
-_INSTANT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-            r"(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?"
-            r"(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
-_WALLCLOCK = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-              r"(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
-              r"(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
+# The accepted shapes, each checked with one anchored pattern. All date
+# spellings are exactly ten characters, so the parts are then cut out by
+# position instead of by further pattern matching.
+_INSTANT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
+            r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
+_WALLCLOCK = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+              r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    value = F.regexp_extract(text, pattern, idx)
-    return F.when(value != F.lit(""), value)
+def _zone_length(rest: Column) -> Column:
+    """Length of a trailing 'Z' (1) or '+HH:MM' offset (6) of a validated
+    time part, else 0."""
+    return (F.when(rest.endswith("Z"), F.lit(1))
+             .when(F.substring(rest, -6, 1).isin("+", "-") & (F.length(rest) > 6), F.lit(6))
+             .otherwise(F.lit(0)))
 
 
 def parse_instant(c: Column | str) -> Column:
     """UTC instant (TimestampType) from the delivery spellings, else NULL.
 
-    Dates mean midnight; offsets convert to UTC; no offset means UTC.
+    Accepted: YYYY-MM-DD, YYYY/MM/DD or MM/DD/YYYY, optionally followed by a
+    space or 'T' and HH:MM or HH:MM:SS with optional fraction and optional
+    'Z' or +-HH:MM offset. Dates mean midnight; offsets convert to UTC; no
+    offset means UTC.
     """
     text = F.trim(col_(c))
-    iso = F.regexp_replace(F.regexp_replace(text, _US_DATE, "$3-$1-$2"),
-                           _SLASH_DATE, "$1-$2-$3")
-    normalized = F.concat(
-        F.regexp_extract(iso, _INSTANT, 1), F.lit("T"),
-        F.coalesce(_group(iso, _INSTANT, 2), F.lit("00:00")),
-        F.coalesce(_group(iso, _INSTANT, 3), F.lit(":00")),
-        F.coalesce(_group(iso, _INSTANT, 4), F.lit("Z")),
-    )
-    return F.when(iso.rlike(_INSTANT), normalized.try_cast("timestamp"))
+    us_order = F.substring(text, 3, 1) == F.lit("/")
+    day = F.when(us_order, F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2),
+                                    F.lit("-"), F.substring(text, 4, 2))) \
+           .otherwise(F.translate(F.substring(text, 1, 10), "/", "-"))
+    rest = F.substring(text, 11, 1 << 20)
+    time = F.substring(rest, 2, 1 << 20)
+    with_seconds = F.when(F.substring(time, 6, 1) == F.lit(":"), time) \
+                    .otherwise(F.concat(F.substring(time, 1, 5), F.lit(":00"), F.substring(time, 6, 1 << 20)))
+    clock = F.when(rest == F.lit(""), F.lit("00:00:00")).otherwise(with_seconds)
+    zone = F.when(_zone_length(rest) > 0, F.lit("")).otherwise(F.lit("Z"))
+    normalized = F.concat(day, F.lit("T"), clock, zone)
+    return F.when(text.rlike(_INSTANT), normalized.try_cast("timestamp"))
 
 
 def parse_wallclock(c: Column | str) -> Column:
-    """Timestamp without zone from ISO text; an offset is dropped."""
+    """Timestamp without zone from ISO text; an offset is dropped and the
+    wall-clock time kept."""
     text = F.trim(col_(c))
-    normalized = F.concat(F.regexp_extract(text, _WALLCLOCK, 1), F.lit(" "),
-                          F.coalesce(_group(text, _WALLCLOCK, 2), F.lit("00:00:00")))
+    rest = F.substring(text, 11, 1 << 20)
+    clock = F.substring(rest, F.lit(2), F.length(rest) - 1 - _zone_length(rest))
+    normalized = F.concat(F.substring(text, 1, 10), F.lit(" "),
+                          F.when(rest == F.lit(""), F.lit("00:00:00")).otherwise(clock))
     return F.when(text.rlike(_WALLCLOCK), normalized.try_cast("timestamp_ntz"))
 
 

@@ -38,8 +38,10 @@ def _model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _checks(spark: SparkSession, root: str) -> BatchChecks:
+    """All checks of a landing folder, with the per-batch counters and rule
+    results checkpointed so every derived answer reads a few rows."""
     land = _landing(spark, root)
-    return BatchChecks(land.raws(), land.schedule, land.files)
+    return BatchChecks(land.raws(), land.schedule, land.files).materialize()
 
 
 def _latest_run(land: Landing) -> str:

@@ -13,11 +13,10 @@ from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.contracts import (CHECK_FAMILIES, CONTRACTS, Contract,
-                                 transitive_dependencies)
+from gatehouse.contracts import CONTRACTS, Contract, transitive_dependencies
 from gatehouse.operators.checks import BatchChecks
 
 def empty_list():
@@ -28,48 +27,38 @@ def validate_contract(checks: BatchChecks) -> DataFrame:
     """One row per delivered batch and family. Families with several rule
     instances pass when all pass and sum their violations; families that do
     not apply pass with 0. A batch that fails parseability has only that row."""
-    results = checks.results()
-    fams = results.groupBy("run_id", "dataset", "check_name").agg(
-        F.bool_and("passed").alias("passed"), F.sum("violations").cast("bigint").alias("violations"))
-    families = F.array(*[F.struct(F.lit(f).alias("check_name"), F.lit(i).alias("family_order"))
-                         for i, f in enumerate(CHECK_FAMILIES)])
-    grid = checks.delivered().select("run_id", "dataset", F.inline(families))
-    full = grid.join(fams, ["run_id", "dataset", "check_name"], "left").select(
-        "run_id", "dataset", "check_name", "family_order",
-        F.coalesce("passed", F.lit(True)).alias("passed"),
-        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
-    parse_failed = (full.filter((F.col("check_name") == "parseability") & ~F.col("passed"))
-                    .select("run_id", "dataset", F.lit(True).alias("_parse_failed")))
-    return (full.join(parse_failed, ["run_id", "dataset"], "left")
-            .filter(F.col("_parse_failed").isNull() | (F.col("check_name") == "parseability"))
-            .drop("_parse_failed"))
+    fams = (checks.rule_results().filter("has_file")
+            .groupBy("run_id", "dataset", "family", "family_order")
+            .agg(F.bool_and("passed").alias("passed"),
+                 F.sum("violations").cast("bigint").alias("violations")))
+    # A batch's families are eight rows, so this window is tiny.
+    batch = Window.partitionBy("run_id", "dataset")
+    parse_failed = F.max(((F.col("family") == "parseability") & ~F.col("passed")).cast("int")).over(batch)
+    return (fams.withColumn("_parse_failed", parse_failed)
+            .filter((F.col("_parse_failed") == 0) | (F.col("family") == "parseability"))
+            .select("run_id", "dataset", F.col("family").alias("check_name"), "passed", "violations",
+                    "family_order"))
 
 
 def batch_verdict(checks: BatchChecks) -> DataFrame:
-    """VALID or REJECTED per expected delivery, before the cascade."""
-    fams = validate_contract(checks)
-    failed = F.when(~F.col("passed"), F.struct("family_order", "check_name"))
-    per_batch = fams.groupBy("run_id", "dataset").agg(
-        F.transform(F.array_sort(F.collect_list(failed)), lambda s: s["check_name"]).alias("_failed"))
-    rows = (checks.counts().filter(F.col("family") == "row_count_sanity")
-            .select("run_id", "dataset", F.col("violations").alias("_rows")))
-    out = (checks.expected()
-           .join(checks.delivered().select("run_id", "dataset", F.lit(True).alias("_has_file")),
-                 ["run_id", "dataset"], "left")
-           .join(per_batch, ["run_id", "dataset"], "left")
-           .join(rows, ["run_id", "dataset"], "left"))
-    has_file = F.coalesce(F.col("_has_file"), F.lit(False))
-    parse_failed = F.array_contains(F.coalesce(F.col("_failed"), empty_list()), "parseability")
-    failed_list = F.coalesce(F.col("_failed"), empty_list())
-    return out.select(
+    """VALID or REJECTED per expected delivery, before the cascade: one
+    aggregate over the rule results of every batch."""
+    r = checks.rule_results()
+    failed = F.when(~F.col("passed"), F.struct("family_order", "family"))
+    per = r.groupBy("run_id", "dataset").agg(
+        F.max("has_file").alias("_has_file"),
+        F.max((F.col("family") == "parseability") & ~F.col("passed")).alias("_parse_failed"),
+        F.transform(F.array_sort(F.collect_set(failed)), lambda x: x["family"]).alias("_failed"),
+        F.max("row_count").alias("_rows"))
+    has_file, parse_failed = F.col("_has_file"), F.col("_parse_failed")
+    return per.select(
         "run_id", "dataset",
-        F.when(~has_file | parse_failed | (F.size(failed_list) > 0), "REJECTED")
-         .otherwise("VALID").alias("status"),
-        F.when(~has_file | parse_failed, F.lit(0))
-         .otherwise(F.coalesce(F.col("_rows"), F.lit(0))).cast("bigint").alias("row_count"),
+        F.when(~has_file | (F.size("_failed") > 0), "REJECTED").otherwise("VALID").alias("status"),
+        F.when(~has_file | parse_failed, F.lit(0)).otherwise(F.coalesce(F.col("_rows"), F.lit(0)))
+         .cast("bigint").alias("row_count"),
         F.when(~has_file, F.array(F.lit("file_missing")))
          .when(parse_failed, F.array(F.lit("parseability")))
-         .otherwise(failed_list).alias("failed_checks"))
+         .otherwise(F.col("_failed")).alias("failed_checks"))
 
 
 def dependency_closure(spark: SparkSession,
