@@ -41,9 +41,12 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All per-batch contributions under ``path``, with exactly ``schema``'s
+    columns (the batch folder name is not a column)."""
+    empty = spark.createDataFrame([], schema)
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
 # -- audit health ----------------------------------------------------------------
