@@ -77,7 +77,8 @@ def read_batch(spark: SparkSession, pattern: str) -> DataFrame:
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "bad_line")
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("emptyValue", "")
+              # A quoted empty field stays '', an unquoted empty one is NULL.
+              .option("nullValue", "\u0000").option("emptyValue", "")
               .csv(paths))
         cols = [F.col(f"`{n}`") for n in names]
         bad = F.col("bad_line").isNotNull()
