@@ -13,10 +13,13 @@ NULL_TOKENS = (
     "nan", "null",
 )
 
-# Unicode white space: ASCII controls TAB..CR, NEL, and every separator
-# (space, no-break space, en/em spaces, line and paragraph separators, ...).
-WHITE_SPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-BLANK_PATTERN = rf"^{WHITE_SPACE_CLASS}*\z"
+# Unicode white space: the ASCII controls TAB to CR, NEL, and every space
+# separator (space, no-break space, ogham mark, en quad to hair space, narrow
+# no-break space, medium mathematical space, ideographic space) plus the line
+# and paragraph separators.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r\x85\x20\xa0\u1680"
+                     + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u202f\u205f\u3000\u2028\u2029")
 
 
 def col_(c: Column | str) -> Column:
@@ -24,8 +27,12 @@ def col_(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """Empty or made only of Unicode white space (NULL stays NULL)."""
-    return col_(c).rlike(BLANK_PATTERN)
+    """Empty or made only of Unicode white space (NULL stays NULL).
+
+    Deleting the white-space characters with ``translate`` and testing for
+    an empty rest costs a character lookup per character, no regex.
+    """
+    return F.translate(col_(c), WHITE_SPACE_CHARS, "") == F.lit("")
 
 
 def is_null_token(c: Column | str) -> Column:

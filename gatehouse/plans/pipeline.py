@@ -85,20 +85,18 @@ class RunPipeline:
             runs = runs.filter(F.col("run_id") <= last)
         return sorted(r[0] for r in runs.collect())
 
-    def _quarantine(self, verdicts: DataFrame, raws: Mapping[str, DataFrame]) -> DataFrame:
+    def _quarantine(self, listed, raws: Mapping[str, DataFrame]) -> DataFrame:
         """Copy rejected batches that have a file and parsed; landing data is
-        only read. Returns (run_id, dataset, quarantine_path, row_count)."""
-        rejected = verdicts.filter(
-            (F.col("status") == "REJECTED")
-            & ~F.arrays_overlap(F.col("failed_checks"), F.array(F.lit("file_missing"), F.lit("parseability"))))
-        batches = [(r["run_id"], r["dataset"], r["row_count"]) for r in
-                   rejected.select("run_id", "dataset", "row_count").collect()]
+        only read. ``listed`` holds the collected verdict rows. Returns
+        (run_id, dataset, quarantine_path, row_count)."""
         rows = []
-        for run_id, dataset, n in batches:
-            rel = f"quarantine/{run_id}/{dataset}"
-            (raws[dataset].filter(F.col("run_id") == run_id)
+        for r in listed:
+            if r["status"] != "REJECTED" or {"file_missing", "parseability"} & set(r["failed_checks"] or []):
+                continue
+            rel = f"quarantine/{r['run_id']}/{r['dataset']}"
+            (raws[r["dataset"]].filter(F.col("run_id") == r["run_id"])
              .write.mode("overwrite").parquet(self.warehouse.path(rel)))
-            rows.append((run_id, dataset, rel, n))
+            rows.append((r["run_id"], r["dataset"], rel, r["row_count"]))
         return self.spark.createDataFrame(rows, "run_id string, dataset string, quarantine_path string, "
                                                 "row_count bigint")
 
@@ -148,7 +146,8 @@ class RunPipeline:
 
         # 2. gate: checks, verdicts (manifest), quarantine
         checks = BatchChecks(raws, schedule, files, self.contracts, self.drop_root).materialize()
-        wh.replace_partitions(checks.results(), wh.path("check_results"), "run_id", run_ids)
+        wh.replace_partitions(checks.results(), wh.path("check_results"), "run_id", run_ids,
+                              non_empty=run_ids)
         verdict = batch_verdict(checks).withColumn("pre_status", F.col("status"))
         final = cascade_skip(verdict, self.contracts).select(
             "run_id", "dataset", "status", "row_count",
@@ -156,7 +155,11 @@ class RunPipeline:
              .alias("failed_checks"), "pre_status")
         wh.write_manifest(final, run_ids)
         verdicts = out.verdicts = wh.read_manifest().filter(in_runs)
-        out.quarantined = self._quarantine(verdicts, raws)
+        # The verdicts are one row per run and dataset: small enough to bring
+        # to the driver, and they say which partitions each write fills.
+        listed = verdicts.select("run_id", "dataset", "status", "row_count", "failed_checks").collect()
+        loaded = {(r["run_id"], r["dataset"]) for r in listed if r["status"] == "VALID" and r["row_count"]}
+        out.quarantined = self._quarantine(listed, raws)
         gate_rows = (verdicts.withColumnRenamed("status", "final")
                      .join(out.quarantined.select("run_id", "dataset", "quarantine_path"),
                            ["run_id", "dataset"], "left"))
@@ -184,7 +187,7 @@ class RunPipeline:
                         .select(*contract.columns,
                                 F.lit(clock).cast("timestamp_ntz").alias("_loaded_at"),
                                 F.col("run_id").alias("_run_id")))
-                wh.write_raw(name, rows, run_ids)
+                wh.write_raw(name, rows, run_ids, non_empty=[r for r, d in loaded if d == name])
             events.append(_audit_frame(out.loads, "LOAD", 2, clock, status="load_status",
                                        row_count="loaded_rows"))
         if stop_after not in ("gate", "load"):
@@ -194,14 +197,15 @@ class RunPipeline:
             for table in ("dim_patients", "dim_providers", "dim_clinics", "dim_payers"):
                 model[table].write.mode("overwrite").parquet(wh.model_path(table))
             for table, source in (("fct_appointments", "encounters"), ("conditions_detail", "conditions")):
-                present = {r[0] for r in layer[source].select("run_id").distinct().collect()}
-                wh.replace_partitions(model[table], wh.model_path(table), "_run_id",
-                                      present | set(run_ids))
+                # Runs outside this job keep their partitions; runs of this job
+                # have rows exactly where their batch was loaded with rows.
+                wh.replace_partitions(model[table].filter(F.col("_run_id").isin(run_ids)),
+                                      wh.model_path(table), "_run_id", run_ids,
+                                      non_empty=[r for r, d in loaded if d == source])
             out.model = wh.read_model()
         if stop_after is None:
             # 5. second gate, for the runs that loaded something
-            valid = verdicts.filter(F.col("status") == "VALID")
-            loaded_runs = sorted(r[0] for r in valid.select("run_id").distinct().collect())
+            loaded_runs = sorted({r["run_id"] for r in listed if r["status"] == "VALID"})
             if loaded_runs:
                 out.post = post_gate_by_run(wh.raw_as_landing("encounters"), wh.raw_as_landing("patients"),
                                             out.model, loaded_runs)

@@ -52,14 +52,22 @@ class Warehouse:
 
     # -- partition replacement ------------------------------------------------
     def replace_partitions(self, df: DataFrame, table_path: str, column: str,
-                           values: Iterable[str], fmt: str = "parquet") -> None:
+                           values: Iterable[str], fmt: str = "parquet",
+                           non_empty: Iterable[str] | None = None) -> None:
         """Replace the partitions ``column=value`` for every value given; a
         value without rows gets an empty partition instead of keeping its old
-        files. One dynamic-overwrite write covers the values with rows."""
+        files. One dynamic-overwrite write covers the values with rows.
+
+        ``non_empty`` names the values known to have rows (for instance from
+        the gate's verdicts); without it they are found with a distinct query.
+        """
         values = sorted(set(values))
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).format(fmt).save(table_path))
-        present = {r[0] for r in df.select(column).distinct().collect()}
+        if non_empty is None:
+            present = {r[0] for r in df.select(column).distinct().collect()}
+        else:
+            present = set(non_empty)
         empty = df.drop(column).limit(0)
         for v in values:
             if v not in present:
@@ -81,12 +89,16 @@ class Warehouse:
         """The raw layer shaped like a landing table (``run_id`` column)."""
         return self.read_raw(dataset).withColumnRenamed("_run_id", "run_id")
 
-    def write_raw(self, dataset: str, rows: DataFrame, run_ids: Iterable[str]) -> None:
-        self.replace_partitions(rows, self.path("raw", dataset), "_run_id", run_ids)
+    def write_raw(self, dataset: str, rows: DataFrame, run_ids: Iterable[str],
+                  non_empty: Iterable[str] | None = None) -> None:
+        self.replace_partitions(rows, self.path("raw", dataset), "_run_id", run_ids, non_empty=non_empty)
 
     # -- manifest -------------------------------------------------------------
     def write_manifest(self, verdicts: DataFrame, run_ids: Iterable[str]) -> None:
-        self.replace_partitions(verdicts, self.path("manifest"), "run_id", run_ids, fmt="json")
+        """Every expected delivery has a verdict, so every run has rows."""
+        run_ids = list(run_ids)
+        self.replace_partitions(verdicts, self.path("manifest"), "run_id", run_ids, fmt="json",
+                                non_empty=run_ids)
 
     def read_manifest(self) -> DataFrame:
         if not self.exists("manifest"):
