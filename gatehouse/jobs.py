@@ -188,6 +188,13 @@ def pre_load_gate(spark, root):
     return gate.pre_load_gate(_checks(spark, root))
 
 
+def check_results(spark, root):
+    """Every rule instance of every delivered batch, passing ones included:
+    the detail behind each verdict (which column, key or date pair failed,
+    and how often)."""
+    return _checks(spark, root).results()
+
+
 # -- staging and the model -------------------------------------------------------
 def stg_organizations(spark, root):
     return staging.stg_organizations(_landing(spark, root).raw("organizations"))
@@ -396,6 +403,15 @@ def post_load_gate(spark, root, run_id: str | None = None):
     return post.filter(F.col("run_id") == run_id).select("rule", "passed", "observed")
 
 
+def post_gate_by_run(spark, root):
+    """The eight second-gate rules and the overall decision for every run that
+    loaded something, each judged on the model as it stood after that run."""
+    out = _pipeline(spark, root, "post_gate_by_run").process()
+    if out.post is None:
+        return spark.createDataFrame([], "run_id string, rule string, passed boolean, observed bigint")
+    return out.post
+
+
 # -- profiles ------------------------------------------------------------------
 def schema_drift(spark, root):
     return profile.schema_drift(_checks(spark, root))

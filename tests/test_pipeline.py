@@ -108,3 +108,30 @@ def test_replayed_audit_append_adds_nothing(spark, tmp_path):
     assert not wh.append_audit(events, "a1")
     assert wh.append_audit(events, "a2")
     assert [r["seq"] for r in wh.read_audit().orderBy("seq").collect()] == [1, 2]
+
+
+def test_post_gate_by_run_equals_rebuilding_each_prefix(backfilled):
+    """Brute force: for a few runs, rebuild the model from the raw layer up to
+    that run and evaluate the single-run rules directly."""
+    from gatehouse.operators import assertions, marts
+    from gatehouse.plans.postgate import post_gate_by_run
+
+    wh = backfilled["wh"]
+    layer = {d: wh.raw_as_landing(d) for d in ("organizations", "providers", "payers", "patients",
+                                                "encounters", "conditions")}
+    runs = sorted(r[0] for r in layer["encounters"].select("run_id").distinct().collect())
+    fast = {(r["run_id"], r["rule"]): (r["passed"], r["observed"])
+            for r in post_gate_by_run(layer["encounters"], layer["patients"], wh.read_model(), runs).collect()}
+    for run in runs[:: max(1, len(runs) // 3)]:
+        prefix = {d: df.filter(F.col("run_id") <= run) for d, df in layer.items()}
+        model = marts.star_schema(prefix)
+        fct = model["fct_appointments"]
+        slow = {
+            "no_orphan_keys": assertions.no_orphan_keys(fct, model["dim_patients"]).first()["orphans"],
+            "row_count_bounds": fct.count(),
+            "freshness": assertions.freshness(fct, run).first()["run_rows"],
+            "metric_validity": assertions.metric_validity(fct).first()["any_rule"],
+            "categorical_conformance": assertions.categorical_conformance(fct).first()["bad_rows"],
+        }
+        for rule, observed in slow.items():
+            assert fast[(run, rule)][1] == observed, (run, rule)
