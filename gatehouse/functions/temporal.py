@@ -91,3 +91,8 @@ def week_start(day: Column) -> Column:
 
 def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal that no session time zone can shift."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

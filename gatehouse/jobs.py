@@ -23,6 +23,7 @@ from gatehouse.operators.checks import BatchChecks
 from gatehouse.plans import rehearsal
 from gatehouse.plans.pipeline import RunPipeline
 from gatehouse.plans.warehouse import Warehouse
+from gatehouse.functions.temporal import ntz_literal
 from gatehouse.session import work_dir
 from gatehouse.streaming import ingest, monitors
 from gatehouse.sources.landing import Landing
@@ -88,7 +89,7 @@ def load_raw(spark, root, run_id: str | None = None, loaded_at: dt.datetime | No
     wh = Warehouse(spark, work_dir(spark, "load_raw"))
     contract = CONTRACTS[dataset]
     rows = (staging.without_bad_lines(land.raw(dataset)).filter(F.col("run_id") == run_id)
-            .select(*contract.columns, F.lit(loaded_at).cast("timestamp_ntz").alias("_loaded_at"),
+            .select(*contract.columns, ntz_literal(loaded_at).alias("_loaded_at"),
                     F.col("run_id").alias("_run_id")))
     wh.write_raw(dataset, rows, [run_id])
     return wh.read_raw(dataset).filter(F.col("_run_id") == run_id).select(
@@ -123,7 +124,7 @@ def append_audit(spark, root, clock: dt.datetime | None = None):
                         F.lit(None).cast("array<string>").alias("failed_checks"),
                         F.lit(None).cast("string").alias("quarantine_path"),
                         F.lit(False).alias("notified_slack"), F.lit(False).alias("notified_email"),
-                        F.lit(clock).cast("timestamp_ntz").alias("recorded_at"))
+                        ntz_literal(clock).alias("recorded_at"))
     wh.append_audit(events, "sensing")
     return wh.read_audit()
 

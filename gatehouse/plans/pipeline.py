@@ -36,6 +36,7 @@ from gatehouse.operators.gate import batch_verdict, cascade_skip, empty_list
 from gatehouse.operators.marts import star_schema
 from gatehouse.plans.postgate import post_gate_by_run
 from gatehouse.plans.warehouse import Warehouse
+from gatehouse.functions.temporal import ntz_literal
 from gatehouse.sources.landing import Landing
 
 RESULT_SCHEMA = ("run_id string, dataset string, sla_status string, gate_status string, "
@@ -60,7 +61,7 @@ def _audit_frame(df: DataFrame, stage: str, stage_order: int, clock: dt.datetime
         col_or_null(failed, "array<string>").alias("failed_checks"),
         col_or_null(quarantine, "string").alias("quarantine_path"),
         F.lit(False).alias("notified_slack"), F.lit(False).alias("notified_email"),
-        F.lit(clock).cast("timestamp_ntz").alias("recorded_at"),
+        ntz_literal(clock).alias("recorded_at"),
         F.lit(stage_order).alias("_stage"), F.lit(sub_order).alias("_sub"))
 
 
@@ -185,7 +186,7 @@ class RunPipeline:
                 ok_runs = valid.filter(F.col("dataset") == name).select("run_id")
                 rows = (raws[name].join(F.broadcast(ok_runs), "run_id", "left_semi")
                         .select(*contract.columns,
-                                F.lit(clock).cast("timestamp_ntz").alias("_loaded_at"),
+                                ntz_literal(clock).alias("_loaded_at"),
                                 F.col("run_id").alias("_run_id")))
                 wh.write_raw(name, rows, run_ids, non_empty=[r for r, d in loaded if d == name])
             events.append(_audit_frame(out.loads, "LOAD", 2, clock, status="load_status",
