@@ -71,8 +71,10 @@ def latest_delivery(spark, root):
 
 
 def delivery_sla_check(spark, root):
-    land = _landing(spark, root)
-    return delivery.delivery_sla_check(land.schedule, land.files)
+    """Arrival status of every expected delivery; records one SENSING audit
+    event per delivery and an alert per missed one."""
+    out = _pipeline(spark, root, "sensing").process(stop_after="sense")
+    return out.sla_full
 
 
 def run_completeness(spark, root):
@@ -186,7 +188,10 @@ def cascade_skip(spark, root):
 
 
 def pre_load_gate(spark, root):
-    return gate.pre_load_gate(_checks(spark, root))
+    """Verdicts of the gate for every run; writes the check results, the
+    verdict manifest, quarantined copies, the audit events and the alerts."""
+    out = _pipeline(spark, root, "pre_load_gate").process(stop_after="gate")
+    return out.verdicts.select("run_id", "dataset", "status", "row_count", "failed_checks")
 
 
 def check_results(spark, root):
@@ -246,7 +251,11 @@ def dim_payers(spark, root):
 
 
 def fct_appointments(spark, root):
-    return _model(spark, root)["fct_appointments"]
+    """The appointment fact, written partitioned by run and read back."""
+    wh = Warehouse(spark, work_dir(spark, "fct_appointments"))
+    wh.replace_partitions(_model(spark, root)["fct_appointments"], wh.model_path("fct_appointments"),
+                          "_run_id", [], non_empty=[])
+    return wh.read_table("fct_appointments")
 
 
 def conditions_detail(spark, root):
@@ -478,7 +487,10 @@ def run_summary(spark, root):
 
 
 def alert_outbox(spark, root):
-    return audit.alert_outbox(_landing(spark, root).audit)
+    """Alerts the audit trail calls for, written to an outbox and read back."""
+    wh = Warehouse(spark, work_dir(spark, "outbox"))
+    wh.append_outbox(audit.alert_outbox(_landing(spark, root).audit))
+    return wh.read_outbox()
 
 
 # -- runs ----------------------------------------------------------------------
@@ -512,12 +524,10 @@ def last_n_periods(spark, root, n: int = 4):
 
 
 def split_into_weeks(spark, root, limit_weeks: int = 0, out_dir: str | None = None):
-    """Counts per week; with ``out_dir`` the weekly deliveries are also
-    written there as headed CSV."""
+    """Counts per week; the weekly deliveries are written as headed CSV under
+    ``out_dir`` (default: a fresh folder under the shared folder)."""
     raws = _landing(spark, root).raws()
-    if out_dir:
-        return periods.write_weekly_deliveries(raws, out_dir, limit_weeks)
-    return periods.split_into_weeks(raws, limit_weeks)
+    return periods.write_weekly_deliveries(raws, out_dir or work_dir(spark, "weeks"), limit_weeks)
 
 
 # -- rehearsals ------------------------------------------------------------------

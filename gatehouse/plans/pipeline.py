@@ -106,7 +106,7 @@ class RunPipeline:
                 attempt: str | None = None, stop_after: str | None = None) -> "RunOutputs":
         """Take the given runs (default: all scheduled) through the stages.
 
-        ``stop_after`` ends the job after 'gate', 'load' or 'build'; the audit
+        ``stop_after`` ends the job after 'sense', 'gate', 'load' or 'build'; the audit
         trail then records the stages that ran. ``attempt`` names this append
         of audit rows: repeating an attempt adds no rows.
         """
@@ -142,8 +142,11 @@ class RunPipeline:
         out = RunOutputs()
 
         # 1. sensing
-        out.sla = delivery_sla_check(schedule, files, self.drop_root).select(
-            "run_id", "dataset", F.col("status").alias("sla_status"))
+        out.sla_full = delivery_sla_check(schedule, files, self.drop_root)
+        out.sla = out.sla_full.select("run_id", "dataset", F.col("status").alias("sla_status"))
+        if stop_after == "sense":
+            self._append_events([_audit_frame(out.sla, "SENSING", 0, clock, status="sla_status")], attempt)
+            return out
 
         # 2. gate: checks, verdicts (manifest), quarantine
         checks = BatchChecks(raws, schedule, files, self.contracts, self.drop_root).materialize()
@@ -204,6 +207,7 @@ class RunPipeline:
                                       wh.model_path(table), "_run_id", run_ids,
                                       non_empty=[r for r, d in loaded if d == source])
             out.model = wh.read_model()
+            publish_views(layer, out.model)
         if stop_after is None:
             # 5. second gate, for the runs that loaded something
             loaded_runs = sorted({r["run_id"] for r in listed if r["status"] == "VALID"})
@@ -220,10 +224,7 @@ class RunPipeline:
                                        failed="failed_rules"))
 
         # 6. audit and alerts: one append, the POST_VALIDATION row of each run last
-        before = wh.read_audit().agg(F.max("seq")).first()[0] or 0
-        if wh.append_audit(reduce(DataFrame.unionByName, events), attempt,
-                           order=["run_id", "_stage", "_sub", "dataset"]):
-            wh.append_outbox(audit_ops.alert_outbox(wh.read_audit().filter(F.col("seq") > before)))
+        self._append_events(events, attempt)
 
         # result: one row per run and dataset
         result = (verdicts.select("run_id", "dataset", F.col("status").alias("gate_status"),
@@ -240,6 +241,15 @@ class RunPipeline:
             (run_ok & (F.coalesce(F.col("post_status"), F.lit("")) == "SUCCESS")).alias("trusted"))
         return out
 
+    def _append_events(self, events: list[DataFrame], attempt: str) -> None:
+        """One audit append for the stages that ran, then the alerts they
+        call for; a repeated attempt adds neither."""
+        wh = self.warehouse
+        before = wh.read_audit().agg(F.max("seq")).first()[0] or 0
+        if wh.append_audit(reduce(DataFrame.unionByName, events), attempt,
+                           order=["run_id", "_stage", "_sub", "dataset"]):
+            wh.append_outbox(audit_ops.alert_outbox(wh.read_audit().filter(F.col("seq") > before)))
+
     # -- conveniences ---------------------------------------------------------
     def weekly_run(self, run_id: str, clock: dt.datetime | None = None) -> DataFrame:
         """Process ``run_id`` after every earlier scheduled run not yet in
@@ -255,11 +265,30 @@ class RunPipeline:
         return self.process(self.scheduled_runs(first, last), clock).result
 
 
+def publish_views(layer: Mapping[str, DataFrame], model: Mapping[str, DataFrame]) -> None:
+    """Expose the staging models over the raw layer and the five reports over
+    the published model as temporary views of the session."""
+    from gatehouse.operators import reports, staging
+    for name, build in staging.STAGING.items():
+        build(layer[name]).createOrReplaceTempView(f"stg_{name}")
+    fct = model["fct_appointments"]
+    views = {
+        "rpt_clinic_activity": reports.rpt_clinic_activity(fct, model["dim_clinics"]),
+        "rpt_provider_workload": reports.rpt_provider_workload(fct, model["dim_providers"]),
+        "rpt_payer_coverage": reports.rpt_payer_coverage(fct, model["dim_payers"]),
+        "rpt_monthly_trends": reports.rpt_monthly_trends(fct),
+        "rpt_top_diagnoses": reports.rpt_top_diagnoses(model["conditions_detail"]),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+
+
 class RunOutputs:
     """Frames produced by one job (each read back from what was written)."""
 
     def __init__(self):
         self.sla: DataFrame | None = None
+        self.sla_full: DataFrame | None = None
         self.verdicts: DataFrame | None = None
         self.quarantined: DataFrame | None = None
         self.loads: DataFrame | None = None

@@ -153,6 +153,10 @@ class Warehouse:
     def model_path(self, table: str) -> str:
         return self.path("model", table)
 
+    def read_table(self, table: str) -> DataFrame:
+        from gatehouse.operators.marts import MODEL_SCHEMAS
+        return self.spark.read.schema(MODEL_SCHEMAS[table]).parquet(self.model_path(table))
+
     def read_model(self) -> dict[str, DataFrame]:
         from gatehouse.operators.marts import MODEL_SCHEMAS
         return {t: self.spark.read.schema(s).parquet(self.model_path(t))

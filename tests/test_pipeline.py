@@ -135,3 +135,35 @@ def test_post_gate_by_run_equals_rebuilding_each_prefix(backfilled):
         }
         for rule, observed in slow.items():
             assert fast[(run, rule)][1] == observed, (run, rule)
+
+
+def test_gate_only_run_writes_its_side_outputs(spark, small, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    out = RunPipeline(Landing(spark, small), wh).process(clock=CLOCK, stop_after="gate")
+    stages = {r["stage"] for r in wh.read_audit().select("stage").distinct().collect()}
+    assert stages == {"SENSING", "PRE_VALIDATION"}
+    skipped = out.verdicts.filter("status = 'SKIPPED'").count()
+    pre = wh.read_audit().filter("stage = 'PRE_VALIDATION'")
+    assert pre.filter("status = 'SKIPPED'").count() == skipped
+    assert pre.count() == out.verdicts.count() + skipped          # VALID then SKIPPED rows
+    results = spark.read.parquet(wh.path("check_results"))
+    assert results.select("run_id").distinct().count() == out.verdicts.select("run_id").distinct().count()
+    for r in out.quarantined.collect():
+        assert spark.read.parquet(wh.path(r["quarantine_path"])).count() == r["row_count"]
+    rejected = wh.read_outbox().filter("event = 'PRE_VALIDATION_FAILED'").count()
+    assert rejected == out.verdicts.filter("status = 'REJECTED'").count()
+    assert not wh.exists("raw")
+
+
+def test_sensing_only_run_audits_and_alerts(spark, small, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    out = RunPipeline(Landing(spark, small), wh).process(clock=CLOCK, stop_after="sense")
+    assert wh.read_audit().count() == out.sla_full.count()
+    missed = out.sla_full.filter("status = 'SLA_MISSED'").count()
+    assert wh.read_outbox().filter("event = 'SLA_MISSED'").count() == missed
+
+
+def test_build_publishes_views(spark, backfilled):
+    for name in ("stg_encounters", "stg_patients", "rpt_clinic_activity", "rpt_top_diagnoses"):
+        assert spark.table(name).count() >= 0
+    assert spark.table("rpt_payer_coverage").columns[-1] == "coverage_ratio"
