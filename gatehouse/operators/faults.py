@@ -6,9 +6,10 @@ joined by '|' (NULL written as ''), which does not depend on partitioning;
 identical rows share a hash and are interchangeable.
 
 Positions in that order are computed without a global window: the batch is
-range-partitioned by hash and sorted within partitions, each partition
-counts its rows, and a row's position is its partition's offset (a running
-sum over one row per partition) plus its index inside the partition.
+range-partitioned by hash (and a per-row id, so copies of one row can span
+partitions) and sorted within partitions, each partition counts its rows,
+and a row's position is its partition's offset (a running sum over one row
+per partition) plus its index inside the partition.
 """
 
 from __future__ import annotations
@@ -33,8 +34,12 @@ def hash_positions(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = batch.sparkSession
     shared_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Copies of one row share a hash; a per-row id as the second range key
+    # spreads a large group of copies over several partitions. Copies are
+    # interchangeable, so their order among themselves does not matter.
     ranged = (batch.withColumn("_h", row_fingerprint(list(columns)))
-              .repartitionByRange(parts, "_h").sortWithinPartitions("_h")
+              .withColumn("_uid", F.monotonically_increasing_id())
+              .repartitionByRange(parts, "_h", "_uid").sortWithinPartitions("_h", "_uid")
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     # Pin partition ids and row ids before they are used twice below.
@@ -44,7 +49,7 @@ def hash_positions(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (ranged.join(F.broadcast(offsets), "_pid")
             .withColumn("_pos", F.col("_off") + local)
-            .drop("_h", "_pid", "_mid", "_off"))
+            .drop("_h", "_uid", "_pid", "_mid", "_off"))
 
 
 def _file_columns(batch: DataFrame, columns: Sequence[str] | None) -> list[str]:

@@ -108,3 +108,13 @@ def test_reader_keeps_ragged_lines_and_own_header(spark, tmp_path):
     assert rows["4"]["NAME"] == "" and rows["5"]["NAME"] is None
     assert rows["6"]["EXTRA"] == "x"
     assert df.filter("bad_line IS NOT NULL").count() == 1
+
+
+def test_positions_with_a_large_group_of_copies(spark):
+    """Many identical rows (made up for the test) still get distinct, gap-free
+    positions, spread over several partitions."""
+    rows = [("r1", "same", "x")] * 300 + [("r1", f"id{i}", "y") for i in range(50)]
+    batch = spark.createDataFrame(rows, "run_id string, id string, name string")
+    placed = faults.hash_positions(batch, ["id", "name"])
+    positions = sorted(r["_pos"] for r in placed.collect())
+    assert positions == list(range(350))
