@@ -56,7 +56,8 @@ class Warehouse:
                            non_empty: Iterable[str] | None = None) -> None:
         """Replace the partitions ``column=value`` for every value given; a
         value without rows gets an empty partition instead of keeping its old
-        files. One dynamic-overwrite write covers the values with rows.
+        files (a value that never had a partition needs nothing). One
+        dynamic-overwrite write covers the values with rows.
 
         ``non_empty`` names the values known to have rows (for instance from
         the gate's verdicts); without it they are found with a distinct query.
@@ -70,8 +71,10 @@ class Warehouse:
             present = set(non_empty)
         empty = df.drop(column).limit(0)
         for v in values:
-            if v not in present:
-                empty.write.mode("overwrite").format(fmt).save(f"{table_path}/{column}={v}")
+            # Only a partition left by an earlier write needs replacing.
+            target = f"{table_path}/{column}={v}"
+            if v not in present and _exists(self.spark, target):
+                empty.write.mode("overwrite").format(fmt).save(target)
 
     # -- raw layer ------------------------------------------------------------
     def raw_schema(self, dataset: str) -> T.StructType:
