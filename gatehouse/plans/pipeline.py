@@ -256,9 +256,8 @@ class RunPipeline:
         the warehouse; return that run's rows."""
         done = {r[0] for r in self.warehouse.read_manifest().select("run_id").distinct().collect()}
         earlier = [r for r in self.scheduled_runs(last=run_id) if r < run_id and r not in done]
-        if earlier:
-            self.process(earlier, clock)
-        return self.process([run_id], clock).result.filter(F.col("run_id") == run_id)
+        # Runs taken together give the same results as one after another.
+        return self.process(earlier + [run_id], clock).result.filter(F.col("run_id") == run_id)
 
     def backfill(self, first: str | None = None, last: str | None = None,
                  clock: dt.datetime | None = None) -> DataFrame:

@@ -28,9 +28,6 @@ from gatehouse.operators import assertions
 from gatehouse.operators.marts import fct_appointments
 from gatehouse.operators.staging import stg_encounters, without_bad_lines
 
-RULE_ORDER = assertions.POST_RULES + ("post_validate",)
-
-
 def post_gate_by_run(raw_encounters: DataFrame, raw_patients: DataFrame,
                      model: Mapping[str, DataFrame], run_ids: Iterable[str]) -> DataFrame:
     """(run_id, rule, passed, observed) for every run given.
