@@ -13,9 +13,10 @@ WS = r"[\t\n\x0B\f\r\x{85}\pZ]"
 MONEY = r"[+-]?[0-9]+(\.[0-9]+)?"
 FLOAT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-WALL = (r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+HH_MM = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+WALL = (rf"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:[T ]({HH_MM}:[0-5][0-9](?:\.[0-9]+)?)"
         r"(?:Z|[+-][0-9]{2}:[0-9]{2})?)?")
-INSTANT = (r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\.[0-9]+)?)?"
+INSTANT = (rf"([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:[ T]({HH_MM})(:[0-5][0-9](?:\.[0-9]+)?)?"
            r"(Z|[+-][0-9]{2}:[0-9]{2})?)?")
 UUID = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 TOKENS = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS) + ")"

@@ -23,10 +23,12 @@ from gatehouse.functions.text import col_
 # The accepted shapes, each checked with one anchored pattern. All date
 # spellings are exactly ten characters, so the parts are then cut out by
 # position instead of by further pattern matching.
+# Hours run 00-23 and minutes and seconds 00-59.
+_HH_MM = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _INSTANT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
-            r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
+            rf"([ T]{_HH_MM}(:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?\z")
 _WALLCLOCK = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-              r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
+              rf"([T ]{_HH_MM}:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?\z")
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 

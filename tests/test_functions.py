@@ -87,3 +87,53 @@ def test_glob_translation():
     assert re.match(rx.replace(r"\z", "$"), "encounters_20240108.csv")
     assert not re.match(rx.replace(r"\z", "$"), "encounters_20240108.csv.part")
     assert not re.match(rx.replace(r"\z", "$"), "Encounters_20240108.csv")
+
+
+def _fuzz_values(n: int = 3000, seed: int = 7) -> list[str]:
+    """Values assembled from date, time, offset and number fragments, valid
+    and broken alike (generated for the test)."""
+    import random
+    rnd = random.Random(seed)
+    days = ["2024-01-03", "2024/01/03", "01/03/2024", "2024-02-30", "1999-12-31", "2024-1-3",
+            "13/01/2024", "2024-13-01", "0000-01-01", "99/99/9999"]
+    seps = ["T", " ", "", "  ", "t", "_"]
+    times = ["09:15", "09:15:07", "23:59:59.999999", "24:00", "9:15", "09:15:07.123456789", "12:60", ""]
+    zones = ["", "Z", "+02:00", "-05:30", "+0200", "z", " Z", "+14:00"]
+    numbers = ["12", "-12.5", "+7", "1.005", "1,204.50", "$4", ".5", "12.", "1e3", "1.2E7", "NaN", "-0",
+               "00012.3400", "9" * 20, "1 000"]
+    pads = ["", " ", "  ", "\t", " "]
+    out = []
+    for _ in range(n):
+        kind = rnd.random()
+        if kind < 0.7:
+            text = rnd.choice(days) + (rnd.choice(seps) + rnd.choice(times) + rnd.choice(zones)
+                                       if rnd.random() < 0.7 else "")
+        else:
+            text = rnd.choice(numbers)
+        out.append(rnd.choice(pads) + text + rnd.choice(pads))
+    return out
+
+
+# Temporal results are compared as numbers computed inside each engine, so
+# that values Python cannot represent (year 0) still compare.
+AS_NUMBER = {
+    "parse_instant": (lambda c: F.unix_micros(c), lambda e: f"epoch_us({e})"),
+    "parse_wallclock": (lambda c: F.unix_micros(c.cast("timestamp")), lambda e: f"epoch_us({e})"),
+    "strict_date": (lambda c: F.unix_date(c), lambda e: f"({e} - DATE '1970-01-01')"),
+}
+
+
+@pytest.mark.parametrize("spark_fn,sql_fn", PAIRS, ids=[p[0].__name__ for p in PAIRS])
+def test_scalar_rules_on_generated_values(spark, spark_fn, sql_fn):
+    values = _fuzz_values()
+    to_spark, to_sql = AS_NUMBER.get(spark_fn.__name__, (lambda c: c, lambda e: e))
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    got = {r["i"]: _norm(r["out"])
+           for r in df.select("i", to_spark(spark_fn(F.col("v"))).alias("out")).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute("CREATE TABLE t (i INTEGER, v VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(values)))
+    expected = {i: _norm(o) for i, o in con.execute(f"SELECT i, {to_sql(sql_fn('v'))} FROM t").fetchall()}
+    bad = [(values[i], got[i], expected[i]) for i in got if got[i] != expected[i]]
+    assert not bad, bad[:5]
