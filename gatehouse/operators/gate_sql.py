@@ -295,3 +295,37 @@ SELECT dataset, count(*) AS runs, min(row_count) AS min_rows_seen, max(row_count
        count_if(NOT passed) AS runs_out_of_bounds
 FROM ({CHECK_ROW_COUNT_SQL}) r GROUP BY dataset
 """
+
+_SUBJECTS = {n: {"id_format": c.id_column, "duplicates": ",".join(c.duplicate_key),
+                 "chronology": ",".join(c.chronology[0]) if c.chronology else None}
+             for n, c in CONTRACTS.items()}
+
+
+def _subject(family: str) -> str:
+    cases = " ".join(f"WHEN {_lit(n)} THEN {_lit(s[family])}" for n, s in _SUBJECTS.items() if s[family])
+    return f"CASE dataset {cases} END"
+
+
+CHECK_RESULTS_SQL = f"""
+WITH d AS (SELECT run_id, dataset FROM ({_MATCHED}) x WHERE path IS NOT NULL),
+r AS (
+  SELECT run_id, dataset, 'parseability' AS check_name, CAST(NULL AS VARCHAR) AS subject, passed, violations
+    FROM ({CHECK_PARSEABILITY_SQL}) a
+  UNION ALL SELECT run_id, dataset, 'schema', NULL, passed,
+         CAST(len(missing_columns) + len(unexpected_columns) AS BIGINT) FROM ({CHECK_SCHEMA_SQL}) b
+  UNION ALL SELECT run_id, dataset, 'mandatory_fields', column_name, passed, violations
+    FROM ({CHECK_MANDATORY_FIELDS_SQL}) c
+  UNION ALL SELECT run_id, dataset, 'id_format', {_subject('id_format')}, passed, violations
+    FROM ({CHECK_ID_FORMAT_SQL}) e
+  UNION ALL SELECT run_id, dataset, 'allowed_values', column_name, passed, violations
+    FROM ({CHECK_ALLOWED_VALUES_SQL}) f
+  UNION ALL SELECT run_id, dataset, 'chronology', {_subject('chronology')}, passed, violations
+    FROM ({CHECK_CHRONOLOGY_SQL}) g
+  UNION ALL SELECT run_id, dataset, 'duplicates', {_subject('duplicates')}, passed, violations
+    FROM ({CHECK_DUPLICATE_IDS_SQL}) h
+  UNION ALL SELECT run_id, dataset, 'duplicates', {_subject('duplicates')}, passed, violations
+    FROM ({CHECK_DUPLICATE_COMPOSITE_SQL}) i
+  UNION ALL SELECT run_id, dataset, 'row_count_sanity', NULL, passed,
+         CAST(CASE WHEN passed THEN 0 ELSE 1 END AS BIGINT) FROM ({CHECK_ROW_COUNT_SQL}) j)
+SELECT r.* FROM r JOIN d ON d.run_id = r.run_id AND d.dataset = r.dataset
+"""

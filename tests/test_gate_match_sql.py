@@ -27,6 +27,7 @@ CASES = [
     ("pre_load_gate", G.PRE_LOAD_GATE_SQL),
     ("schema_drift", G.SCHEMA_DRIFT_SQL),
     ("row_count_profile", G.ROW_COUNT_PROFILE_SQL),
+    ("check_results", G.CHECK_RESULTS_SQL),
 ]
 
 
