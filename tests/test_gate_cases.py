@@ -167,3 +167,24 @@ def test_cascade_is_idempotent_and_order_free(spark):
     shuffled = {d: df.repartition(3).orderBy(F.rand(7)) for d, df in raws.items()}
     again = gate.pre_load_gate(BatchChecks(shuffled, schedule, files)).collect()
     assert sorted(again) == sorted(gate.pre_load_gate(BatchChecks(raws, schedule, files)).collect())
+
+
+def test_delivery_matching_edges(spark):
+    t = dt.datetime(2024, 1, 8, 6, 30)
+    schedule = spark.createDataFrame(
+        [(RUN, d, f"{d}_*.csv", SCHEDULED, 60) for d in ("payers", "patients", "providers")], SCHEDULE_SCHEMA)
+    base = f"/drop/weekly/{RUN}"
+    files = spark.createDataFrame([
+        (f"{base}/payers_a.csv", "payers_a.csv", False, 10, t, "Id"),
+        (f"{base}/payers_b.csv", "payers_b.csv", False, 10, t, "Id"),          # same instant, greater path
+        (f"{base}/patients_x.csv.part", "patients_x.csv.part", False, 0, t, None),
+        (f"{base}/patients_dir.csv", "patients_dir.csv", True, 0, t, None),
+        (f"{base}/Providers_x.csv", "Providers_x.csv", False, 10, t, "Id"),
+        ("/drop/weekly/2024-01-08/providers_x.csv", "providers_x.csv", False, 10, t, "Id"),
+    ], FILES_SCHEMA)
+    latest = {r["dataset"]: r for r in delivery.latest_delivery(schedule, files).collect()}
+    assert set(latest) == {"payers"}
+    assert latest["payers"]["path"].endswith("payers_b.csv") and latest["payers"]["candidates"] == 2
+    done = delivery.run_completeness(schedule, files).first()
+    assert (done["expected"], done["delivered"], list(done["missing_datasets"]), done["complete"]) == \
+        (3, 1, ["patients", "providers"], False)
