@@ -1,10 +1,10 @@
 """Fuzzy line de-duplication over a whole collection, in DataFrame functions only.
 
-Lines are sets of character shingles. The smallest hashes of the shingles that
-start a word are a line's MinHash signature; runs of neighbouring ones are its
-bands. Lines that share a band are compared exactly, by all shingles; links join
-them to groups, and of each group only the first line stays, wherever its copies
-stand.
+A line is the set of its character shingles, one from the start of each word.
+The smallest shingle hashes are its MinHash signature; runs of neighbouring ones
+are its bands. Lines that share a band are compared exactly, by their whole sets;
+links join them to groups, and of each group only the first line stays, wherever
+its copies stand.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm.components import connected_components, settle
 
-SIGNATURE = 40
+SIGNATURE = 64
 ROWS = 4
 # A word starts behind a space; characters of scripts without spaces start one each.
 WORD_START = r"(?<![^ \u2E80-\uFFFF])"
@@ -26,13 +26,11 @@ def split_lines(df: DataFrame, text: str, key: str) -> DataFrame:
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("h", F.xxhash64("line")))
 
 
-def shingles(units: str, size: int) -> Column:
-    """The distinct hashes of all runs of ``size`` characters; a shorter line is one shingle.
-
-    units: a column of the line in two-byte characters, so that any run is found at once.
-    """
-    return F.expr(f"""CASE WHEN length({units}) <= {2 * size} THEN array(xxhash64({units})) ELSE array_distinct(
-        transform(sequence(1, length({units}) - {2 * size - 1}, 2), at -> xxhash64(substring({units}, at, {2 * size})))) END""")
+def shingles(size: int) -> Column:
+    """The distinct hashes of the ``size``-character runs that start a word; a line without any is one shingle."""
+    runs = F.regexp_extract_all("line", F.lit(f"{WORD_START}(?=(.{{{size}}}))"), F.lit(1))
+    return F.when(F.size(runs) == 0, F.array(F.xxhash64("line"))).otherwise(
+        F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
 
 
 def bands(signature: str, members: str) -> Column:
@@ -42,20 +40,32 @@ def bands(signature: str, members: str) -> Column:
     says so, not at a fixed place, so that a lost member moves no other run. The
     fewer members a line has, the more of its runs are marked.
     """
-    marked = f"({signature}[at - 1] & CASE WHEN {members} >= 32 THEN 3 WHEN {members} >= 16 THEN 1 ELSE 0 END) = 0"
+    marked = f"({signature}[at - 1] & CASE WHEN {members} >= 48 THEN 7 WHEN {members} >= 24 THEN 3 WHEN {members} >= 12 THEN 1 ELSE 0 END) = 0"
     return F.expr(f"""CASE WHEN size({signature}) <= {ROWS} THEN array(xxhash64({signature})) ELSE transform(
         filter(sequence(1, size({signature}) - {ROWS - 1}), at -> at = 1 OR {marked}),
         at -> xxhash64(slice({signature}, at, {ROWS}))) END""")
 
 
+def possible(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Most lines whose hash isn't wanted left out, before their text is shuffled.
+
+    The wanted hashes set bits in a map of fixed size, 8 MB at most, which every
+    task gets. Lines that share a bit with a wanted one stay.
+    """
+    bit = F.pmod("h", F.lit(1 << 26))
+    bits = (wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.bitmap_bit_position(bit) / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (lines.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("bucket"))
+            .where(F.getbit(byte.cast("int"), (F.bitmap_bit_position(bit) % 8).cast("int")) == 1)
+            .select(*lines.columns))
+
+
 def similar_lines(lines: DataFrame, threshold: float, size: int) -> DataFrame:
     """``node`` and ``component`` for the hashes of all lines that have a near copy."""
-    starts = F.regexp_extract_all("line", F.lit(f"{WORD_START}(?=(.{{{size}}}))"), F.lit(1))
-    signed = (lines.select("h", "line", starts.alias("s"))
-              .select("h", F.when(F.size("s") == 0, F.array(F.xxhash64("line")))
-                      .otherwise(F.array_distinct(F.transform("s", lambda shingle: F.xxhash64(shingle)))).alias("s"))
+    signed = (lines.select("h", shingles(size).alias("s"))
               .select("h", F.size("s").alias("n"), F.slice(F.sort_array("s"), 1, SIGNATURE).alias("s")))
-    banded = signed.select("h", F.explode(bands("s", "n")).alias("band"))
+    banded = signed.select("h", F.explode(bands("s", "n")).alias("band")).repartition("band")
     # Copies of a line are one node. Each line is compared with the ends of its band, never with all others.
     ends = (banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high"))
     met = banded.join(ends, "band")
@@ -64,11 +74,10 @@ def similar_lines(lines: DataFrame, threshold: float, size: int) -> DataFrame:
                    .select(F.greatest("p.a", "p.b").alias("a"), F.least("p.a", "p.b").alias("b"))
                    .where("a != b").distinct(), "line_pairs")
     wanted = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
-    sets = settle(lines.join(wanted, "h", "left_semi").groupBy("h").agg(F.first("line").alias("line"))
-                  .select("h", F.encode("line", "UTF-16BE").alias("u")).select("h", shingles("u", size).alias("s")), "line_sets")
-    shared = F.size(F.array_intersect("s", "t"))
-    links = (pairs.join(sets.toDF("a", "s"), "a").join(sets.toDF("b", "t"), "b")
-             .select("a", "b", shared.alias("shared"), (F.size("s") + F.size("t")).alias("total"))
+    sets = settle(possible(lines, wanted).groupBy("h").agg(F.first("line").alias("line"))
+                  .select("h", shingles(size).alias("s")), "line_sets")
+    sides = pairs.join(sets.toDF("a", "s"), "a").join(sets.toDF("b", "t"), "b")
+    links = (sides.select("a", "b", F.size(F.array_intersect("s", "t")).alias("shared"), (F.size("s") + F.size("t")).alias("total"))
              .where(F.col("shared") >= threshold * (F.col("total") - F.col("shared"))))
     return connected_components(links)
 
@@ -79,7 +88,7 @@ def drop_repeated_lines(df: DataFrame, text: str = "text", key: str = "doc_id",
 
     All columns stay; ``text`` loses the dropped lines, and ``n_dropped_lines`` says
     how many. Lines of white space only stay as they are. Two lines are similar
-    if their sets of ``size``-character shingles have a Jaccard similarity of at
+    if their sets of ``size``-character shingles, one per word, have a Jaccard similarity of at
     least the threshold. A null text stays null, an empty one empty. Keys must be
     unique and not null. An input column n_dropped_lines is replaced.
     """
