@@ -21,12 +21,12 @@ def is_uuid(c: Column | str) -> Column:
 
 def glob_to_regex(pattern: str) -> str:
     """Case-sensitive glob where ``*`` is any run of characters."""
-    return "^" + ".*".join(re.escape(part) for part in pattern.split("*")) + r"\z"
+    return "(?s)^" + ".*".join(re.escape(part) for part in pattern.split("*")) + r"\z"
 
 
 def glob_regex_column(pattern: Column) -> Column:
     """The same translation as a Column, for patterns stored in a table:
     the text between stars is quoted with ``\\Q...\\E`` and each star becomes
     ``.*``."""
-    return F.concat(F.lit(r"^\Q"), F.regexp_replace(pattern, r"\*", r"\\E.*\\Q"),
+    return F.concat(F.lit(r"(?s)^\Q"), F.regexp_replace(pattern, r"\*", r"\\E.*\\Q"),
                     F.lit(r"\E\z"))

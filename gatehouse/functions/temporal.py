@@ -53,10 +53,10 @@ def parse_instant(c: Column | str) -> Column:
     day = F.when(us_order, F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2),
                                     F.lit("-"), F.substring(text, 4, 2))) \
            .otherwise(F.translate(F.substring(text, 1, 10), "/", "-"))
-    rest = F.substring(text, 11, 1 << 20)
-    time = F.substring(rest, 2, 1 << 20)
+    rest = F.substring(text, F.lit(11), F.length(text))
+    time = F.substring(rest, F.lit(2), F.length(rest))
     with_seconds = F.when(F.substring(time, 6, 1) == F.lit(":"), time) \
-                    .otherwise(F.concat(F.substring(time, 1, 5), F.lit(":00"), F.substring(time, 6, 1 << 20)))
+                    .otherwise(F.concat(F.substring(time, 1, 5), F.lit(":00"), F.substring(time, F.lit(6), F.length(time))))
     clock = F.when(rest == F.lit(""), F.lit("00:00:00")).otherwise(with_seconds)
     zone = F.when(_zone_length(rest) > 0, F.lit("")).otherwise(F.lit("Z"))
     normalized = F.concat(day, F.lit("T"), clock, zone)
@@ -67,7 +67,7 @@ def parse_wallclock(c: Column | str) -> Column:
     """Timestamp without zone from ISO text; an offset is dropped and the
     wall-clock time kept."""
     text = F.trim(col_(c))
-    rest = F.substring(text, 11, 1 << 20)
+    rest = F.substring(text, F.lit(11), F.length(text))
     clock = F.substring(rest, F.lit(2), F.length(rest) - 1 - _zone_length(rest))
     normalized = F.concat(F.substring(text, 1, 10), F.lit(" "),
                           F.when(rest == F.lit(""), F.lit("00:00:00")).otherwise(clock))

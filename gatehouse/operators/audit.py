@@ -138,7 +138,8 @@ def alert_outbox(audit: DataFrame) -> DataFrame:
     event = (F.when(_event("SENSING", "SLA_MISSED"), "SLA_MISSED")
              .when(_event("PRE_VALIDATION", "REJECTED"), "PRE_VALIDATION_FAILED")
              .when(_event("POST_VALIDATION", "FAILED"), "POST_VALIDATION_FAILED")
-             .when(_event("POST_VALIDATION", "SUCCESS"), "RUN_SUCCESS"))
+             .when(_event("POST_VALIDATION", "SUCCESS"), "RUN_SUCCESS")
+             .when(_event("TASK", "ERROR"), "TASK_ERROR"))
     rows = one_per_seq(audit).withColumn("event", event).filter(F.col("event").isNotNull())
     checks = F.coalesce(F.col("failed_checks"), F.array().cast("array<string>"))
     scope = F.coalesce(F.col("dataset"), F.lit("run"))

@@ -120,17 +120,16 @@ class RunPipeline:
             raise
 
     def _record_error(self, run_ids, clock, attempt, exc) -> None:
-        """Audit a failed job as a run-level FAILED row per run (the error is
-        then raised again, so it is never mistaken for bad data)."""
-        detail = f"error: {type(exc).__name__}: {str(exc)[:200]}"
+        """Audit a broken job as one TASK / ERROR row per run, which no rule
+        about data matches, and alert on it. The error is then raised again."""
+        detail = f"error: {type(exc).__name__}: {exc}"
         rows = self.spark.createDataFrame([(r,) for r in run_ids], "run_id string")
-        frame = _audit_frame(rows.withColumn("dataset", F.lit(None).cast("string")), "POST_VALIDATION", 3,
-                             clock, status=F.lit("FAILED"), failed=F.array(F.lit(detail)))
+        frame = _audit_frame(rows.withColumn("dataset", F.lit(None).cast("string")), "TASK", 4,
+                             clock, status=F.lit("ERROR"), failed=F.array(F.lit(detail)))
         try:
-            self.warehouse.append_audit(frame, f"{attempt}:error",
-                                        order=["run_id", "_stage", "_sub", "dataset"])
-        except Exception:
-            pass
+            self._append_events([frame], f"{attempt}:error")
+        except Exception as second:
+            exc.add_note(f"The error could not be audited: {second}")
 
     def _process(self, run_ids: list[str], clock: dt.datetime, attempt: str,
                  stop_after: str | None) -> "RunOutputs":
@@ -213,7 +212,7 @@ class RunPipeline:
             loaded_runs = sorted({r["run_id"] for r in listed if r["status"] == "VALID"})
             if loaded_runs:
                 out.post = post_gate_by_run(wh.raw_as_landing("encounters"), wh.raw_as_landing("patients"),
-                                            out.model, loaded_runs)
+                                            out.model, loaded_runs, wh.stored_columns())
                 post_rows = out.post.filter(F.col("rule") != "post_validate").groupBy("run_id").agg(
                     F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("rule")))).alias("failed_rules"),
                     F.bool_and("passed").alias("ok")).select(
@@ -252,16 +251,29 @@ class RunPipeline:
 
     # -- conveniences ---------------------------------------------------------
     def weekly_run(self, run_id: str, clock: dt.datetime | None = None) -> DataFrame:
-        """Process ``run_id`` after every earlier scheduled run not yet in
-        the warehouse; return that run's rows."""
-        done = {r[0] for r in self.warehouse.read_manifest().select("run_id").distinct().collect()}
-        earlier = [r for r in self.scheduled_runs(last=run_id) if r < run_id and r not in done]
+        """Process ``run_id`` after every earlier scheduled run that isn't
+        complete; return that run's rows."""
         # Runs taken together give the same results as one after another.
-        return self.process(earlier + [run_id], clock).result.filter(F.col("run_id") == run_id)
+        return (self.process(self._incomplete_before(run_id) + [run_id], clock)
+                .result.filter(F.col("run_id") == run_id))
+
+    def _incomplete_before(self, run_id: str) -> list[str]:
+        """Earlier scheduled runs that broke off: a run is complete once its
+        second gate is audited, or its load if that loaded nothing."""
+        stage, status = F.col("stage"), F.col("status")
+        loaded = F.bool_or((stage == "LOAD") & (status == "SUCCESS"))
+        complete = F.bool_or(stage == "POST_VALIDATION") | (F.bool_or(stage == "LOAD") & ~loaded)
+        done = {r[0] for r in self.warehouse.read_audit().groupBy("run_id").agg(complete.alias("done"))
+                .filter("done").select("run_id").collect()}
+        return [r for r in self.scheduled_runs(last=run_id) if r < run_id and r not in done]
 
     def backfill(self, first: str | None = None, last: str | None = None,
                  clock: dt.datetime | None = None) -> DataFrame:
-        return self.process(self.scheduled_runs(first, last), clock).result
+        """Process a range of runs, after the earlier ones that aren't complete,
+        so that each gives what it would give week by week."""
+        runs = self.scheduled_runs(first, last)
+        earlier = self._incomplete_before(runs[0]) if runs else []
+        return self.process(earlier + runs, clock).result.filter(F.col("run_id").isin(runs))
 
 
 def publish_views(layer: Mapping[str, DataFrame], model: Mapping[str, DataFrame]) -> None:

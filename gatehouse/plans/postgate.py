@@ -25,20 +25,22 @@ from pyspark.sql import functions as F
 
 from gatehouse.contracts import ENCOUNTER_CLASSES
 from gatehouse.operators import assertions
-from gatehouse.operators.marts import fct_appointments
-from gatehouse.operators.staging import stg_encounters, without_bad_lines
+from gatehouse.operators.staging import without_bad_lines
+
 
 def post_gate_by_run(raw_encounters: DataFrame, raw_patients: DataFrame,
-                     model: Mapping[str, DataFrame], run_ids: Iterable[str]) -> DataFrame:
+                     model: Mapping[str, DataFrame], run_ids: Iterable[str],
+                     stored: Mapping[str, list[str]] | None = None) -> DataFrame:
     """(run_id, rule, passed, observed) for every run given.
 
     ``raw_encounters`` and ``raw_patients`` are the loaded raw layer shaped
-    like landing tables (``run_id`` column); ``model`` is the published model,
-    used for its schemas and its patient dimension.
+    like landing tables (``run_id`` column). ``model`` is the published model as
+    read back: the fact rows and the patients that are judged are those in it.
+    ``stored`` names the columns its files hold, which a reading schema may hide.
     """
     spark = raw_encounters.sparkSession
     targets = spark.createDataFrame([(r,) for r in sorted(set(run_ids))], "run_id string")
-    fct = fct_appointments(stg_encounters(raw_encounters))
+    fct = model["fct_appointments"]
 
     broken = [F.coalesce(c, F.lit(False)) for c in (
         F.col("base_encounter_cost") < 0, F.col("total_claim_cost") < 0, F.col("payer_coverage") < 0,
@@ -50,7 +52,8 @@ def post_gate_by_run(raw_encounters: DataFrame, raw_patients: DataFrame,
         F.count_if(bad_class).alias("bad_class"))
 
     first_seen = (raw_patients.filter(F.col("id").isNotNull())
-                  .groupBy(F.col("id").alias("patient_key")).agg(F.min("run_id").alias("_p")))
+                  .groupBy(F.col("id").alias("patient_key")).agg(F.min("run_id").alias("_p"))
+                  .join(model["dim_patients"].select("patient_key"), "patient_key", "left_semi"))
     keyed = fct.groupBy("patient_key", "_run_id").agg(F.count(F.lit(1)).alias("_n"))
     matched = (keyed.join(first_seen, "patient_key")
                .groupBy(F.greatest("_run_id", "_p").alias("run_id"))
@@ -76,7 +79,8 @@ def post_gate_by_run(raw_encounters: DataFrame, raw_patients: DataFrame,
         "run_id", "facts", "raw_rows",
         *[F.sum(m).over(upto).alias(f"cum_{m}") for m in ("facts", "broken", "bad_class", "matched")])
 
-    phi_found = len([c for df in model.values() for c in df.columns
+    stored = stored or {table: df.columns for table, df in model.items()}
+    phi_found = len([c for columns in stored.values() for c in columns
                      if c.upper() in assertions.PHI_COLUMNS])
     dups_value = assertions.duplicate_values(model["dim_patients"], "patient_key").first()[0]
     rows = cumulative.join(targets, "run_id", "left_semi")

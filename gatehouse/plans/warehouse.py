@@ -160,6 +160,12 @@ class Warehouse:
         from gatehouse.operators.marts import MODEL_SCHEMAS
         return self.spark.read.schema(MODEL_SCHEMAS[table]).parquet(self.model_path(table))
 
+    def stored_columns(self) -> dict[str, list[str]]:
+        """The columns that the model's files hold, in any of their partitions."""
+        from gatehouse.operators.marts import MODEL_SCHEMAS
+        return {t: self.spark.read.option("mergeSchema", True).parquet(self.model_path(t)).columns
+                for t in MODEL_SCHEMAS if self.exists("model", t)}
+
     def read_model(self) -> dict[str, DataFrame]:
         from gatehouse.operators.marts import MODEL_SCHEMAS
         return {t: self.spark.read.schema(s).parquet(self.model_path(t))

@@ -167,3 +167,25 @@ def test_build_publishes_views(spark, backfilled):
     for name in ("stg_encounters", "stg_patients", "rpt_clinic_activity", "rpt_top_diagnoses"):
         assert spark.table(name).count() >= 0
     assert spark.table("rpt_payer_coverage").columns[-1] == "coverage_ratio"
+
+
+def test_second_gate_judges_the_published_model(backfilled):
+    """A lost or doubled fact partition and a stray column must each fail their rule."""
+    from gatehouse.plans.postgate import post_gate_by_run
+
+    wh = backfilled["wh"]
+    layer = {d: wh.raw_as_landing(d) for d in ("encounters", "patients")}
+    model = wh.read_model()
+    fct = model["fct_appointments"]
+    run = fct.agg(F.max("_run_id")).first()[0]
+
+    def passed(facts, stored=None):
+        rows = post_gate_by_run(layer["encounters"], layer["patients"], {**model, "fct_appointments": facts}, [run], stored)
+        return {r["rule"]: r["passed"] for r in rows.collect()}
+
+    whole = passed(fct, wh.stored_columns())
+    assert whole["freshness"] and whole["reconciliation"] and whole["no_phi_columns"]
+    lost = passed(fct.filter(F.col("_run_id") != run))
+    assert not lost["freshness"] and not lost["reconciliation"]
+    assert not passed(fct.unionByName(fct.filter(F.col("_run_id") == run)))["reconciliation"]
+    assert not passed(fct, {"dim_patients": ["patient_key", "ssn"]})["no_phi_columns"]
