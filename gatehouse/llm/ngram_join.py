@@ -8,6 +8,8 @@ prefix holds common n-grams, and so would meet many others, take a longer one.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -121,6 +123,54 @@ def _bins(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, BINS)
 
 
+def _meet(table: pa.Table, ends: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs within runs of rows; ends gives the end of each row's run.
+
+    All rows are paired with the next one of their run, then with the one after
+    that, and so on, so that many small runs cost no more than a few large ones.
+    """
+    ids = table["id"].combine_chunks()
+    component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    one, two, left, size, matches = (table[c].to_numpy() for c in ("one", "two", "left", "size", "matches"))
+    bins, alone, rows, step = _bins(table["bins"].combine_chunks()), one == two, np.arange(len(table)), 0
+    found, waiting = [], 0
+    while len(rows):
+        step += 1
+        rows = rows[rows + step < ends[rows]]
+        a, b = rows, rows + step
+        fit = ((component[a] != component[b]) & (alone[a] | (left[a] != left[b]))
+               & (100 * size[a] >= percent * size[b]) & (100 * size[b] >= percent * size[a]))
+        a, b = a[fit], b[fit]
+        fit = _may_link(size[a], size[b], bins[a], bins[b], percent)
+        found.append((a[fit], b[fit]))
+        waiting += int(fit.sum())
+        if waiting > 1 << 16 or not len(rows):
+            a, b = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(a)), ids.take(pa.array(b)), pa.array(np.minimum(matches[a], matches[b]), pa.int32())],
+                names=["a", "b", "matches"])
+            found, waiting = [], 0
+
+
+def meetings(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts that meet in a block of an n-gram and may link, from rows sorted by block."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]).combine_chunks() if rest is not None else table
+        if not len(table):
+            continue
+        keys = np.stack([table[c].to_numpy().astype(np.int64) for c in ("gram", "one", "two")])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        # The last block may go on in the next batch.
+        last = int(cuts[-1]) if len(cuts) else 0
+        rest = table.slice(last)
+        if last:
+            yield from _meet(table.slice(0, last), np.repeat(cuts, np.diff(cuts, prepend=0)), percent)
+    if rest is not None and len(rest):
+        yield from _meet(rest, np.full(len(rest), len(rest)), percent)
+
+
 def verify(pairs: DataFrame, reps: DataFrame, df: DataFrame, text: str, key: str, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) that really link, by their whole sets."""
     kind = pairs.schema["a"].dataType.simpleString()
@@ -204,25 +254,9 @@ def similar_texts(df: DataFrame, text: str = "text", key: str = "doc_id", n: int
              .select("gram", F.least("part", "to").alias("one"), F.greatest("part", "to").alias("two"),
                      (F.col("part") <= F.col("to")).alias("left"), "id", "component", "size", "matches", "bins"))
 
-    def meet(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, left, alone = table["id"].combine_chunks(), table["left"].to_numpy(), table["one"][0] == table["two"][0]
-        component = np.unique(table["component"].to_numpy(zero_copy_only=False), return_inverse=True)[1]
-        size, matches, bins = table["size"].to_numpy(), table["matches"].to_numpy(), _bins(table["bins"].combine_chunks())
-        rows = np.arange(len(table)) if alone else np.flatnonzero(left)
-        others = rows if alone else np.flatnonzero(~left)
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for row in rows:
-            fit = others[(component[others] != component[row]) & (others > row if alone else True)]
-            fit = fit[(100 * size[fit] >= percent * size[row]) & (100 * size[row] >= percent * size[fit])]
-            fit = fit[_may_link(size[row], size[fit], bins[row], bins[fit], percent)]
-            a.append(np.full(len(fit), row))
-            b.append(fit)
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b)),
-                         "matches": np.minimum(matches[a], matches[b]).astype(np.int32)})
-
-    rest = (open_.groupBy("gram", "one", "two").applyInArrow(meet, f"a {kind}, b {kind}, matches int")
+    keys = ["gram", "one", "two"]
+    rest = (open_.repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(lambda batches: meetings(batches, percent), f"a {kind}, b {kind}, matches int")
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .agg(F.count("*").alias("shared"), F.max("matches").alias("matches")).where("shared >= matches"))
     more = verify(rest.select("a", "b"), reps, df, text, key, n, percent)

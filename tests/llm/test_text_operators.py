@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gatehouse.llm import language_id, toxicity, wrappers
@@ -14,7 +15,7 @@ from gatehouse.llm.components import connected_components
 from gatehouse.llm.forced_boundaries import boundary_encoder, encode_texts
 from gatehouse.llm.fragments import tokenizer_path
 from gatehouse.llm.line_dedup import drop_repeated_lines
-from gatehouse.llm.ngram_join import similar_texts
+from gatehouse.llm.ngram_join import BINS, meetings, similar_texts
 from gatehouse.llm.packing import pack_texts, plan_sequences
 from gatehouse.llm.repetition import repetition_rules
 from gatehouse.llm.token_counts import count_tokens
@@ -210,3 +211,21 @@ def test_components_of_a_chain_and_a_star(spark):
 @pytest.mark.parametrize("operator", [repetition_rules, encode_texts, count_tokens, pack_texts, similar_texts, drop_repeated_lines])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_meetings_do_not_depend_on_batches():
+    """Blocks that go on over several batches, against all pairs of each block."""
+    rng = np.random.default_rng(3)
+    rows = sorted((int(g), int(o), int(o + t)) for g, o, t in rng.integers(0, [4, 2, 2], (90, 3)))
+    gram, one, two = map(list, zip(*rows))
+    left, component = rng.random(90) < 0.5, rng.integers(0, 5, 90)
+    left |= np.equal(one, two)
+    table = pa.table({"gram": pa.array(gram, pa.int64()), "one": pa.array(one, pa.int32()), "two": pa.array(two, pa.int32()),
+                      "left": pa.array(left), "id": pa.array(range(90), pa.int64()), "component": pa.array(component),
+                      "size": pa.array([50] * 90, pa.int64()), "matches": pa.array([1] * 90, pa.int32()),
+                      "bins": pa.array([bytes(BINS)] * 90)})
+    expected = sorted((a, b) for a in range(90) for b in range(a + 1, 90) if rows[a] == rows[b]
+                      and component[a] != component[b] and (one[a] == two[a] or left[a] != left[b]))
+    for size in (1, 7, 90):
+        found = [out.to_pydict() for out in meetings(table.to_batches(max_chunksize=size), 80)]
+        assert sorted(p for f in found for p in zip(f["a"], f["b"])) == expected
