@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatehouse.llm.components import settle
 from gatehouse.llm.fragments import FragmentCache, tokenizer_path
 from gatehouse.llm.texts import annotate, for_workers, slices
 
@@ -68,8 +69,8 @@ def frequent_words(df: DataFrame, path: str, text: str = "text", least_share: fl
                     [pa.array([None, *often], pa.string()), pa.array([total, *often.values()], pa.int64())],
                     names=["word", "n"])
 
-    counts = (df.select(text).mapInArrow(report, "word string, n long")
-              .groupBy("word").agg(F.sum("n").alias("n")))
+    counts = settle(df.select(text).mapInArrow(report, "word string, n long")
+                    .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total = counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
     words = [r["word"] for r in counts.where(F.col("word").isNotNull() & (F.col("n") >= least_share * total)).collect()]
     return dict(zip(words, piece_counter(path).count(words))) if words else {}
