@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.contracts import CONTRACTS, DATASETS
+from gatehouse.contracts import CONTRACTS, DATASETS, with_bounds
 from gatehouse.operators import (assertions, audit, delivery, faults, gate,
                                  marts, periods, profile, reports, staging)
 from gatehouse.operators.checks import BatchChecks
@@ -38,11 +38,23 @@ def _model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return marts.star_schema(_landing(spark, root).raws())
 
 
-def _checks(spark: SparkSession, root: str) -> BatchChecks:
+# Smallest and largest row count of a batch by dataset, where the contract's own don't fit.
+Bounds = dict[str, tuple[int, int]]
+
+
+def _checks(spark: SparkSession, root: str, bounds: Bounds | None = None) -> BatchChecks:
     """All checks of a landing folder, with the per-batch counters and rule
     results checkpointed so every derived answer reads a few rows."""
     land = _landing(spark, root)
-    return BatchChecks(land.raws(), land.schedule, land.files).materialize()
+    return BatchChecks(land.raws(), land.schedule, land.files, with_bounds(bounds)).materialize()
+
+
+def _check(spark: SparkSession, root: str, family: str, counted: list[str] | None = None,
+           bounds: Bounds | None = None) -> BatchChecks:
+    """One check family, which reads only the tables and columns it needs."""
+    land = _landing(spark, root)
+    return BatchChecks(land.raws(), land.schedule, land.files, with_bounds(bounds), families=[family],
+                       counted=counted)
 
 
 def _latest_run(land: Landing) -> str:
@@ -53,10 +65,11 @@ def _earliest_run(land: Landing) -> str:
     return land.schedule.agg(F.min("run_id")).first()[0]
 
 
-def _pipeline(spark: SparkSession, root: str, name: str, with_history: bool = False) -> RunPipeline:
+def _pipeline(spark: SparkSession, root: str, name: str, with_history: bool = False,
+              bounds: Bounds | None = None) -> RunPipeline:
     land = _landing(spark, root)
     wh = Warehouse(spark, work_dir(spark, name))
-    return RunPipeline(land, wh, audit_history=land.audit if with_history else None)
+    return RunPipeline(land, wh, with_bounds(bounds), audit_history=land.audit if with_history else None)
 
 
 # -- sources and sinks -------------------------------------------------------
@@ -109,6 +122,21 @@ def quarantine_batches(spark, root):
     return out.quarantined
 
 
+def quarantine_contents(spark, root, run_id: str | None = None, dataset: str | None = None):
+    """The rows set aside for each rejected batch, as delivered, read from quarantine."""
+    pipe = _pipeline(spark, root, "quarantine")
+    batches = pipe.process(stop_after="gate").quarantined.collect()
+    rows = spark.createDataFrame([], "run_id string, dataset string, row_values array<string>")
+    for name in DATASETS:
+        paths = [pipe.warehouse.path(b["quarantine_path"]) for b in batches
+                 if b["dataset"] == name and dataset in (None, name) and run_id in (None, b["run_id"])]
+        if paths:
+            stored = spark.read.schema(pipe.landing.raw(name).schema).parquet(*paths)
+            values = F.array(*[F.col(c) for c in stored.columns if c not in ("run_id", "bad_line")])
+            rows = rows.unionByName(stored.select("run_id", F.lit(name).alias("dataset"), values.alias("row_values")))
+    return rows
+
+
 def verdict_manifest(spark, root):
     out = _pipeline(spark, root, "manifest").process(stop_after="gate")
     return out.verdicts.select("run_id", "dataset", "status")
@@ -139,43 +167,45 @@ def read_run_audit(spark, root, run_id: str | None = None):
 
 # -- the gate ----------------------------------------------------------------
 def check_parseability(spark, root):
-    return _checks(spark, root).parseability()
+    return _check(spark, root, "parseability").parseability()
 
 
 def check_schema(spark, root):
-    return _checks(spark, root).schema()
+    return _check(spark, root, "schema").schema()
 
 
 def check_mandatory_fields(spark, root):
-    return _checks(spark, root).mandatory_fields()
+    return _check(spark, root, "mandatory_fields").mandatory_fields()
 
 
 def check_id_format(spark, root):
-    return _checks(spark, root).id_format()
+    return _check(spark, root, "id_format").id_format()
 
 
 def check_allowed_values(spark, root):
-    return _checks(spark, root).allowed_values()
+    return _check(spark, root, "allowed_values").allowed_values()
 
 
 def check_chronology(spark, root):
-    return _checks(spark, root).chronology()
+    return _check(spark, root, "chronology").chronology()
 
 
 def check_duplicate_ids(spark, root):
-    return _checks(spark, root).duplicate_keys(composite=False)
+    with_id = [n for n, c in CONTRACTS.items() if c.id_column]
+    return _check(spark, root, "duplicates", with_id).duplicate_keys(composite=False)
 
 
 def check_duplicate_composite(spark, root):
-    return _checks(spark, root).duplicate_keys(composite=True)
+    without_id = [n for n, c in CONTRACTS.items() if not c.id_column]
+    return _check(spark, root, "duplicates", without_id).duplicate_keys(composite=True)
 
 
-def check_row_count(spark, root):
-    return _checks(spark, root).row_count()
+def check_row_count(spark, root, bounds: Bounds | None = None):
+    return _check(spark, root, "row_count_sanity", bounds=bounds).row_count()
 
 
-def validate_contract(spark, root):
-    return gate.validate_contract(_checks(spark, root)).drop("family_order")
+def validate_contract(spark, root, bounds: Bounds | None = None):
+    return gate.validate_contract(_checks(spark, root, bounds)).drop("family_order")
 
 
 def batch_verdict(spark, root):
@@ -187,10 +217,10 @@ def cascade_skip(spark, root):
         "run_id", "dataset", "status", "blocked_by")
 
 
-def pre_load_gate(spark, root):
+def pre_load_gate(spark, root, bounds: Bounds | None = None):
     """Verdicts of the gate for every run; writes the check results, the
     verdict manifest, quarantined copies, the audit events and the alerts."""
-    out = _pipeline(spark, root, "pre_load_gate").process(stop_after="gate")
+    out = _pipeline(spark, root, "pre_load_gate", bounds=bounds).process(stop_after="gate")
     return out.verdicts.select("run_id", "dataset", "status", "row_count", "failed_checks")
 
 
@@ -362,7 +392,11 @@ def no_orphan_keys(spark, root):
 
 
 def no_phi_columns(spark, root):
-    return assertions.no_phi_columns(spark, _model(spark, root))
+    """Identifying columns in the model's files, as found after publishing it."""
+    wh = Warehouse(spark, work_dir(spark, "no_phi_columns"))
+    for table, df in _model(spark, root).items():
+        df.write.parquet(wh.model_path(table))
+    return assertions.no_phi_columns(spark, wh.stored_columns())
 
 
 def row_count_bounds(spark, root, min_rows: int = 0, max_rows: int | None = None):
@@ -424,15 +458,15 @@ def post_gate_by_run(spark, root):
 
 # -- profiles ------------------------------------------------------------------
 def schema_drift(spark, root):
-    return profile.schema_drift(_checks(spark, root))
+    return profile.schema_drift(_check(spark, root, "schema"))
 
 
 def referential_profile(spark, root):
     return profile.referential_profile(_landing(spark, root).raws())
 
 
-def row_count_profile(spark, root):
-    return profile.row_count_profile(_checks(spark, root))
+def row_count_profile(spark, root, bounds: Bounds | None = None):
+    return profile.row_count_profile(_check(spark, root, "row_count_sanity", bounds=bounds))
 
 
 def raw_column_profile(spark, root):
@@ -454,7 +488,7 @@ def late_encounters(spark, root):
 
 def batch_size_anomalies(spark, root):
     land = _landing(spark, root)
-    return profile.batch_size_anomalies(land.audit, _checks(spark, root))
+    return profile.batch_size_anomalies(land.audit, _check(spark, root, "row_count_sanity"))
 
 
 # -- delivery monitoring and audit analytics -------------------------------------
@@ -595,5 +629,5 @@ def stream_delivery_monitor(spark, root):
 def ingest_deliveries_stream(spark, root):
     pipe = _pipeline(spark, root, "ingest", with_history=True)
     sink = pipe.warehouse.path("stream")
-    ingest.stream_ingest(spark, _stream_source(spark, root, "delivery_files"), pipe, sink)
+    ingest.stream_ingest(spark, _stream_source(spark, root, "delivery_files"), pipe, sink, input_ended=True)
     return ingest.ingest_results(spark, sink)

@@ -49,11 +49,11 @@ def no_orphan_keys(fct: DataFrame, dim_patients: DataFrame) -> DataFrame:
     return m.select(F.col("missing").alias("orphans"), (F.col("missing") == 0).alias("passed"))
 
 
-def no_phi_columns(spark: SparkSession, tables: Mapping[str, DataFrame],
+def no_phi_columns(spark: SparkSession, stored: Mapping[str, Sequence[str]],
                    names: Sequence[str] = PHI_COLUMNS) -> DataFrame:
-    """Identifying columns found in published tables (from their schemas)."""
+    """Identifying columns among those that each published table stores."""
     wanted = {n.upper() for n in names}
-    rows = [(t, c) for t, df in tables.items() for c in df.columns if c.upper() in wanted]
+    rows = [(t, c) for t, columns in stored.items() for c in columns if c.upper() in wanted]
     return spark.createDataFrame(rows, "table_name string, column_name string")
 
 
@@ -172,7 +172,7 @@ def post_load_gate(model: Mapping[str, DataFrame], raw_encounters: DataFrame, ru
     ('post_validate': passed when all pass; observed = number failed)."""
     fct = model["fct_appointments"]
     spark = fct.sparkSession
-    phi = no_phi_columns(spark, model).agg(F.count(F.lit(1)).alias("n"))
+    phi = no_phi_columns(spark, {t: df.columns for t, df in model.items()}).agg(F.count(F.lit(1)).alias("n"))
     recon = reconciliation(fct.filter(F.col("_run_id") == F.lit(run_id)),
                            raw_encounters.filter(F.col(raw_run_column) == F.lit(run_id)),
                            raw_run_column)

@@ -15,7 +15,7 @@ joining them to the schedule is cheap.
 from __future__ import annotations
 
 from functools import reduce
-from typing import Mapping
+from typing import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,7 +116,8 @@ def counter_columns(raw: DataFrame, contract: Contract) -> list[tuple[str, str,
     return items
 
 
-def row_counts(raws: Mapping[str, DataFrame], contracts: Mapping[str, Contract]) -> DataFrame:
+def row_counts(raws: Mapping[str, DataFrame], contracts: Mapping[str, Contract],
+               families: Collection[str] = CHECK_FAMILIES) -> DataFrame:
     """Every row-wise counter of every dataset, per run, in one aggregate.
 
     Each dataset's rows are projected to the same fixed-width layout of
@@ -125,7 +126,9 @@ def row_counts(raws: Mapping[str, DataFrame], contracts: Mapping[str, Contract])
     then names each position. Long output: (run_id, dataset, family,
     subject, violations, repeated).
     """
-    layouts = {n: counter_columns(raws[n], c) for n, c in contracts.items() if n in raws}
+    layouts = {n: [i for i in counter_columns(raws[n], c) if i[0] in families]
+               for n, c in contracts.items() if n in raws}
+    layouts = {n: items for n, items in layouts.items() if items}
     width = max(len(v) for v in layouts.values())
     parts = []
     for name, items in layouts.items():
@@ -206,7 +209,12 @@ class BatchChecks:
 
     def __init__(self, raws: Mapping[str, DataFrame], schedule: DataFrame,
                  files: DataFrame, contracts: Mapping[str, Contract] = CONTRACTS,
-                 drop_root: str = DROP_ROOT):
+                 drop_root: str = DROP_ROOT, families: Collection[str] = CHECK_FAMILIES,
+                 counted: Collection[str] | None = None):
+        """``families`` and ``counted`` (datasets, default all) limit what is
+        counted in the raw tables, for callers that ask for no other results."""
+        self.families = set(families)
+        self.counted = {n: c for n, c in contracts.items() if counted is None or n in counted}
         self.raws = dict(raws)
         self.schedule = schedule
         self.files = files
@@ -244,8 +252,13 @@ class BatchChecks:
 
     def counts(self) -> DataFrame:
         if self._counts is None:
-            self._counts = row_counts(self.raws, self.contracts).unionByName(
-                duplicate_counts(self.raws, self.contracts))
+            parts = []
+            if self.families - {"schema", "duplicates"}:
+                parts.append(row_counts(self.raws, self.counted, self.families))
+            if "duplicates" in self.families:
+                parts.append(duplicate_counts(self.raws, self.counted))
+            self._counts = reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame(
+                [], "run_id string, dataset string, family string, subject string, violations bigint, repeated boolean")
         return self._counts
 
     def values(self) -> DataFrame:

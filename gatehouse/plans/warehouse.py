@@ -116,16 +116,20 @@ class Warehouse:
 
     def append_audit(self, rows: DataFrame, append_id: str, order: list[str] | None = None) -> bool:
         """Append stage events in one write, numbering them after every
-        existing ``seq`` in ``order`` (default: run, dataset). Returns False,
-        writing nothing, when this ``append_id`` was already written."""
+        existing ``seq`` in ``order`` (default: run, dataset). Runs that were
+        already written under this ``append_id`` are left out; returns False
+        when nothing is left to write."""
         from pyspark.sql import Window
         path = self.path("audit")
         start = 0
+        name = F.concat_ws(":", F.lit(append_id), F.col("run_id"))
         if self.exists("audit"):
             stored = self.spark.read.schema(STORED_AUDIT_SCHEMA).parquet(path)
-            seen = stored.filter(F.col("_append_id") == F.lit(append_id)).limit(1).count()
+            seen = [r[0] for r in stored.filter(F.col("_append_id") == name).select("run_id").distinct().collect()]
             if seen:
-                return False
+                rows = rows.filter(~F.col("run_id").isin(seen))
+                if rows.isEmpty():
+                    return False
             start = stored.agg(F.max("seq")).first()[0] or 0
         order_cols = order or ["run_id", "dataset"]
         # The rows of one append are a stage's events (runs x datasets), so a
@@ -133,7 +137,7 @@ class Warehouse:
         w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
         numbered = rows.withColumn("seq", F.lit(start) + F.row_number().over(w))
         cols = [f.split(" ")[0] for f in AUDIT_SCHEMA.split(", ")]
-        numbered.select(*cols, F.lit(append_id).alias("_append_id")).write.mode("append").parquet(path)
+        numbered.select(*cols, name.alias("_append_id")).write.mode("append").parquet(path)
         return True
 
     def seed_audit(self, history: DataFrame) -> None:

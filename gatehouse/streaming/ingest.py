@@ -6,10 +6,10 @@ its latest deadline; due runs are taken through the whole run pipeline in
 run_id order, each exactly once. When the input ends, the runs still
 waiting are processed too.
 
-Progress lives in the stream's checkpoint and in the sink: per micro-batch
-the clock, the runs it processed and their result rows. A replayed batch
-finds its runs recorded, or reprocesses them under the same attempt name,
-which replaces raw partitions and adds no audit rows.
+Progress lives in the stream's checkpoint and in the sink: the clock per
+micro-batch, and per run its result rows, which mark it as processed. A run
+that broke off is processed again, whichever batch it falls into then; that
+replaces its partitions and adds no audit rows.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from gatehouse.plans.pipeline import RESULT_SCHEMA, RunPipeline
 from gatehouse.streaming.monitors import CLOCK_SCHEMA, FILES_SCHEMA, _read_parts, _run
 
-PROCESSED_SCHEMA = "run_id string"
-
 
 def _deadlines(pipeline: RunPipeline) -> list[tuple[str, object]]:
     """(run_id, latest deadline) per scheduled run, in run_id order."""
@@ -32,21 +30,20 @@ def _deadlines(pipeline: RunPipeline) -> list[tuple[str, object]]:
 
 
 def _processed(spark: SparkSession, sink: str) -> set[str]:
-    return {r[0] for r in _read_parts(spark, f"{sink}/processed", PROCESSED_SCHEMA).collect()}
+    return {r[0] for r in ingest_results(spark, sink).select("run_id").distinct().collect()}
 
 
-def _process_runs(pipeline: RunPipeline, sink: str, runs: list[str], tag: str) -> None:
-    spark = pipeline.spark
-    if not runs:
-        return
-    out = pipeline.process(runs, attempt=f"stream:{','.join(runs)}")
-    out.result.write.mode("overwrite").parquet(f"{sink}/results/batch={tag}")
-    spark.createDataFrame([(r,) for r in runs], PROCESSED_SCHEMA).write.mode("overwrite") \
-         .parquet(f"{sink}/processed/batch={tag}")
+def _process_runs(pipeline: RunPipeline, sink: str, runs: list[str]) -> None:
+    if runs:
+        (pipeline.process(runs, attempt="stream").result.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{sink}/results"))
 
 
 def stream_ingest(spark: SparkSession, source: str, pipeline: RunPipeline, sink: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = True):
+                  max_files_per_trigger: int | None = None, available_now: bool = True,
+                  input_ended: bool = False):
+    """Process the runs that are due; with ``input_ended`` all others too, once
+    everything that is there has been read."""
     deadlines = _deadlines(pipeline)
     reader = spark.readStream.schema(FILES_SCHEMA)
     if max_files_per_trigger:
@@ -60,10 +57,10 @@ def stream_ingest(spark: SparkSession, source: str, pipeline: RunPipeline, sink:
         done = _processed(spark, sink)
         due = [r for r, d in deadlines if r not in done and clock is not None and d is not None
                and clock >= d]
-        _process_runs(pipeline, sink, due, str(batch_id))
+        _process_runs(pipeline, sink, due)
 
     query = _run(entries, handle, f"{sink}/_checkpoint", available_now)
-    if available_now:
+    if available_now and input_ended:
         finish(pipeline, sink)
     return query
 
@@ -72,7 +69,7 @@ def finish(pipeline: RunPipeline, sink: str) -> None:
     """Process every scheduled run not yet processed (the input has ended)."""
     done = _processed(pipeline.spark, sink)
     rest = [r for r, _ in _deadlines(pipeline) if r not in done]
-    _process_runs(pipeline, sink, rest, "final")
+    _process_runs(pipeline, sink, rest)
 
 
 def ingest_results(spark: SparkSession, sink: str) -> DataFrame:

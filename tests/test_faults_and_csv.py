@@ -83,14 +83,24 @@ def test_weekly_csv_round_trip(spark, land, tmp_path):
     counts = {r["week_start"]: r for r in periods.write_weekly_deliveries(raws, out, limit_weeks=3).collect()}
     assert len(counts) == 3
     week = sorted(counts)[0]
-    enc = read_batch(spark, f"{out}/encounters/week_start={week}")
+    enc = read_batch(spark, f"{out}/week_start={week}/dataset=encounters")
     assert enc.count() == counts[week]["encounters"] and enc.filter("bad_line IS NOT NULL").count() == 0
     expected = (periods.weekly_deliveries(raws, 3)["encounters"].filter(F.col("week_start") == week)
                 .select(*[F.col(c).alias(header_name(c)) for c in CONTRACTS["encounters"].columns]))
     back = enc.select(*[header_name(c) for c in CONTRACTS["encounters"].columns])
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
-    cond = read_batch(spark, f"{out}/conditions/week_start={week}")
+    cond = read_batch(spark, f"{out}/week_start={week}/dataset=conditions")
     assert cond.count() == counts[week]["conditions"]
+    for folder in counts:
+        assert {p for p in os.listdir(f"{out}/week_start={folder}")} == {f"dataset={d}" for d in CONTRACTS}
+
+
+def test_week_without_conditions_gets_a_header(spark, land, tmp_path):
+    raws = land.raws()
+    periods.write_weekly_deliveries(raws | {"conditions": raws["conditions"].limit(0)}, str(tmp_path / "weeks"), 1)
+    (folder,) = [p for p in os.listdir(tmp_path / "weeks") if p.startswith("week_start=")]
+    lines = spark.read.text(str(tmp_path / "weeks" / folder / "dataset=conditions")).collect()
+    assert [r[0] for r in lines] == [",".join(CONTRACTS["conditions"].header)]
 
 
 def test_reader_keeps_ragged_lines_and_own_header(spark, tmp_path):

@@ -189,3 +189,31 @@ def test_second_gate_judges_the_published_model(backfilled):
     assert not lost["freshness"] and not lost["reconciliation"]
     assert not passed(fct.unionByName(fct.filter(F.col("_run_id") == run)))["reconciliation"]
     assert not passed(fct, {"dim_patients": ["patient_key", "ssn"]})["no_phi_columns"]
+
+
+def test_quarantined_rows_are_those_delivered(spark, small):
+    from gatehouse import jobs
+    listed = {(r["run_id"], r["dataset"]): r["row_count"] for r in jobs.quarantine_batches(spark, small).collect()}
+    stored = jobs.quarantine_contents(spark, small)
+    assert {(r["run_id"], r["dataset"]): r["count"] for r in stored.groupBy("run_id", "dataset").count().collect()} == \
+        {k: n for k, n in listed.items() if n}
+    (run, dataset), _ = max(listed.items(), key=lambda item: item[1])
+    raw = Landing(spark, small).raw(dataset).filter(F.col("run_id") == run).drop("run_id", "bad_line")
+    got = stored.filter((F.col("run_id") == run) & (F.col("dataset") == dataset)).select("row_values")
+    assert sorted(map(str, (list(r[0]) for r in got.collect()))) == sorted(map(str, (list(r) for r in raw.collect())))
+
+
+def test_row_bounds_can_be_set(spark, small):
+    from gatehouse import jobs
+    usual = jobs.check_row_count(spark, small).filter("dataset = 'payers'")
+    narrow = jobs.check_row_count(spark, small, bounds={"payers": (0, 0)}).filter("dataset = 'payers'")
+    assert usual.filter("passed AND row_count > 0").count() > 0
+    assert narrow.filter("passed AND row_count > 0").count() == 0
+
+
+def test_header_checks_read_no_delivered_rows(spark, small):
+    from gatehouse import jobs
+    for job in (jobs.check_schema, jobs.schema_drift):
+        assert "raw_" not in job(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.check_duplicate_composite(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "raw_conditions" in plan and "raw_encounters" not in plan

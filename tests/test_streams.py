@@ -81,10 +81,22 @@ def test_ingest_stream_equals_backfill(spark, tmp_path):
     _spread(small.files, str(source), 3, "modified_at")
     pipe = RunPipeline(small, Warehouse(spark, str(tmp_path / "wh")))
     sink = pipe.warehouse.path("stream")
+    parts = sorted(os.listdir(source))
+    later = tmp_path / "later"
+    os.makedirs(later)
+    for p in parts[1:]:
+        os.rename(source / p, later / p)
+    # The stream stops after the first files, with its results lost, and starts again when the others are there.
     ingest.stream_ingest(spark, str(source) + "/*", pipe, sink, max_files_per_trigger=1)
+    if os.path.exists(f"{sink}/results"):
+        os.rename(f"{sink}/results", tmp_path / "lost")
+    for p in parts[1:]:
+        os.rename(later / p, source / p)
+    ingest.stream_ingest(spark, str(source) + "/*", pipe, sink, max_files_per_trigger=1, input_ended=True)
     streamed = _rows(ingest.ingest_results(spark, sink))
     batch = RunPipeline(small, Warehouse(spark, str(tmp_path / "wh2"))).backfill()
     assert streamed == _rows(batch)
     audit_rows = pipe.warehouse.read_audit().count()
+    assert audit_rows == Warehouse(spark, str(tmp_path / "wh2")).read_audit().count()
     ingest.finish(pipe, sink)                        # nothing left: adds no rows
     assert pipe.warehouse.read_audit().count() == audit_rows
