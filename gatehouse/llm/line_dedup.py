@@ -1,10 +1,9 @@
 """Fuzzy line de-duplication over a whole collection, in DataFrame functions only.
 
-A line is the set of its character shingles, one from the start of each word.
-The smallest shingle hashes are its MinHash signature; runs of neighbouring ones
-are its bands. Lines that share a band are compared exactly, by their whole sets;
-links join them to groups, and of each group only the first line stays, wherever
-its copies stand.
+A line is the set of all its character shingles. The smallest hashes of a sample
+of them are its MinHash signature; runs of neighbouring ones are its bands. Lines
+that share a band are compared exactly, by their whole sets; links join them to
+groups, and of each group only the first line stays, wherever its copies stand.
 """
 
 from __future__ import annotations
@@ -16,6 +15,10 @@ from gatehouse.llm.components import connected_components, settle
 
 SIGNATURE = 64
 ROWS = 4
+# Lines with fewer word starts are signed by all their shingles, those with at least FEW by word starts too.
+FEW, MANY = 12, 16
+# Sets below this size also get bands of two, so that no similar pair of them can miss each other.
+SMALL = 16
 # A word starts behind a space; characters of scripts without spaces start one each.
 WORD_START = r"(?<![^ \u2E80-\uFFFF])"
 
@@ -27,23 +30,37 @@ def split_lines(df: DataFrame, text: str, key: str) -> DataFrame:
 
 
 def shingles(size: int) -> Column:
-    """The distinct hashes of the ``size``-character runs that start a word; a line without any is one shingle."""
+    """The distinct hashes of all runs of ``size`` characters in ``line``; a shorter line is one shingle."""
+    # Characters of four bytes each, so that any run is found at once.
+    return F.transform(F.array(F.encode("line", "UTF-32")), lambda units: F.when(
+        F.length(units) <= 4 * size, F.array(F.xxhash64(units))).otherwise(F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.length(units) - (4 * size - 1), F.lit(4)),
+            lambda at: F.xxhash64(F.substring(units, at, F.lit(4 * size)))))))[0]
+
+
+def word_shingles(size: int) -> Column:
+    """The distinct hashes of the ``size``-character runs that start a word of ``line``."""
     runs = F.regexp_extract_all("line", F.lit(f"{WORD_START}(?=(.{{{size}}}))"), F.lit(1))
-    return F.when(F.size(runs) == 0, F.array(F.xxhash64("line"))).otherwise(
-        F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
-def bands(signature: str, members: str) -> Column:
-    """A hash of each marked run of ROWS neighbours in the signature.
+def bands(shingles: str) -> Column:
+    """A hash of each marked run of ROWS neighbours among the smallest shingles.
 
     A run survives only if none of its members changes, and starts where a hash
     says so, not at a fixed place, so that a lost member moves no other run. The
     fewer members a line has, the more of its runs are marked.
     """
-    marked = f"({signature}[at - 1] & CASE WHEN {members} >= 48 THEN 7 WHEN {members} >= 24 THEN 3 WHEN {members} >= 12 THEN 1 ELSE 0 END) = 0"
-    return F.expr(f"""CASE WHEN size({signature}) <= {ROWS} THEN array(xxhash64({signature})) ELSE transform(
-        filter(sequence(1, size({signature}) - {ROWS - 1}), at -> at = 1 OR {marked}),
-        at -> xxhash64(slice({signature}, at, {ROWS}))) END""")
+    marked = f"""(s[at - 1] & CASE WHEN size({shingles}) >= 48 THEN 7 WHEN size({shingles}) >= 24 THEN 3 ELSE 0 END) = 0"""
+    return F.expr(f"""transform(array(slice(sort_array({shingles}), 1, {SIGNATURE})), s ->
+        CASE WHEN size(s) <= {ROWS} THEN array(xxhash64(s)) ELSE transform(
+        filter(sequence(1, size(s) - {ROWS - 1}), at -> at = 1 OR {marked}), at -> xxhash64(slice(s, at, {ROWS}))) END)[0]""")
+
+
+def small_bands(shingles: str) -> Column:
+    """A hash of every two neighbours in a set below SMALL; larger sets have none."""
+    return F.expr(f"""CASE WHEN size({shingles}) BETWEEN 2 AND {SMALL - 1} THEN transform(array(sort_array({shingles})), s ->
+        transform(sequence(1, size(s) - 1), at -> xxhash64(slice(s, at, 2))))[0] ELSE array() END""")
 
 
 def possible(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -61,25 +78,31 @@ def possible(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             .select(*lines.columns))
 
 
+def linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) that are similar by their whole sets."""
+    sides = pairs.join(sets.select("h", "s").toDF("a", "s"), "a").join(sets.select("h", "s").toDF("b", "t"), "b")
+    return (sides.select("a", "b", F.size(F.array_intersect("s", "t")).alias("shared"), (F.size("s") + F.size("t")).alias("total"))
+            .where(F.col("shared") >= threshold * (F.col("total") - F.col("shared"))).select("a", "b"))
+
+
 def similar_lines(lines: DataFrame, threshold: float, size: int) -> DataFrame:
     """``node`` and ``component`` for the hashes of all lines that have a near copy."""
-    signed = (lines.select("h", shingles(size).alias("s"))
-              .select("h", F.size("s").alias("n"), F.slice(F.sort_array("s"), 1, SIGNATURE).alias("s")))
-    banded = signed.select("h", F.explode(bands("s", "n")).alias("band")).repartition("band")
-    # Copies of a line are one node. Each line is compared with the ends of its band, never with all others.
+    none = F.array().cast("array<bigint>")
+    signed = (lines.select("h", "line", word_shingles(size).alias("w"))
+              .select("h", "w", F.when(F.size("w") < MANY, shingles(size)).otherwise(none).alias("s")))
+    own = F.concat(F.when(F.size("w") >= FEW, bands("w")).otherwise(none),
+                   F.when(F.size("w") < MANY, F.concat(bands("s"), small_bands("s"))).otherwise(none))
+    # Every line has a band; explode() would compute them twice to make sure. Copies of a line are one node.
+    banded = signed.select("h", F.explode_outer(own).alias("band")).repartition("band").distinct()
     ends = (banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high"))
-    met = banded.join(ends, "band")
-    pairs = settle(met.select(F.explode(F.array(F.struct(F.col("h").alias("a"), F.col("low").alias("b")),
-                                                F.struct(F.col("h").alias("a"), F.col("high").alias("b")))).alias("p"))
-                   .select(F.greatest("p.a", "p.b").alias("a"), F.least("p.a", "p.b").alias("b"))
-                   .where("a != b").distinct(), "line_pairs")
-    wanted = pairs.select(F.col("a").alias("h")).union(pairs.select("b")).distinct()
-    sets = settle(possible(lines, wanted).groupBy("h").agg(F.first("line").alias("line"))
+    met = settle(banded.join(ends, "band"), "line_bands")
+    sets = settle(possible(lines, met.select("h").distinct()).groupBy("h").agg(F.first("line").alias("line"))
                   .select("h", shingles(size).alias("s")), "line_sets")
-    sides = pairs.join(sets.toDF("a", "s"), "a").join(sets.toDF("b", "t"), "b")
-    links = (sides.select("a", "b", F.size(F.array_intersect("s", "t")).alias("shared"), (F.size("s") + F.size("t")).alias("total"))
-             .where(F.col("shared") >= threshold * (F.col("total") - F.col("shared"))))
-    return connected_components(links)
+    # Each line is compared with the ends of its bands, never with all others.
+    pairs = (met.select(F.explode(F.array(F.struct(F.col("h").alias("a"), F.col("low").alias("b")),
+                                          F.struct(F.col("h").alias("a"), F.col("high").alias("b")))).alias("p"))
+             .select(F.greatest("p.a", "p.b").alias("a"), F.least("p.a", "p.b").alias("b")).where("a != b").distinct())
+    return connected_components(linked(pairs, sets, threshold))
 
 
 def drop_repeated_lines(df: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.8,
@@ -88,7 +111,7 @@ def drop_repeated_lines(df: DataFrame, text: str = "text", key: str = "doc_id",
 
     All columns stay; ``text`` loses the dropped lines, and ``n_dropped_lines`` says
     how many. Lines of white space only stay as they are. Two lines are similar
-    if their sets of ``size``-character shingles, one per word, have a Jaccard similarity of at
+    if their sets of ``size``-character shingles have a Jaccard similarity of at
     least the threshold. A null text stays null, an empty one empty. Keys must be
     unique and not null. An input column n_dropped_lines is replaced.
     """

@@ -152,6 +152,14 @@ def test_one_line_of_each_group_stays(spark):
     assert [found[k].n_dropped_lines for k in range(1, 6)] == [0, 1, 1, 0, 0]
 
 
+def test_lines_are_compared_to_their_last_character(spark):
+    # Made up for the test.
+    lines = ["Section 12.3", "Section 12.4", "https://example.org/garden", "https://example.org/summer/7", "Marketplace.",
+             "Marketplaces, then more", "The quick brown fox jumps over the lazy dog", "The quick brown fox jumps over the lazy dogs"]
+    kept = drop_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert kept.text.split("\n") == lines[:-1]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(1)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["strü", "ench", "ött"], "cc": ["qui", "aux", "éte"]}
