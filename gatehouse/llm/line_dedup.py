@@ -85,7 +85,35 @@ def linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(F.col("shared") >= threshold * (F.col("total") - F.col("shared"))).select("a", "b"))
 
 
-def similar_lines(lines: DataFrame, threshold: float, size: int) -> DataFrame:
+def sketch(part: int) -> Column:
+    """64 of the 256 bits that tell whether an odd number of the set's members falls on them."""
+    return F.expr(f"""aggregate(filter(s, x -> (x >> 6 & 3) = {part}), 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 AS int)))""")
+
+
+def open_pairs(met: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float, block: int) -> DataFrame:
+    """All pairs that share a band, are in different groups and may be similar.
+
+    Sketches never differ in more bits than the sets do in members, so they rule
+    out most pairs without the sets. Large bands are cut into blocks, and every
+    pair of blocks is joined on its own.
+    """
+    grouped = met.join(groups.withColumnRenamed("node", "h"), "h", "left").withColumn("component", F.coalesce("component", "h"))
+    mixed = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("met"))
+             .where("low != high").select("band", F.ceil(F.col("met") / block).cast("int").alias("parts")))
+    grouped = settle(grouped.join(mixed, "band").select("band", "h", "component", "parts"), "open_lines")
+    sketches = (sets.join(grouped.select("h").distinct(), "h", "left_semi")
+                .select("h", F.size("s").alias("n"), *[sketch(k).alias(f"bits{k}") for k in range(4)]))
+    dealt = settle(grouped.join(sketches, "h").withColumn("part", F.pmod(F.xxhash64("h"), "parts").cast("int")), "open_sketches")
+    one = dealt.withColumn("other", F.explode(F.sequence("part", F.col("parts") - 1))).alias("x")
+    two = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), "part"))).alias("y")
+    apart = " + ".join(f"bit_count(x.bits{k} ^ y.bits{k})" for k in range(4))
+    may_link = F.expr(f"""x.band = y.band AND x.part = y.other AND x.other = y.part AND x.component != y.component
+        AND (x.part != y.part OR x.h > y.h) AND least(x.n, y.n) >= {threshold - 1e-9} * greatest(x.n, y.n)
+        AND ({apart}) * {1 + threshold} <= {1 - threshold + 1e-9} * (x.n + y.n)""")
+    return one.join(two, may_link).select(F.greatest("x.h", "y.h").alias("a"), F.least("x.h", "y.h").alias("b")).distinct()
+
+
+def similar_lines(lines: DataFrame, threshold: float, size: int, block: int = 512) -> DataFrame:
     """``node`` and ``component`` for the hashes of all lines that have a near copy."""
     none = F.array().cast("array<bigint>")
     signed = (lines.select("h", "line", word_shingles(size).alias("w"))
@@ -98,11 +126,15 @@ def similar_lines(lines: DataFrame, threshold: float, size: int) -> DataFrame:
     met = settle(banded.join(ends, "band"), "line_bands")
     sets = settle(possible(lines, met.select("h").distinct()).groupBy("h").agg(F.first("line").alias("line"))
                   .select("h", shingles(size).alias("s")), "line_sets")
-    # Each line is compared with the ends of its bands, never with all others.
+    # First each line is compared with the ends of its bands. Most copies end up together so.
     pairs = (met.select(F.explode(F.array(F.struct(F.col("h").alias("a"), F.col("low").alias("b")),
                                           F.struct(F.col("h").alias("a"), F.col("high").alias("b")))).alias("p"))
              .select(F.greatest("p.a", "p.b").alias("a"), F.least("p.a", "p.b").alias("b")).where("a != b").distinct())
-    return connected_components(linked(pairs, sets, threshold))
+    links = settle(linked(pairs, sets, threshold), "line_links")
+    groups = settle(connected_components(links), "line_groups")
+    # Then only lines that share a band without being in one group are left to compare.
+    more = linked(open_pairs(met.select("band", "h"), groups, sets, threshold, block), sets, threshold)
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def drop_repeated_lines(df: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.8,

@@ -14,7 +14,7 @@ from gatehouse.llm.cover_tree import similar_vectors
 from gatehouse.llm.components import connected_components
 from gatehouse.llm.forced_boundaries import boundary_encoder, encode_texts
 from gatehouse.llm.fragments import tokenizer_path
-from gatehouse.llm.line_dedup import drop_repeated_lines
+from gatehouse.llm.line_dedup import drop_repeated_lines, similar_lines, split_lines
 from gatehouse.llm.ngram_join import BINS, meetings, similar_texts
 from gatehouse.llm.packing import pack_texts, plan_sequences
 from gatehouse.llm.repetition import repetition_rules
@@ -160,6 +160,20 @@ def test_lines_are_compared_to_their_last_character(spark):
     assert kept.text.split("\n") == lines[:-1]
 
 
+def test_similar_lines_in_crowded_bands_match_brute_force(spark):
+    # Made up for the test: of two letters only, so that each line shares bands with many that aren't similar.
+    rng = np.random.default_rng(5)
+    short = {"".join(rng.choice(list("ab"), 11)) for _ in range(300)}
+    lines = sorted(short | {x + "a" for x in short})
+    sets = [{x[k:k + 7] for k in range(len(x) - 6)} for x in lines]
+    links = [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    found = split_lines(spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "doc_id long, text string"), "text", "doc_id")
+    groups = {r.node: r.component for r in similar_lines(found, 0.8, 7, block=50).collect()}
+    h = {r.id: r.h for r in found.collect()}
+    assert links and {h[k] for pair in links for k in pair} == set(groups)
+    assert all(groups[h[a]] == groups[h[b]] for a, b in links)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = np.random.default_rng(1)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["strü", "ench", "ött"], "cc": ["qui", "aux", "éte"]}
