@@ -44,6 +44,8 @@ OUTSIDE_NAMES = re.compile(
     r"breadcrumbs?|sidebar|side|footer|header|masthead|comments?|repl(?:y|ies)|discussion|disqus|related|share|sharing|"
     r"social|subscribe|newsletter|login|search|pagination|pager|widget|toolbar|skip)(?=$|[\s_-]|\d)", re.I)
 TEXT = "#"
+# A text belongs to the template if it is the same on all of at least so many different pages.
+LEAST_PAGES = 5
 
 
 def read_page(page: str) -> tuple[list[str], list[tuple[str, str]]]:
@@ -155,16 +157,16 @@ def pattern(items: tuple) -> str:
 class Wrapper:
     """What is known of a host's pages; wrappers of one host can be merged in any grouping."""
 
-    def __init__(self, items: tuple = (), slots: dict[str, list[int]] | None = None):
+    def __init__(self, items: tuple = (), slots: dict[str, list] | None = None):
         self.items, self.slots = items, slots or {}
 
-    def add(self, items: tuple, slots: dict[str, list[int]]) -> None:
-        """slots: by name, the checksum of its text (-1 if it differs) and the number of pages."""
+    def add(self, items: tuple, slots: dict[str, list]) -> None:
+        """slots: by name, the checksum of its text (-1 if it differs) and those of up to LEAST_PAGES different pages."""
         self.items = align(self.items, items) if self.items else items
         for slot, (text, pages) in slots.items():
-            own = self.slots.setdefault(slot, [text, 0])
+            own = self.slots.setdefault(slot, [text, []])
             own[0] = own[0] if own[0] == text else -1
-            own[1] += pages
+            own[1] = sorted({*own[1], *pages})[:LEAST_PAGES]
 
     def dump(self) -> str:
         return json.dumps([self.items, dict(sorted(self.slots.items()))], ensure_ascii=False)
@@ -175,14 +177,14 @@ class Wrapper:
         items, slots = json.loads(dumped)
         return cls(frozen(items), slots)
 
-    def article_slots(self, least_pages: int = 5) -> set[str]:
-        """Slots with main text: in the article if the template marks one, else all that is not boilerplate.
+    def article_slots(self) -> tuple[set[str], set[str]]:
+        """Slots in a marked article, and the other ones that are not boilerplate, for pages that mark none.
 
         Outside a marked article, a text that is the same on all of several pages belongs to the template.
         """
         inside = {s for s in self.slots if is_content(s)}
         marked = {s for s in inside if any(e.split(".", 1)[0] in ARTICLE for e in s.split(">"))}
-        return marked or {s for s in inside if self.slots[s][0] == -1 or self.slots[s][1] < least_pages}
+        return marked, {s for s in inside - marked if self.slots[s][0] == -1 or len(self.slots[s][1]) < LEAST_PAGES}
 
 
 def is_content(slot: str) -> bool:
@@ -227,9 +229,10 @@ def infer_wrappers(df: DataFrame, html: str = "html", url: str = "url") -> DataF
                 stream = tuple(stream)
                 if (items := folded.get(stream)) is None:
                     items = folded[stream] = fold(stream)
-                slots: dict[str, list[int]] = {}
+                slots: dict[str, list] = {}
+                copy = crc32((page or "").encode())
                 for slot, text in blocks:
-                    slots[slot] = [-1 if slot in slots else crc32(text.encode()), 1]
+                    slots[slot] = [-1 if slot in slots else crc32(text.encode()), [copy]]
                 own = hosts.setdefault(host, Wrapper())
                 own.add(own.items if (host, items) in known else items, slots)
                 known.add((host, items))
@@ -252,7 +255,7 @@ def infer_wrappers(df: DataFrame, html: str = "html", url: str = "url") -> DataF
 
 
 @lru_cache(maxsize=10_000)
-def _slots_of(dumped: str) -> set[str]:
+def _slots_of(dumped: str) -> tuple[set[str], set[str]]:
     return Wrapper.load(dumped).article_slots()
 
 
@@ -275,8 +278,10 @@ def extract_text(df: DataFrame, html: str = "html", url: str = "url", keep: list
     def prepare():
         def text_of(page: str) -> str:
             dumped, _, source = page.partition("\0")
-            slots = _slots_of(dumped)
-            return "\n".join(text for slot, text in read_page(source)[1] if slot in slots)
+            marked, others = _slots_of(dumped)
+            blocks = read_page(source)[1]
+            slots = marked if any(slot in marked for slot, _ in blocks) else others
+            return "\n".join(text for slot, text in blocks if slot in slots)
 
         def work(texts: pa.Array):
             out = [text_of(t) for t in texts.to_pylist()]

@@ -224,6 +224,14 @@ def test_main_text_of_pages(spark):
     assert all(re.fullmatch(wrappers.pattern(whole), "".join(x + "\n" for x in s)) for s in streams)
 
 
+def test_main_text_of_mixed_layouts_and_copies(spark):
+    # Made up for the test: unrelated pages without a url, and copies of one page.
+    rows = ([(0, None, "<article><p>Marked</article>"), (1, None, "<div><p>Plain</div>")]
+            + [(k, "http://b.example/x", "<div><p>Only block</div>") for k in range(2, 8)])
+    found = by_key(wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    assert [found[k].text for k in range(8)] == ["Marked", "Plain"] + ["Only block"] * 6
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
