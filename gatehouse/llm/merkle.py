@@ -9,6 +9,7 @@ siblings and are forgotten. No task sees more than one such subtree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import sha256
 
 import pyarrow as pa
@@ -73,36 +74,33 @@ def stored_levels(leaves: DataFrame, arity: int, height: int) -> list[DataFrame]
             return levels
 
 
+def with_siblings(names: list[str], arity: int, height: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that gives some neighbouring nodes their siblings up to a stored node, then that node's own."""
+    def extend(nodes: pa.Table, above: pa.Table) -> pa.Table:
+        nodes, above = nodes.sort_by("at"), above.to_pylist()[0]
+        levels = subtree(nodes["node"].to_pylist(), nodes["size"][0].as_py(), arity, height)[:-1]
+        left, right = [], []
+        for at in range(len(nodes)):
+            before, after = [], []
+            for level in levels:
+                first = at - at % arity
+                before.append("".join(level[first:at]))
+                after.append("".join(level[at + 1:first + arity]))
+                at //= arity
+            left.append(before + above["left"])
+            right.append(after + above["right"])
+        sides = [pa.array(side, pa.list_(pa.string())) for side in (left, right)]
+        roots = [pa.array([above[name]] * len(nodes), pa.string()) for name in ("subroot", "root")]
+        return pa.Table.from_arrays([*nodes.select(names).columns, *sides, *roots], names=[*names, *[f.name for f in PATH]])
+    return extend
+
+
 def descend(levels: list[DataFrame], above: DataFrame, arity: int, height: int) -> DataFrame:
     """The leaves with the siblings on their way up: those of their tree, then those ``above`` it."""
-    span = arity**height
     for level in reversed(levels[:-1]):
-        columns = [c for c in level.schema if c.name not in ("left", "right", "subroot", "root")]
-
-        def extend(nodes: pa.Table, up: pa.Table, names=tuple(c.name for c in columns)) -> pa.Table:
-            nodes, up = nodes.sort_by("at"), up.to_pylist()[0]
-            levels = subtree(nodes["node"].to_pylist(), nodes["size"][0].as_py(), arity, height)[:-1]
-            left, right = [], []
-            for at in range(len(nodes)):
-                before, after = [], []
-                for level in levels:
-                    first = at - at % arity
-                    before.append("".join(level[first:at]))
-                    after.append("".join(level[at + 1:first + arity]))
-                    at //= arity
-                left.append(before + up["left"])
-                right.append(after + up["right"])
-            out = nodes.select(names)
-            for name, values in (("left", left), ("right", right)):
-                out = out.append_column(name, pa.array(values, pa.list_(pa.string())))
-            for name in ("subroot", "root"):
-                out = out.append_column(name, pa.array([up[name]] * len(nodes), pa.string()))
-            return out
-
-        schema = T.StructType([*columns, *PATH])
-        nodes = level.withColumn("part", F.floor(F.col("at") / span))
+        nodes = level.withColumn("part", F.floor(F.col("at") / arity**height))
         above = (nodes.groupBy("tree", "part").cogroup(above.withColumnRenamed("at", "part").groupBy("tree", "part"))
-                 .applyInArrow(extend, schema))
+                 .applyInArrow(with_siblings(level.columns, arity, height), T.StructType([*level.schema, *PATH])))
     return above
 
 
