@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import settle
-from gatehouse.llm.texts import MULTIPLIER, TextSlice, for_workers, mix, slices
+from gatehouse.llm.texts import MULTIPLIER, TextSlice, for_workers, frugal, give_back, mix, slices
 
 # A-Z count as a-z. Punctuation and line ends separate pieces, which no phrase crosses.
 FOLDED = np.arange(256, dtype=np.uint8)
@@ -27,6 +27,8 @@ FOLDED[[*b".,;:!?\x0b\x0c\x0d"]] = ord("\n")
 LONGEST = 4
 # Words that a task gathers before it builds automata from them.
 GATHERED = 1 << 20
+# Size of the map that tells which words may occur often enough, 8 MB.
+MAP_BITS = 1 << 26
 
 
 class CountAutomaton:
@@ -122,15 +124,22 @@ def prefix_hashes(ids: np.ndarray, pieces: np.ndarray) -> np.ndarray:
     return out
 
 
-def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and piece numbers of the words of many texts at a time."""
+def gathered(batches: Iterable[pa.RecordBatch], possible: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and piece numbers of the words of many texts at a time.
+
+    Words that aren't marked in the map of possible ones are left out and end their pieces.
+    """
     held, size, last = [], 0, 0
     for batch in batches:
         for at, stop in slices(batch.column(0)):
             marks = batch.column(1).slice(at, stop - at).to_numpy().view(np.uint64)
             *_, ids, pieces = read_words(batch.column(0).slice(at, stop - at), marks)
-            held.append((ids, pieces + last))
-            size, last = size + len(ids), int(pieces[-1]) + last + 1 if len(pieces) else last
+            bit = ids & np.uint64(MAP_BITS - 1)
+            good = possible[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+            pieces = pieces + np.cumsum(~good) + last
+            last = int(pieces[-1]) + 1 if len(pieces) else last
+            held.append((ids[good], pieces[good]))
+            size += len(held[-1][0])
             if size >= GATHERED:
                 yield tuple(map(np.concatenate, zip(*held)))
                 held, size, last = [], 0, 0
@@ -138,47 +147,54 @@ def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def count_vocabulary(texts: DataFrame) -> DataFrame:
-    """``id``, ``lang``, ``word`` and ``n`` for every word of every language."""
+def busy_prefixes(ids: np.ndarray, pieces: np.ndarray, share: float) -> np.ndarray:
+    """Hashes of the two- and three-word prefixes that hold at least so large a share of some words."""
+    found, least = [np.zeros(0, np.uint64)], max(2, share * len(ids))
+    for row in prefix_hashes(ids, pieces)[1:LONGEST - 1]:
+        # Most prefixes are ruled out by a count of all that share their first bits.
+        cell = (row >> np.uint64(48)).astype(np.int64)
+        keys, n = np.unique(row[(np.bincount(cell, minlength=1 << 16) >= least)[cell] & (row > 0)], return_counts=True)
+        found.append(keys[n >= least])
+    return np.concatenate(found)
+
+
+def count_vocabulary(texts: DataFrame, busy_share: float) -> DataFrame:
+    """``id``, ``lang``, ``word`` and ``n`` for every word of every language.
+
+    Rows without a word are busy prefixes: ``n`` counts the words of all stretches of text where
+    they have the share. A prefix that has it over all texts has it in many stretches.
+    """
+    @frugal
     def count(batches):
         for batch in batches:
             for at, stop in slices(batch.column(0)):
                 languages = batch.column(2).slice(at, stop - at)
                 marks = batch.column(1).slice(at, stop - at).to_numpy().view(np.uint64)
-                part, begin, end, owner, ids, _ = read_words(batch.column(0).slice(at, stop - at), marks)
-                ids, first, n = np.unique(ids, return_index=True, return_counts=True)
+                part, begin, end, owner, ids, pieces = read_words(batch.column(0).slice(at, stop - at), marks)
+                busy = busy_prefixes(ids, pieces, busy_share)
+                known, first, n = np.unique(ids, return_index=True, return_counts=True)
                 raw = part.data.tobytes()
                 words = pa.array([raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), languages.take(pa.array(owner[first])),
-                                                  words.cast(pa.string()), pa.array(n)], names=["id", "lang", "word", "n"])
+                none = pa.nulls(len(busy), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(known, busy).view(np.int64)), pa.concat_arrays([languages.take(pa.array(owner[first])), none]),
+                     pa.concat_arrays([words.cast(pa.string()), none]), pa.array(np.append(n, np.full(len(busy), len(ids))))],
+                    names=["id", "lang", "word", "n"])
 
     return (texts.mapInArrow(count, "id long, lang string, word string, n long")
             .groupBy("id", "lang", "word").agg(F.sum("n").alias("n")))
 
 
-def busy_prefixes(texts: DataFrame, share: float) -> np.ndarray:
-    """Hashes of two- and three-word prefixes that hold at least so large a share of all words.
-
-    There are at most 2 / share of them.
-    """
-    def count(batches):
-        for ids, pieces in gathered(batches):
-            found, least = [np.zeros(0, np.uint64)], share * len(ids)
-            for row in prefix_hashes(ids, pieces)[1:LONGEST - 1]:
-                # Most prefixes are ruled out by a count of all that share their first bits.
-                cell = (row >> np.uint64(48)).astype(np.int64)
-                row = row[(np.bincount(cell, minlength=1 << 16) >= least)[cell] & (row > 0)]
-                keys, n = np.unique(row, return_counts=True)
-                found.append(keys[n >= least])
-            keys = np.concatenate(found)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(keys.view(np.int64), 0)), pa.array(np.full(len(keys) + 1, len(ids)))],
-                                             names=["prefix", "words"])
-
-    shares = texts.mapInArrow(count, "prefix long, words long").groupBy("prefix").agg(F.sum("words").alias("words"))
-    total = shares.where("prefix = 0").agg(F.sum("words")).first()[0] or 0
-    # Prefixes that are busy in few places only stay out.
-    rows = shares.where((F.col("prefix") != 0) & (F.col("words") >= 0.5 * total)).collect()
-    return np.sort(np.array([r["prefix"] for r in rows], dtype=np.int64).view(np.uint64))
+def map_of(ids: DataFrame) -> np.ndarray:
+    """A map of MAP_BITS bits in which those of the given ids are set, and few others."""
+    # Spark numbers bits from 1.
+    bit = F.col("id").bitwiseAND(F.lit(MAP_BITS - 1)) + 1
+    rows = (ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    out = np.zeros(MAP_BITS // 8, dtype=np.uint8)
+    for row in rows:
+        out[(row["bucket"] - 1) * 4096:][:4096] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return out
 
 
 def _rows(paths: np.ndarray) -> pa.Array:
@@ -195,20 +211,22 @@ def _paths(column: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def count_phrases(texts: DataFrame, words: int, least: int, per_range: int, busy: np.ndarray) -> DataFrame:
+def count_phrases(texts: DataFrame, words: int, least: int, per_range: int, busy: np.ndarray, possible: np.ndarray) -> DataFrame:
     """``phrase`` (word ids) and ``f`` for all phrases of two words or more that occur at least so often.
 
     Runs of words are dealt by their first two words. Where that prefix is busy, they are dealt by one
     word more, and the prefix is counted by itself, in range -1.
     """
-    ranges, busy = max(1, -(-words // per_range)), texts.sparkSession.sparkContext.broadcast(busy)
+    context = texts.sparkSession.sparkContext
+    ranges, busy, possible = max(1, -(-words // per_range)), context.broadcast(busy), context.broadcast(possible)
 
     def known(hashes: np.ndarray) -> np.ndarray:
         at = np.searchsorted(busy.value, hashes)
         return busy.value[np.minimum(at, len(busy.value) - 1)] == hashes if len(busy.value) else np.zeros(len(hashes), dtype=bool)
 
+    @frugal
     def build(batches):
-        for ids, pieces in gathered(batches):
+        for ids, pieces in gathered(batches, possible.value):
             hashes = prefix_hashes(ids, pieces)
             paths = np.zeros((len(ids), LONGEST), dtype=np.uint64)
             for k in range(min(LONGEST, len(ids))):
@@ -249,6 +267,7 @@ def count_phrases(texts: DataFrame, words: int, least: int, per_range: int, busy
                 out.append((_rows(paths[good]), totals[good]))
         if counted:
             out = [(_rows(automaton.paths()[automaton.weights >= least]), automaton.weights[automaton.weights >= least])]
+        give_back()
         return pa.table({"phrase": pa.concat_arrays([p for p, _ in out]), "f": np.concatenate([n for _, n in out])})
 
     return (texts.mapInArrow(build, "part long, automaton binary").groupBy("part")
@@ -268,7 +287,7 @@ def look_up(wanted: DataFrame, counted: DataFrame, parts: int) -> DataFrame:
 
 
 def find_collocations(df: DataFrame, text: str = "text", lang: str = "lang", least: int = 30, top: int = 2000,
-                      scale: int = 2_000_000, covered: int = 80, per_range: int = 400_000, busy_share: float = 0.002) -> DataFrame:
+                      scale: int = 2_000_000, covered: int = 80, per_range: int = 1_000_000, busy_share: float = 0.002) -> DataFrame:
     """The highest-scoring phrases of two to four words of each language.
 
     One row per phrase: ``lang``, ``rank``, ``phrase``, ``a`` (its occurrences), ``l`` and ``r`` (those of
@@ -282,15 +301,19 @@ def find_collocations(df: DataFrame, text: str = "text", lang: str = "lang", lea
     for_workers(df.sparkSession)
     known = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     texts = df.select(F.col(text).alias("text"), F.xxhash64(known).alias("mark"), known.alias("lang"))
-    vocabulary = settle(count_vocabulary(texts), "vocabulary")
+    counts = settle(count_vocabulary(texts, busy_share), "vocabulary")
+    vocabulary = counts.where(F.col("word").isNotNull())
     sizes = vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
+    often = vocabulary.where(F.col("n") >= least)
     words = sizes.agg(F.sum("n")).first()[0] or 0
-    busy = busy_prefixes(texts, busy_share)
-    phrases = settle(count_phrases(texts, words, least, per_range, busy), "phrases")
+    # There are at most a few times 1 / busy_share of them.
+    busy = [r["id"] for r in counts.where(F.col("word").isNull() & (F.col("n") >= 0.5 * words)).collect()]
+    busy = np.sort(np.array(busy, dtype=np.int64).view(np.uint64))
+    phrases = settle(count_phrases(texts, words, least, per_range, busy, map_of(often)), "phrases")
     cuts = phrases.select("phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k")).select(
         "phrase", "a", "k", F.slice("phrase", F.lit(1), F.col("k")).alias("one"),
         F.slice("phrase", F.col("k") + 1, F.size("phrase") - F.col("k")).alias("two"))
-    counted = phrases.union(vocabulary.where(F.col("n") >= least).select(F.array("id"), "n"))
+    counted = phrases.union(often.select(F.array("id"), "n"))
     parts = settle(look_up(cuts.select(F.col("one").alias("phrase")).union(cuts.select("two")), counted, 32 + words // per_range), "parts")
     score = F.expr(f"cast(a AS decimal(19, 0)) * {scale} div (cast(l AS decimal(19, 0)) + r)")
     scored = (cuts.join(parts.toDF("one", "l"), "one").join(parts.toDF("two", "r"), "two").withColumn("score", score)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import connected_components, settle
-from gatehouse.llm.texts import TextSlice, for_workers, slices, windows
+from gatehouse.llm.texts import TextSlice, for_workers, frugal, slices, windows
 
 BINS = 128
 MATCHES = (1, 2, 4, 8, 16, 32)
@@ -48,9 +48,10 @@ def common_ngrams(df: DataFrame, text: str, n: int, share: float) -> dict[int, i
     Such an n-gram has the share in some slice of the texts too, so each slice
     reports only those. At most (mean set size / share) n-grams can reach it.
     """
+    @frugal
     def report(batches):
         for batch in batches:
-            for at, stop in slices(batch.column(0), 1 << 23):
+            for at, stop in slices(batch.column(0)):
                 sets = ngram_sets(batch.column(0).slice(at, stop - at), n)
                 grams, counts = np.unique(np.concatenate(sets), return_counts=True)
                 often = counts >= max(2, share * len(sets))
@@ -77,6 +78,7 @@ def profiles(df: DataFrame, text: str, key: str, n: int, percent: int, common: d
         (np.array(sorted(common), dtype=np.uint64), np.array([common[g] for g in sorted(common)], dtype=np.uint64)))
     kind = df.schema[key].dataType.simpleString()
 
+    @frugal
     def run(batches):
         grams, counts = shared.value
 
@@ -152,6 +154,7 @@ def _meet(table: pa.Table, ends: np.ndarray, percent: int) -> Iterator[pa.Record
             found, waiting = [], 0
 
 
+@frugal
 def meetings(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of texts that meet in a block of an n-gram and may link, from rows sorted by block."""
     rest = None
@@ -176,6 +179,7 @@ def verify(pairs: DataFrame, reps: DataFrame, df: DataFrame, text: str, key: str
     kind = pairs.schema["a"].dataType.simpleString()
     sides = reps.select("id", "size", "bins")
 
+    @frugal
     def sift(batches):
         for batch in batches:
             sizes = [batch.column(k).to_numpy() for k in (2, 4)]
@@ -186,6 +190,7 @@ def verify(pairs: DataFrame, reps: DataFrame, df: DataFrame, text: str, key: str
             .select("a", "b", "size_a", "bins_a", "size_b", "bins_b").mapInArrow(sift, f"a {kind}, b {kind}"))
     near = settle(near, "candidates")
 
+    @frugal
     def whole(batches):
         for batch in batches:
             for at, stop in slices(batch.column(1)):
@@ -196,6 +201,7 @@ def verify(pairs: DataFrame, reps: DataFrame, df: DataFrame, text: str, key: str
     sets = settle(df.select(F.col(key).alias("id"), text).join(wanted, "id", "left_semi")
                   .mapInArrow(whole, f"id {kind}, grams binary"), "sets")
 
+    @frugal
     def compare(batches):
         for batch in batches:
             good = []

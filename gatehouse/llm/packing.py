@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.llm.fragments import tokenizer_path, word_encoder
-from gatehouse.llm.texts import for_workers, slices
+from gatehouse.llm.texts import for_workers, frugal, slices
 from gatehouse.session import work_dir
 
 
@@ -82,6 +82,7 @@ def cut_into_pieces(df: DataFrame, path: str, capacity: int, end_id: int, text:
               + ", ids array<int>" * with_ids)
     end = np.array([end_id], dtype="<u4").tobytes()
 
+    @frugal
     def run(batches):
         encoder, task, seen = word_encoder(path), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:

@@ -42,7 +42,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = fold_of(F.col("doc_id"), 5) == 0
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs.withColumn("held_out", held_out), model, keep=["doc_id", "held_out"])
 
 

@@ -8,8 +8,9 @@ characters other than space and the controls 0x09 to 0x0D.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, wraps
 from pathlib import Path
 
 import numpy as np
@@ -39,6 +40,29 @@ def for_workers(spark: SparkSession) -> None:
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
+def frugal(run: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The same function on batches, giving memory back when a task ends.
+
+    Workers live on from task to task. What they freed but didn't return to the
+    system would add up in an executor that also has a heap to feed.
+    """
+    @wraps(run)
+    def wrapped(*args):
+        try:
+            yield from run(*args)
+        finally:
+            _powers.cache_clear()
+            give_back()
+    return wrapped
+
+
+def give_back() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse modulo 2^64."""

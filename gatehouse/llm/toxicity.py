@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatehouse.llm.components import settle
 from gatehouse.llm.texts import TextSlice, annotate, for_workers, slices
 
 # Words are known by their beginnings, so that inflected and disguised forms count together.
@@ -110,23 +111,26 @@ def _calibrate(surprise: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return max(float(w[0]), 0.0), float(w[1])
 
 
-def fit_toxicity(df: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
+def fit_toxicity(df: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id",
                  most_rows: int = 60_000, prior: float = 500.0, least_z: float = 2.4,
                  least_odds: float = 2.0) -> ToxicityModel:
-    """Learn from labelled rows; rows with a null text or label are left out.
+    """Learn from the texts in ``df`` that have a label; rows with a null text or label are left out.
 
     All toxic rows and about twice as many clean ones are used, but no more than
     about most_rows in all, chosen by a hash of the key. Three quarters of
     them teach the words, one quarter calibrates the scores.
     """
     for_workers(df.sparkSession)
-    rows = (df.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-            .select(F.col(text).alias("text"), (F.col(label) > 0).cast("int").alias("toxic"),
-                    (F.xxhash64(F.lit("sample"), F.col(key)) % 1_000_000 / 2_000_000 + 0.5).alias("draw")))
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    marked = (labels.where(F.col(label).isNotNull())
+              .select(key, (F.col(label) > 0).cast("int").alias("toxic"),
+                      (F.xxhash64(F.lit("sample"), F.col(key)) % 1_000_000 / 2_000_000 + 0.5).alias("draw")))
+    sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     toxic = min(sizes.get(1, 0), most_rows // 3)
     take = {1: toxic / max(sizes.get(1, 0), 1), 0: (2 * toxic + 500) / max(sizes.get(0, 0), 1)}
-    rows = rows.where(F.col("draw") <= F.when(F.col("toxic") == 1, take[1]).otherwise(take[0]))
+    # The rows are chosen before their texts are fetched, and fetched once.
+    chosen = settle(marked.where(F.col("draw") <= F.when(F.col("toxic") == 1, take[1]).otherwise(take[0])).drop("draw"), "chosen")
+    rows = settle(df.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(chosen, key)
+                  .select("text", "toxic"), "labelled")
     teach = F.xxhash64("text") % 4 != 0
 
     def count(batches):

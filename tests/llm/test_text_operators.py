@@ -196,7 +196,8 @@ def test_toxic_passages_are_found(spark):
             words[k] = str(rng.choice(bad))
         return " ".join(words)
     rows = [(k, text(k % 2), k % 2) for k in range(400)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table)
     test = spark.createDataFrame([(k, text(k % 2), k % 2) for k in range(40)] + [(99, None, 0)], "doc_id long, text string, toxic int")
     found = toxicity.score_toxicity(test, model).collect()
     assert all(r.predicted == r.toxic and bool(r.passages) >= r.toxic for r in found)
