@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.contracts import CONTRACTS, DATASETS, with_bounds
 from gatehouse.operators import (assertions, audit, delivery, faults, gate,
-                                 marts, periods, profile, reports, staging)
+                                 marts, patients, periods, profile, rejections, reports, staging)
 from gatehouse.operators.checks import BatchChecks
 from gatehouse.plans import rehearsal
 from gatehouse.plans.pipeline import RunPipeline
@@ -539,6 +539,13 @@ def backfill_runs(spark, root, first_run: str | None = None, last_run: str | Non
     return pipe.backfill(first_run, last_run)
 
 
+def catch_up_skipped(spark, root):
+    """Load the batches that were skipped, once what blocked them was delivered, and publish the model again."""
+    pipe = _pipeline(spark, root, "catch_up")
+    pipe.process(stop_after="build")
+    return pipe.catch_up()
+
+
 def trusted_clinic_activity(spark, root):
     """Weekly clinic activity from runs that passed both gates only."""
     pipe = _pipeline(spark, root, "trusted")
@@ -548,6 +555,43 @@ def trusted_clinic_activity(spark, root):
     return reports.rpt_clinic_activity(fct, out.model["dim_clinics"])
 
 
+# -- patients over time and in company ---------------------------------------------
+def patient_history(spark, root):
+    """Every version of each patient's published details, with the runs it held for."""
+    return patients.patient_history(_landing(spark, root).raw("patients"))
+
+
+def reidentification_risk(spark, root, details: tuple[str, ...] = patients.DEMOGRAPHICS):
+    """How many published patients stand alone with their demographic details."""
+    return patients.reidentification_risk(_model(spark, root)["dim_patients"], details)
+
+
+def clinic_readmissions(spark, root, days: int = 30):
+    """Share of each clinic's inpatient stays that another one follows within some days."""
+    return patients.clinic_readmissions(_model(spark, root)["fct_appointments"], days)
+
+
+def comorbid_diagnoses(spark, root):
+    """Diagnoses that the same patients have, and how much more often than by chance."""
+    return patients.comorbid_diagnoses(_model(spark, root)["conditions_detail"])
+
+
+# -- what the gate kept out --------------------------------------------------------
+def rejection_report(spark, root):
+    """Every offending row of the rejected batches with the rules it breaks, written as one
+    JSON report per run and dataset for the sender, and read back."""
+    land = _landing(spark, root)
+    checks = BatchChecks(land.raws(), land.schedule, land.files)
+    wh = Warehouse(spark, work_dir(spark, "rejections"))
+    return wh.write_reports(rejections.rejected_rows(checks))
+
+
+def withheld_appointments(spark, root):
+    """Appointments per week that the reports lack because their batch was kept out."""
+    verdicts = gate.pre_load_gate(_checks(spark, root))
+    return rejections.withheld_appointments(_model(spark, root)["fct_appointments"], verdicts)
+
+
 # -- periods -------------------------------------------------------------------
 def assign_week(spark, root):
     return periods.assign_week(_landing(spark, root).raw("encounters"))

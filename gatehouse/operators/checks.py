@@ -54,6 +54,12 @@ def _missing_key(c: Column) -> Column:
     return F.when(~(c.isNull() | is_null_token(c)), c)
 
 
+def key_parts(contract: Contract) -> Column:
+    """The key that must not repeat in a batch, without nulls: missing values are ''
+    and others carry a leading '='."""
+    return F.array(*[F.coalesce(F.concat(F.lit("="), _missing_key(F.col(k))), F.lit("")) for k in contract.duplicate_key])
+
+
 def chronology_subject(pair: tuple[str, str]) -> str:
     return f"{pair[0]},{pair[1]}"
 

@@ -97,3 +97,24 @@ def pre_load_gate(checks: BatchChecks) -> DataFrame:
         "run_id", "dataset", "status", "row_count",
         F.when(F.col("status") == "SKIPPED", empty_list()).otherwise(F.col("failed_checks"))
          .alias("failed_checks"))
+
+
+def released_batches(manifest: DataFrame, contracts: Mapping[str, Contract] = CONTRACTS) -> DataFrame:
+    """When each skipped batch could be loaded after all.
+
+    ``manifest`` holds the stored verdicts of all runs (``pre_status`` before the cascade). One row per
+    SKIPPED batch: run_id, dataset, blocked_by, released_by and loaded_rows (its row count once released,
+    else 0). A batch is released by the first later run by which every dataset that blocked it had a
+    VALID batch; a batch that was skipped itself releases nothing.
+    """
+    later = Window.partitionBy("dataset").orderBy("run_id").rowsBetween(1, Window.unboundedFollowing)
+    valid = F.min(F.when(F.col("status") == "VALID", F.col("run_id"))).over(later)
+    next_valid = manifest.select("run_id", F.col("dataset").alias("blocker"), valid.alias("next"))
+    skipped = (cascade_skip(manifest.withColumn("status", F.col("pre_status")), contracts)
+               .filter("status = 'SKIPPED'").select("run_id", "dataset", "blocked_by", "row_count"))
+    release = (skipped.select("run_id", "dataset", F.explode("blocked_by").alias("blocker"))
+               .join(next_valid, ["run_id", "blocker"]).groupBy("run_id", "dataset")
+               .agg(F.when(F.count("next") == F.count("*"), F.max("next")).alias("released_by")))
+    return skipped.join(release, ["run_id", "dataset"]).select(
+        "run_id", "dataset", "blocked_by", "released_by",
+        F.when(F.col("released_by").isNotNull(), F.col("row_count")).otherwise(F.lit(0)).cast("bigint").alias("loaded_rows"))

@@ -118,8 +118,12 @@ def minimize_phi(raw_patients: DataFrame) -> DataFrame:
 
 
 def stg_patients(raw: DataFrame) -> DataFrame:
-    src = latest_per_key(minimize_phi(raw))
-    return src.select(
+    return typed_patients(latest_per_key(minimize_phi(raw)))
+
+
+def typed_patients(rows: DataFrame) -> DataFrame:
+    """Allow-listed patient rows, typed and tidied one by one."""
+    return rows.select(
         F.col("id").alias("patient_id"),
         strict_date("birthdate").alias("birthdate"),
         strict_date("deathdate").alias("deathdate"),

@@ -9,8 +9,9 @@ Stages, in order, for every run given:
 3. load       – replace each run's raw partitions with its valid batches;
 4. build      – stage the raw layer and publish the star schema;
 5. post gate  – judge each run against the model as it stood after that run;
-6. audit      – append every stage's events, the POST_VALIDATION row of a run
-                last, and derive the alerts they call for.
+
+Each stage appends its audit events when it ends, with the alerts they call
+for, so a job that breaks off keeps those of the stages before.
 
 All runs are handled together (one pass per check family, one write per
 table), yet the result equals processing them one by one in run_id order:
@@ -32,11 +33,12 @@ from gatehouse.contracts import CONTRACTS, DATASETS, Contract
 from gatehouse.operators import audit as audit_ops
 from gatehouse.operators.checks import BatchChecks
 from gatehouse.operators.delivery import DROP_ROOT, delivery_sla_check
-from gatehouse.operators.gate import batch_verdict, cascade_skip, empty_list
+from gatehouse.operators.gate import batch_verdict, cascade_skip, empty_list, released_batches
 from gatehouse.operators.marts import star_schema
 from gatehouse.plans.postgate import post_gate_by_run
 from gatehouse.plans.warehouse import Warehouse
 from gatehouse.functions.temporal import ntz_literal
+from gatehouse.session import shared_dir
 from gatehouse.sources.landing import Landing
 
 RESULT_SCHEMA = ("run_id string, dataset string, sla_status string, gate_status string, "
@@ -90,14 +92,11 @@ class RunPipeline:
         """Copy rejected batches that have a file and parsed; landing data is
         only read. ``listed`` holds the collected verdict rows. Returns
         (run_id, dataset, quarantine_path, row_count)."""
-        rows = []
-        for r in listed:
-            if r["status"] != "REJECTED" or {"file_missing", "parseability"} & set(r["failed_checks"] or []):
-                continue
-            rel = f"quarantine/{r['run_id']}/{r['dataset']}"
-            (raws[r["dataset"]].filter(F.col("run_id") == r["run_id"])
-             .write.mode("overwrite").parquet(self.warehouse.path(rel)))
-            rows.append((r["run_id"], r["dataset"], rel, r["row_count"]))
+        rows = [(r["run_id"], r["dataset"], f"quarantine/{r['run_id']}/{r['dataset']}", r["row_count"])
+                for r in listed if r["status"] == "REJECTED"
+                and not {"file_missing", "parseability"} & set(r["failed_checks"] or [])]
+        for name, raw in raws.items():
+            self.warehouse.write_folders(raw, "run_id", {run: path for run, dataset, path, _ in rows if dataset == name})
         return self.spark.createDataFrame(rows, "run_id string, dataset string, quarantine_path string, "
                                                 "row_count bigint")
 
@@ -143,8 +142,8 @@ class RunPipeline:
         # 1. sensing
         out.sla_full = delivery_sla_check(schedule, files, self.drop_root)
         out.sla = out.sla_full.select("run_id", "dataset", F.col("status").alias("sla_status"))
+        self._append_events([_audit_frame(out.sla, "SENSING", 0, clock, status="sla_status")], f"{attempt}:sense")
         if stop_after == "sense":
-            self._append_events([_audit_frame(out.sla, "SENSING", 0, clock, status="sla_status")], attempt)
             return out
 
         # 2. gate: checks, verdicts (manifest), quarantine
@@ -166,14 +165,13 @@ class RunPipeline:
         gate_rows = (verdicts.withColumnRenamed("status", "final")
                      .join(out.quarantined.select("run_id", "dataset", "quarantine_path"),
                            ["run_id", "dataset"], "left"))
-        events = [
-            _audit_frame(out.sla, "SENSING", 0, clock, status="sla_status"),
+        self._append_events([
             _audit_frame(gate_rows, "PRE_VALIDATION", 1, clock, status="pre_status",
                          row_count="row_count", failed="failed_checks", quarantine="quarantine_path"),
             _audit_frame(gate_rows.filter(F.col("final") == "SKIPPED"), "PRE_VALIDATION", 1, clock,
                          status=F.lit("SKIPPED"), row_count="row_count",
                          failed=F.array().cast("array<string>"), sub_order=1),
-        ]
+        ], f"{attempt}:gate")
         out.loads = verdicts.select(
             "run_id", "dataset",
             F.when(F.col("status") == "VALID", "SUCCESS").otherwise(F.col("status")).alias("load_status"),
@@ -183,47 +181,26 @@ class RunPipeline:
                                                    "failed_rules array<string>")
         if stop_after != "gate":
             # 3. load
-            valid = verdicts.filter(F.col("status") == "VALID").select("run_id", "dataset")
-            for name, contract in self.contracts.items():
-                ok_runs = valid.filter(F.col("dataset") == name).select("run_id")
-                rows = (raws[name].join(F.broadcast(ok_runs), "run_id", "left_semi")
-                        .select(*contract.columns,
-                                ntz_literal(clock).alias("_loaded_at"),
-                                F.col("run_id").alias("_run_id")))
-                wh.write_raw(name, rows, run_ids, non_empty=[r for r, d in loaded if d == name])
-            events.append(_audit_frame(out.loads, "LOAD", 2, clock, status="load_status",
-                                       row_count="loaded_rows"))
+            self._load(raws, verdicts.filter(F.col("status") == "VALID"), clock, loaded, dict.fromkeys(raws, run_ids))
+            self._append_events([_audit_frame(out.loads, "LOAD", 2, clock, status="load_status",
+                                              row_count="loaded_rows")], f"{attempt}:load")
         if stop_after not in ("gate", "load"):
             # 4. build the model from the whole raw layer
-            layer = {d: wh.raw_as_landing(d) for d in DATASETS}
-            model = star_schema(layer)
-            for table in ("dim_patients", "dim_providers", "dim_clinics", "dim_payers"):
-                model[table].write.mode("overwrite").parquet(wh.model_path(table))
-            for table, source in (("fct_appointments", "encounters"), ("conditions_detail", "conditions")):
-                # Runs outside this job keep their partitions; runs of this job
-                # have rows exactly where their batch was loaded with rows.
-                wh.replace_partitions(model[table].filter(F.col("_run_id").isin(run_ids)),
-                                      wh.model_path(table), "_run_id", run_ids,
-                                      non_empty=[r for r, d in loaded if d == source])
-            out.model = wh.read_model()
-            publish_views(layer, out.model)
+            out.model = self._build(loaded, dict.fromkeys(raws, run_ids))
         if stop_after is None:
             # 5. second gate, for the runs that loaded something
             loaded_runs = sorted({r["run_id"] for r in listed if r["status"] == "VALID"})
             if loaded_runs:
                 out.post = post_gate_by_run(wh.raw_as_landing("encounters"), wh.raw_as_landing("patients"),
-                                            out.model, loaded_runs, wh.stored_columns())
+                                            out.model, loaded_runs, wh.stored_columns()).checkpoint()
                 post_rows = out.post.filter(F.col("rule") != "post_validate").groupBy("run_id").agg(
                     F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("rule")))).alias("failed_rules"),
                     F.bool_and("passed").alias("ok")).select(
                     "run_id", F.when(F.col("ok"), "SUCCESS").otherwise("FAILED").alias("post_status"),
                     "failed_rules")
-            events.append(_audit_frame(post_rows.withColumn("dataset", F.lit(None).cast("string")),
-                                       "POST_VALIDATION", 3, clock, status="post_status",
-                                       failed="failed_rules"))
-
-        # 6. audit and alerts: one append, the POST_VALIDATION row of each run last
-        self._append_events(events, attempt)
+            self._append_events([_audit_frame(post_rows.withColumn("dataset", F.lit(None).cast("string")),
+                                              "POST_VALIDATION", 3, clock, status="post_status",
+                                              failed="failed_rules")], f"{attempt}:post")
 
         # result: one row per run and dataset
         result = (verdicts.select("run_id", "dataset", F.col("status").alias("gate_status"),
@@ -240,9 +217,67 @@ class RunPipeline:
             (run_ok & (F.coalesce(F.col("post_status"), F.lit("")) == "SUCCESS")).alias("trusted"))
         return out
 
+    def _load(self, raws: Mapping[str, DataFrame], batches: DataFrame, clock: dt.datetime,
+              filled: set[tuple[str, str]], replaced: Mapping[str, Iterable[str]]) -> None:
+        """Write the given batches (run_id, dataset) to the raw layer. ``replaced`` names the runs whose
+        partitions are replaced, by dataset; ``filled`` the batches that have rows."""
+        for name, run_ids in replaced.items():
+            runs = batches.filter(F.col("dataset") == name).select("run_id")
+            rows = (raws[name].join(F.broadcast(runs), "run_id", "left_semi")
+                    .select(*self.contracts[name].columns, ntz_literal(clock).alias("_loaded_at"),
+                            F.col("run_id").alias("_run_id")))
+            self.warehouse.write_raw(name, rows, run_ids, non_empty=[r for r, d in filled if d == name])
+
+    def _build(self, filled: set[tuple[str, str]], replaced: Mapping[str, Iterable[str]]) -> dict[str, DataFrame]:
+        """Publish the model from the whole raw layer. Dimensions are written anew; of the fact and the
+        detail, only the partitions of the runs in ``replaced``."""
+        wh = self.warehouse
+        layer = {d: wh.raw_as_landing(d) for d in DATASETS}
+        model = star_schema(layer)
+        for table in ("dim_patients", "dim_providers", "dim_clinics", "dim_payers"):
+            model[table].write.mode("overwrite").parquet(wh.model_path(table))
+        for table, source in (("fct_appointments", "encounters"), ("conditions_detail", "conditions")):
+            run_ids = list(replaced.get(source, []))
+            # These runs have rows exactly where their batch was loaded with rows.
+            wh.replace_partitions(model[table].filter(F.col("_run_id").isin(run_ids)), wh.model_path(table), "_run_id",
+                                  run_ids, non_empty=[r for r, d in filled if d == source])
+        published = wh.read_model()
+        publish_views(layer, published)
+        return published
+
+    def catch_up(self, clock: dt.datetime | None = None) -> DataFrame:
+        """Load skipped batches whose blocking datasets were delivered successfully since.
+
+        Returns one row per skipped batch: run_id, dataset, blocked_by, released_by (the first
+        later run by which every blocking dataset had a valid batch, or null) and loaded_rows.
+        Released batches keep their own run, so they never replace newer dimension rows. Each
+        adds a LOAD event, unless its latest one says that it is loaded. Doing this again
+        leaves the same data behind.
+        """
+        wh, clock = self.warehouse, clock or _now()
+        shared_dir(self.spark)
+        skipped = released_batches(wh.read_manifest(), self.contracts).checkpoint()
+        released = skipped.filter("released_by IS NOT NULL")
+        # One row per skipped batch: verdict-sized.
+        listed = {(r["run_id"], r["dataset"]): r["loaded_rows"] for r in released.collect()}
+        if not listed:
+            return skipped
+        replaced: dict[str, list[str]] = {}
+        for run, dataset in sorted(listed):
+            replaced.setdefault(dataset, []).append(run)
+        filled = {batch for batch, rows in listed.items() if rows}
+        self._load({d: self.landing.raw(d) for d in replaced}, released, clock, filled, replaced)
+        self._build(filled, replaced)
+        latest = (wh.read_audit().filter("stage = 'LOAD'").groupBy("run_id", "dataset")
+                  .agg(F.max_by("status", "seq").alias("last")).filter("last = 'SUCCESS'"))
+        events = released.join(latest, ["run_id", "dataset"], "left_anti")
+        self._append_events([_audit_frame(events, "LOAD", 2, clock, status=F.lit("SUCCESS"), row_count="loaded_rows")],
+                            f"catch-up-{uuid.uuid4().hex}")
+        return skipped
+
     def _append_events(self, events: list[DataFrame], attempt: str) -> None:
-        """One audit append for the stages that ran, then the alerts they
-        call for; a repeated attempt adds neither."""
+        """One audit append, then the alerts that its events call for; a
+        repeated attempt adds neither."""
         wh = self.warehouse
         before = wh.read_audit().agg(F.max("seq")).first()[0] or 0
         if wh.append_audit(reduce(DataFrame.unionByName, events), attempt,
@@ -260,10 +295,13 @@ class RunPipeline:
     def _incomplete_before(self, run_id: str) -> list[str]:
         """Earlier scheduled runs that broke off: a run is complete once its
         second gate is audited, or its load if that loaded nothing."""
-        stage, status = F.col("stage"), F.col("status")
-        loaded = F.bool_or((stage == "LOAD") & (status == "SUCCESS"))
-        complete = F.bool_or(stage == "POST_VALIDATION") | (F.bool_or(stage == "LOAD") & ~loaded)
-        done = {r[0] for r in self.warehouse.read_audit().groupBy("run_id").agg(complete.alias("done"))
+        load, status = F.col("stage") == "LOAD", F.col("status")
+        # A batch that was skipped and caught up later says nothing about its run.
+        per_dataset = self.warehouse.read_audit().groupBy("run_id", "dataset").agg(
+            F.bool_or(F.col("stage") == "POST_VALIDATION").alias("judged"), F.bool_or(load).alias("load"),
+            (F.bool_or(load & (status == "SUCCESS")) & ~F.bool_or(load & (status == "SKIPPED"))).alias("loaded"))
+        complete = F.bool_or("judged") | (F.bool_or("load") & ~F.bool_or("loaded"))
+        done = {r[0] for r in per_dataset.groupBy("run_id").agg(complete.alias("done"))
                 .filter("done").select("run_id").collect()}
         return [r for r in self.scheduled_runs(last=run_id) if r < run_id and r not in done]
 

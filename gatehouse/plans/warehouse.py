@@ -7,6 +7,7 @@
     model/<table>/                      published star schema (fact and detail by _run_id)
     audit/                              append-only stage events
     outbox/                             alerts waiting for a sender
+    rejections/run_id=<run>/dataset=<name>/   rejected rows and the rules they break (JSON)
 
 Writes that belong to a run replace that run's partition, including when the
 new content is empty, so rerunning a run leaves the same data behind. The
@@ -16,6 +17,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import uuid
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +78,32 @@ class Warehouse:
             if v not in present and _exists(self.spark, target):
                 empty.write.mode("overwrite").format(fmt).save(target)
 
+    def write_folders(self, rows: DataFrame, column: str, folders: dict[str, str]) -> None:
+        """Write the rows of each value of a column, unchanged, to the folder named for it.
+
+        One write covers all values, to a folder of its own; its parts are then renamed. A folder
+        that is already there is overwritten by itself.
+        """
+        if not folders:
+            return
+        values = sorted(folders)
+        numbers = self.spark.createDataFrame(list(zip(values, range(len(values)))), "_value string, _folder int")
+        staged = self.path(f"staged-{uuid.uuid4().hex}")
+        (rows.join(F.broadcast(numbers), F.col(column) == F.col("_value")).drop("_value")
+         .write.partitionBy("_folder").parquet(staged))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(staged).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for number, value in enumerate(values):
+            source, target = f"{staged}/_folder={number}", self.path(folders[value])
+            if fs.exists(path(target)) or not fs.exists(path(source)):
+                part = self.spark.read.schema(rows.schema).parquet(source) if fs.exists(path(source)) else rows.limit(0)
+                part.write.mode("overwrite").parquet(target)
+                continue
+            fs.mkdirs(path(target).getParent())
+            if not fs.rename(path(source), path(target)):
+                raise OSError(f"Could not rename {source} to {target}")
+        fs.delete(path(staged), True)
+
     # -- raw layer ------------------------------------------------------------
     def raw_schema(self, dataset: str) -> T.StructType:
         cols = [T.StructField(c, T.StringType()) for c in CONTRACTS[dataset].columns]
@@ -156,6 +184,13 @@ class Warehouse:
             return self.spark.createDataFrame([], OUTBOX_SCHEMA)
         return self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.path("outbox"))
 
+    # -- reports for senders --------------------------------------------------
+    def write_reports(self, rows: DataFrame) -> DataFrame:
+        """Write rejected rows as JSON, a folder per run and dataset; large ones get several files."""
+        path = self.path("rejections")
+        (rows.hint("rebalance", "run_id", "dataset").write.mode("overwrite").partitionBy("run_id", "dataset").json(path))
+        return self.spark.read.schema(rows.schema).json(path).select(*rows.columns)
+
     # -- model ----------------------------------------------------------------
     def model_path(self, table: str) -> str:
         return self.path("model", table)
