@@ -29,6 +29,8 @@ LONGEST = 4
 GATHERED = 1 << 20
 # Size of the map that tells which words may occur often enough, 8 MB.
 MAP_BITS = 1 << 26
+# So many of the most frequent words have short labels in automata on their way to other tasks.
+COMMON = 1 << 17
 
 
 class CountAutomaton:
@@ -79,21 +81,29 @@ class CountAutomaton:
             good &= known[state] == key
         return np.where(good, self.weights[state], 0)
 
-    def to_bytes(self) -> bytes:
-        parts = [self.alphabet, *self.arcs, *self.kids, self.weights.astype(np.int64)]
+    def to_bytes(self, common: np.ndarray) -> bytes:
+        """``common`` holds sorted labels that both sides know, so that they needn't be spelled out."""
+        at = np.searchsorted(common, self.alphabet)
+        known = np.append(common, 0)[at] == self.alphabet
+        known &= at < len(common)
+        steps = np.diff(at[known], prepend=0).astype(np.uint32)
+        parts = [self.alphabet[~known], known, steps, *self.arcs, *self.kids, self.weights.astype(np.int64)]
         data = b"".join([np.array([len(p) for p in parts]).tobytes(), *[p.tobytes() for p in parts]])
         return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> CountAutomaton:
+    def from_bytes(cls, data: bytes, common: np.ndarray) -> CountAutomaton:
         plain = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-        kinds = [np.uint64, *[np.uint32] * (2 * LONGEST - 1), np.int64]
+        kinds = [np.uint64, np.bool_, np.uint32, *[np.uint32] * (2 * LONGEST - 1), np.int64]
         sizes, at, parts = np.frombuffer(plain, np.int64, len(kinds)), 8 * len(kinds), []
         for kind, size in zip(kinds, sizes):
             parts.append(np.frombuffer(plain, kind, size, at))
             at += parts[-1].nbytes
+        spelled, known, steps, *rest = parts
         self = cls.__new__(cls)
-        self.alphabet, self.arcs, self.kids, self.weights = parts[0], parts[1:LONGEST + 1], parts[LONGEST + 1:-1], parts[-1]
+        self.alphabet = np.empty(len(known), dtype=np.uint64)
+        self.alphabet[known], self.alphabet[~known] = common[np.cumsum(steps, dtype=np.int64)], spelled
+        self.arcs, self.kids, self.weights = rest[:LONGEST], rest[LONGEST:-1], rest[-1]
         return self
 
     @classmethod
@@ -211,14 +221,15 @@ def _paths(column: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def count_phrases(texts: DataFrame, words: int, least: int, per_range: int, busy: np.ndarray, possible: np.ndarray) -> DataFrame:
+def count_phrases(texts: DataFrame, words: int, least: int, per_range: int, busy: np.ndarray,
+                  possible: np.ndarray, common: np.ndarray) -> DataFrame:
     """``phrase`` (word ids) and ``f`` for all phrases of two words or more that occur at least so often.
 
     Runs of words are dealt by their first two words. Where that prefix is busy, they are dealt by one
     word more, and the prefix is counted by itself, in range -1.
     """
     context = texts.sparkSession.sparkContext
-    ranges, busy, possible = max(1, -(-words // per_range)), context.broadcast(busy), context.broadcast(possible)
+    ranges, busy, possible, common = max(1, -(-words // per_range)), *map(context.broadcast, (busy, possible, common))
 
     def known(hashes: np.ndarray) -> np.ndarray:
         at = np.searchsorted(busy.value, hashes)
@@ -245,11 +256,11 @@ def count_phrases(texts: DataFrame, words: int, least: int, per_range: int, busy
                     out.append((int(part[rows[0]]), CountAutomaton(paths[rows], np.ones(len(rows), np.int64))))
             for at in range(0, len(out), 256):
                 numbers, automata = zip(*out[at:at + 256])
-                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array([a.to_bytes() for a in automata], pa.binary())],
+                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array([a.to_bytes(common.value) for a in automata], pa.binary())],
                                                  names=["part", "automaton"])
 
     def unite(table: pa.Table) -> pa.Table:
-        automaton = CountAutomaton.union(CountAutomaton.from_bytes(x.as_py()) for x in table["automaton"])
+        automaton = CountAutomaton.union(CountAutomaton.from_bytes(x.as_py(), common.value) for x in table["automaton"])
         counted = table["part"][0].as_py() < 0
         out = []
         for depth in range(2, LONGEST + 1):
@@ -308,8 +319,9 @@ def find_collocations(df: DataFrame, text: str = "text", lang: str = "lang", lea
     words = sizes.agg(F.sum("n")).first()[0] or 0
     # There are at most a few times 1 / busy_share of them.
     busy = [r["id"] for r in counts.where(F.col("word").isNull() & (F.col("n") >= 0.5 * words)).collect()]
-    busy = np.sort(np.array(busy, dtype=np.int64).view(np.uint64))
-    phrases = settle(count_phrases(texts, words, least, per_range, busy, map_of(often)), "phrases")
+    common = [r["id"] for r in often.orderBy(F.desc("n"), "id").limit(COMMON).select("id").collect()]
+    busy, common = (np.sort(np.array(x, dtype=np.int64).view(np.uint64)) for x in (busy, common))
+    phrases = settle(count_phrases(texts, words, least, per_range, busy, map_of(often), common), "phrases")
     cuts = phrases.select("phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k")).select(
         "phrase", "a", "k", F.slice("phrase", F.lit(1), F.col("k")).alias("one"),
         F.slice("phrase", F.col("k") + 1, F.size("phrase") - F.col("k")).alias("two"))

@@ -132,7 +132,8 @@ def test_automata_sum_and_compose():
     phrases = rng.integers(1, 6, (500, 4)).astype(np.uint64)
     phrases[rng.random(500) < 0.3, 2:] = 0
     one, two = (CountAutomaton(part, np.ones(len(part), np.int64)) for part in np.split(phrases, [200]))
-    both = CountAutomaton.union([CountAutomaton.from_bytes(one.to_bytes()), two])
+    common = np.array([0, 2, 3, 77], dtype=np.uint64)
+    both = CountAutomaton.union([CountAutomaton.from_bytes(one.to_bytes(common), common), two])
     counts = Counter(map(tuple, phrases.tolist()))
     assert dict(zip(map(tuple, both.paths().tolist()), both.weights.tolist())) == counts
     wanted = np.array([*counts, (9, 9, 9, 9), (1, 0, 0, 0)], dtype=np.uint64)
