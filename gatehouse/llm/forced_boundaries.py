@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers.models import BPE
 
-from gatehouse.llm.fragments import GAPS, LATIN, FragmentCache, tokenizer_path
+from gatehouse.llm.fragments import GAPS, LATIN, FragmentCache, byte_letters, tokenizer_path
 from gatehouse.llm.texts import annotate
 
 # The published split pattern of this family of tokenizers.
@@ -41,13 +41,6 @@ def split(text: str) -> list[str]:
     return (SPLIT if OTHERS.search(text) else LATIN_SPLIT).findall(text)
 
 
-def byte_letters() -> list[str]:
-    """The printable character that vocabulary files write for each byte."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
-
-
 class BoundaryEncoder:
     """Encodes and decodes whole texts with the vocabulary and merges of a tokenizer file."""
 

@@ -13,7 +13,7 @@ from gatehouse.llm import language_id, toxicity, wrappers
 from gatehouse.llm.cover_tree import similar_vectors
 from gatehouse.llm.components import connected_components
 from gatehouse.llm.forced_boundaries import boundary_encoder, encode_texts
-from gatehouse.llm.fragments import tokenizer_path
+from gatehouse.llm.fragments import WordEncoder, tokenizer_path
 from gatehouse.llm.line_dedup import drop_repeated_lines, similar_lines, split_lines
 from gatehouse.llm.ngram_join import BINS, meetings, similar_texts
 from gatehouse.llm.packing import pack_texts, plan_sequences
@@ -203,6 +203,13 @@ def test_toxic_passages_are_found(spark):
     assert all(r.predicted == r.toxic and bool(r.passages) >= r.toxic for r in found)
 
 
+def test_words_of_all_latin_letters_are_encoded_as_the_tokenizer_does():
+    encoder = WordEncoder(tokenizer_path("word_bpe_49k.json"))
+    words = [f"{chr(c) * k}ab{chr(c)} x'{chr(c)}" for c in range(0x21, 0x250) for k in (1, 2)]
+    expected = encoder.tokenizer.encode_batch(words, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(words)] == [e.ids for e in expected]
+
+
 def test_maximal_segments():
     at, scores = np.array([0, 2, 10, 11]), np.array([2.0, 3.0, 1.0, 4.0])
     assert toxicity.maximal_segments(at, scores, 1.0) == [(0, 2, 4.0), (10, 11, 5.0)]
