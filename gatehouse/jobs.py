@@ -413,8 +413,8 @@ def freshness(spark, root, run_id: str | None = None):
 
 
 def reconciliation(spark, root):
-    land = _landing(spark, root)
-    return assertions.reconciliation(_model(spark, root)["fct_appointments"], land.raw("encounters"))
+    """Delivered rows against those of the fact as it was written, run by run."""
+    return assertions.reconciliation(fct_appointments(spark, root), _landing(spark, root).raw("encounters"))
 
 
 def metric_validity(spark, root, run_id: str | None = None):

@@ -103,11 +103,12 @@ def with_state(rows: DataFrame, group: list[str], order: str, start: Column) ->
             .withColumn("inside", F.coalesce(F.lag("after").over(so_far), start)))
 
 
-def split_records(lines: DataFrame) -> DataFrame:
+def split_records(lines: DataFrame, fits: Column) -> DataFrame:
     """``file`` and ``record`` for every record of some headed files, header and blank lines left out.
 
-    Most lines are records of their own and stay where they are. A quote that is never
-    closed doesn't swallow the rest of its file: the lines behind it are taken one by one.
+    Most lines are records of their own and stay where they are. A quote that was left open by
+    mistake swallows no lines: where those up to the next quote don't make a record that
+    ``fits``, or the file ends first, they are taken one by one.
     """
     split, place = ["file", "block"], F.struct("block", "nth")
     lines = lines.withColumn("out", ends_inside(False)).withColumn("into", ends_inside(True))
@@ -131,7 +132,9 @@ def split_records(lines: DataFrame) -> DataFrame:
     alone = (~F.col("inside") & ~F.col("after")) | F.coalesce(F.col("begin") == F.col("unclosed"), F.lit(False))
     joined = (lines.filter(~alone).groupBy("file", "begin")
               .agg(F.array_sort(F.collect_list(F.struct("block", "id", "value"))).alias("parts"))
-              .select("file", F.array_join(F.transform("parts", lambda p: p["value"]), "\n").alias("record")))
+              .select("file", F.transform("parts", lambda p: p["value"]).alias("parts"))
+              .withColumn("record", F.regexp_replace(F.array_join("parts", "\n"), "\r$", ""))
+              .select("file", F.explode(F.when(fits, F.array("record")).otherwise(F.col("parts"))).alias("record")))
     records = lines.filter(alone).select("file", F.col("value").alias("record")).unionByName(joined)
     return records.withColumn("record", F.regexp_replace("record", "\r$", "")).filter(F.col("record").rlike(r"[^\x00-\x20]"))
 
@@ -155,8 +158,9 @@ def read_batch(spark: SparkSession, pattern: str) -> DataFrame:
                               + [T.StructField("bad_line", T.StringType())])
         if by_records:
             ddl = ", ".join(f"`{n.replace('`', '``')}` string" for n in schema.names)
-            df = (split_records(read_lines(spark, paths))
-                  .select(F.from_csv("record", ddl, OPTIONS | {"multiLine": "true"}).alias("row"), F.col("file").alias("source_file"))
+            row = F.from_csv("record", ddl, OPTIONS | {"multiLine": "true"})
+            df = (split_records(read_lines(spark, paths), row["bad_line"].isNull())
+                  .select(row.alias("row"), F.col("file").alias("source_file"))
                   .select("row.*", "source_file"))
         else:
             df = (spark.read.schema(schema).option("header", True).option("enforceSchema", True).options(**OPTIONS)

@@ -40,9 +40,10 @@ def test_values_with_breaks_quotes_and_commas_survive(spark, tmp_path, small_spl
 
 def test_stray_and_unclosed_quotes_spoil_only_their_lines(spark, tmp_path, small_splits):
     good = [f"{k},plain" for k in range(200)]
-    body = ["Id,NOTE", *good[:50], '900,5" pipe', *good[50:100], '901,"two', 'lines"', "", "902", *good[100:150], '903,"open', *good[150:]]
+    body = ["Id,NOTE", *good[:50], '900,5" pipe', *good[50:100], '901,"two', 'lines"', "", "902", *good[100:130], '903,x,"cut', *good[130:150], '904,x,"cut',
+            *good[150:170], '905,"open', *good[170:]]
     (tmp_path / "a.csv").write_text("\n".join(body) + "\n")
     found = {r.Id or r.bad_line: r for r in read_batch(spark, str(tmp_path)).collect()}
     assert {k for k, r in found.items() if r.NOTE == "plain"} == {str(k) for k in range(200)}
     assert found["900"].NOTE == '5" pipe' and found["901"].NOTE == "two\nlines" and found["902"].bad_line == "902"
-    assert len(found) == 204
+    assert {'903,x,"cut', '904,x,"cut'} <= set(found) and len(found) == 206

@@ -167,3 +167,11 @@ def test_a_broken_stage_leaves_the_events_before_it(spark, folder, tmp_path, mon
     audit = wh.read_audit()
     assert {r["stage"] for r in audit.collect()} == finished | {"TASK"}
     assert wh.read_outbox().filter("event = 'TASK_ERROR'").count() == 2
+
+
+def test_a_lost_fact_partition_fails_reconciliation(spark, folder):
+    from gatehouse.operators.assertions import reconciliation
+    raw, fct = Landing(spark, folder).raw("encounters"), jobs.fct_appointments(spark, folder)
+    whole = jobs.reconciliation(spark, folder).collect()
+    lost = reconciliation(fct.filter(F.col("_run_id") != RUNS[1]), raw).collect()
+    assert [r for r in whole if tuple(r) not in {tuple(x) for x in lost}] == [r for r in whole if r[0] == RUNS[1]]
