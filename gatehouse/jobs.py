@@ -425,6 +425,12 @@ def categorical_conformance(spark, root):
     return assertions.categorical_conformance(_model(spark, root)["fct_appointments"])
 
 
+def explain_failed_gate(spark, root):
+    """Every published appointment that makes the second gate fail, with the rules it breaks."""
+    m = _model(spark, root)
+    return assertions.failing_appointments(m["fct_appointments"], m["dim_patients"], _landing(spark, root).raw("patients"))
+
+
 def test_unique(spark, root):
     return assertions.test_unique(_model(spark, root))
 
@@ -512,6 +518,13 @@ def rerun_history(spark, root):
     return audit.rerun_history(_landing(spark, root).audit)
 
 
+def interrupted_runs(spark, root):
+    """Attempts that broke off before the second gate; writes an alert for each."""
+    broken = audit.interrupted_runs(_landing(spark, root).audit)
+    Warehouse(spark, work_dir(spark, "interrupted")).append_outbox(audit.interruption_alerts(broken))
+    return broken
+
+
 def stage_timeline(spark, root):
     return audit.stage_timeline(_landing(spark, root).audit)
 
@@ -571,6 +584,11 @@ def clinic_readmissions(spark, root, days: int = 30):
     return patients.clinic_readmissions(_model(spark, root)["fct_appointments"], days)
 
 
+def clinic_peak_load(spark, root):
+    """The most patients each clinic ever had in the building at the same time, and when."""
+    return patients.clinic_peak_load(_model(spark, root)["fct_appointments"])
+
+
 def comorbid_diagnoses(spark, root):
     """Diagnoses that the same patients have, and how much more often than by chance."""
     return patients.comorbid_diagnoses(_model(spark, root)["conditions_detail"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.contracts import ENCOUNTER_CLASSES
@@ -93,8 +93,8 @@ def reconciliation(fct: DataFrame, raw_encounters: DataFrame, raw_run_column: st
     return both.select("run_id", f.alias("fact_rows"), r.alias("raw_rows"), (f == r).alias("passed"))
 
 
-def metric_validity(fct: DataFrame, run_id: str | None = None) -> DataFrame:
-    rows = fct if run_id is None else fct.filter(F.col("_run_id") == F.lit(run_id))
+def metric_rules() -> dict[str, Column]:
+    """Whether a fact row breaks each of the money and time rules."""
     rules = {
         "negative_base": F.col("base_encounter_cost") < 0,
         "negative_claim": F.col("total_claim_cost") < 0,
@@ -102,19 +102,46 @@ def metric_validity(fct: DataFrame, run_id: str | None = None) -> DataFrame:
         "coverage_above_claim": F.col("payer_coverage") > F.col("total_claim_cost"),
         "stop_before_start": F.col("stop_ts") < F.col("start_ts"),
     }
-    broken = {k: F.coalesce(v, F.lit(False)) for k, v in rules.items()}
+    return {name: F.coalesce(broken, F.lit(False)) for name, broken in rules.items()}
+
+
+def metric_validity(fct: DataFrame, run_id: str | None = None) -> DataFrame:
+    rows = fct if run_id is None else fct.filter(F.col("_run_id") == F.lit(run_id))
+    broken = metric_rules()
     any_rule = reduce(lambda a, b: a | b, broken.values())
     out = rows.agg(*[F.count_if(v).alias(k) for k, v in broken.items()],
                    F.count_if(any_rule).alias("any_rule"))
     return out.select("*", (F.col("any_rule") == 0).alias("passed"))
 
 
+def unknown_class(allowed: Sequence[str] = ENCOUNTER_CLASSES) -> Column:
+    return F.col("encounter_class").isNotNull() & ~F.col("encounter_class").isin(*allowed)
+
+
 def categorical_conformance(fct: DataFrame, allowed=ENCOUNTER_CLASSES) -> DataFrame:
-    bad = F.col("encounter_class").isNotNull() & ~F.col("encounter_class").isin(*allowed)
-    return fct.agg(F.count_if(bad).alias("bad_rows")).select(
+    return fct.agg(F.count_if(unknown_class(allowed)).alias("bad_rows")).select(
         "bad_rows", (F.col("bad_rows") == 0).alias("passed"))
 
 
+def failing_appointments(fct: DataFrame, dim_patients: DataFrame, raw_patients: DataFrame) -> DataFrame:
+    """Every fact row that makes the second gate fail, with the rules it breaks.
+
+    For a row without a published patient, patient_runs lists the runs that
+    delivered the patient, so that the one to load or repair can be found.
+    """
+    known = (dim_patients.select(F.col("patient_key").alias("_known")).filter(F.col("_known").isNotNull()).distinct())
+    rules = {"no_orphan_keys": F.col("_known").isNull(), **metric_rules(), "categorical_conformance": unknown_class()}
+    names = F.array_sort(F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])))
+    rows = (fct.join(known, F.col("patient_key") == F.col("_known"), "left")
+            .select("*", names.alias("broken_rules")).filter(F.size("broken_rules") > 0)
+            .withColumn("_missing", F.when(F.col("_known").isNull(), F.col("patient_key"))))
+    delivered = (raw_patients.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_missing"))
+                 .agg(F.sort_array(F.collect_set("run_id")).alias("_runs")))
+    return rows.join(delivered, "_missing", "left").select(
+        F.col("_run_id").alias("run_id"), "encounter_id", "clinic_key", "patient_key", "broken_rules",
+        F.coalesce("_runs", F.array().cast("array<string>")).alias("patient_runs"))
+
+
 # Declared tests of the published model.
 UNIQUE_KEYS = (("fct_appointments", "encounter_id"), ("dim_patients", "patient_key"),
                ("dim_providers", "provider_key"), ("dim_clinics", "clinic_key"),

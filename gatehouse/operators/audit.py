@@ -107,6 +107,34 @@ def rerun_history(audit: DataFrame) -> DataFrame:
         F.col("_first.first_seq").alias("first_seq"), F.col("_last.first_seq").alias("last_seq"))
 
 
+def interrupted_runs(audit: DataFrame) -> DataFrame:
+    """Attempts that broke off before the second gate, and whether a later attempt of the run reached it.
+
+    An attempt that tried to load every dataset it had looked for, and loaded
+    none, had nothing left to check and counts as finished.
+    """
+    at = lambda stage: F.col("stage") == stage
+    datasets = lambda stage: F.collect_set(F.when(at(stage), F.col("dataset")))
+    attempts = with_attempts(audit).groupBy("run_id", "attempt").agg(
+        F.max(F.struct("seq", "stage")).alias("_last"),
+        F.bool_or(at("POST_VALIDATION")).alias("_judged"),
+        (F.size(F.array_except(datasets("SENSING"), datasets("LOAD"))) == 0).alias("_all_tried"),
+        F.bool_or(_event("LOAD", "SUCCESS")).alias("_loaded"))
+    later = Window.partitionBy("run_id").orderBy("attempt").rowsBetween(1, Window.unboundedFollowing)
+    return (attempts.withColumn("recovered", F.coalesce(F.bool_or("_judged").over(later), F.lit(False)))
+            .filter(~F.col("_judged") & ~(F.col("_all_tried") & ~F.col("_loaded")))
+            .select("run_id", "attempt", F.col("_last.stage").alias("last_stage"),
+                    F.col("_last.seq").alias("last_seq"), "recovered"))
+
+
+def interruption_alerts(interrupted: DataFrame) -> DataFrame:
+    """One TASK_ERROR alert per interrupted attempt, numbered like the attempt's last event."""
+    return alert_outbox(interrupted.select(
+        F.col("last_seq").alias("seq"), "run_id", F.lit(None).cast("string").alias("dataset"),
+        F.lit("TASK").alias("stage"), F.lit("ERROR").alias("status"),
+        F.array().cast("array<string>").alias("failed_checks"), F.lit(None).cast("string").alias("quarantine_path")))
+
+
 def stage_timeline(audit: DataFrame) -> DataFrame:
     return with_attempts(audit).groupBy("run_id", "attempt", "stage").agg(
         F.min("recorded_at").alias("first_at"), F.max("recorded_at").alias("last_at"),

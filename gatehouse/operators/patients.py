@@ -90,6 +90,41 @@ def clinic_readmissions(fct: DataFrame, days: int = 30) -> DataFrame:
             .withColumn("readmission_rate", F.col("readmitted") / F.col("stays")))
 
 
+def clinic_peak_load(fct: DataFrame) -> DataFrame:
+    """The most patients that each clinic had at the same time, and the first period with that many.
+
+    Someone is there from the start of an appointment until just before its end,
+    and counts once however many appointments overlap. Arrivals and departures
+    are added up within each day first, then from day to day, so a busy
+    clinic's days are spread over tasks.
+    """
+    visits = (fct.filter(F.col("patient_key").isNotNull() & (F.col("stop_ts") > F.col("start_ts")))
+              .groupBy("clinic_key", "patient_key", "start_ts").agg(F.max("stop_ts").alias("stop_ts")))
+    own = Window.partitionBy("clinic_key", "patient_key").orderBy("start_ts")
+    until_now = F.max("stop_ts").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    arrives = F.coalesce((F.col("start_ts") > until_now).cast("int"), F.lit(1))
+    stays = (visits.withColumn("arrives", arrives)
+             .withColumn("stay", F.sum("arrives").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("clinic_key", "patient_key", "stay").agg(F.min("start_ts").alias("start"), F.max("stop_ts").alias("stop")))
+    changes = (stays.select("clinic_key", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("stop").alias("at"), F.lit(-1).alias("change")))))
+        .groupBy("clinic_key", "at").agg(F.sum("change").alias("change")).filter("change != 0")
+        .withColumn("day", F.to_date("at")))
+    within = Window.partitionBy("clinic_key", "day").orderBy("at")
+    days = (changes.withColumn("there", F.sum("change").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("next", F.lead("at").over(within))
+            .groupBy("clinic_key", "day").agg(F.sum("change").alias("change"), F.min("at").alias("first"),
+                                              F.min(F.struct((-F.col("there")).alias("less"), "at", "next")).alias("most")))
+    calendar = Window.partitionBy("clinic_key").orderBy("day")
+    before = F.coalesce(F.sum("change").over(calendar.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # After the greatest number, any change is a drop.
+    peak = F.struct((F.col("most.less") - before).alias("less"), F.col("most.at").alias("at"),
+                    F.coalesce("most.next", F.lead("first").over(calendar)).alias("until"))
+    return (days.select("clinic_key", peak.alias("peak")).groupBy("clinic_key").agg(F.min("peak").alias("peak"))
+            .select("clinic_key", (-F.col("peak.less")).alias("peak_patients"),
+                    F.col("peak.at").alias("peak_from"), F.col("peak.until").alias("peak_until")))
+
+
 def comorbid_diagnoses(conditions: DataFrame) -> DataFrame:
     """Every pair of diagnoses that some patient has both of, with patient counts and lift.
 

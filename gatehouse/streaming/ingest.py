@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.plans.pipeline import RESULT_SCHEMA, RunPipeline
-from gatehouse.streaming.monitors import CLOCK_SCHEMA, FILES_SCHEMA, _read_parts, _run
+from gatehouse.streaming.monitors import CLOCK_SCHEMA, FILES_SCHEMA, _run
+from gatehouse.streaming.parts import read_parts
+
+INGEST_STORES = {"clock": CLOCK_SCHEMA, "results": RESULT_SCHEMA}
 
 
 def _deadlines(pipeline: RunPipeline) -> list[tuple[str, object]]:
@@ -53,7 +56,7 @@ def stream_ingest(spark: SparkSession, source: str, pipeline: RunPipeline, sink:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.agg(F.max("modified_at").alias("clock")).write.mode("overwrite") \
              .parquet(f"{sink}/clock/batch={batch_id}")
-        clock = _read_parts(spark, f"{sink}/clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
+        clock = read_parts(spark, f"{sink}/clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
         done = _processed(spark, sink)
         due = [r for r, d in deadlines if r not in done and clock is not None and d is not None
                and clock >= d]
@@ -73,4 +76,4 @@ def finish(pipeline: RunPipeline, sink: str) -> None:
 
 
 def ingest_results(spark: SparkSession, sink: str) -> DataFrame:
-    return _read_parts(spark, f"{sink}/results", RESULT_SCHEMA)
+    return read_parts(spark, f"{sink}/results", RESULT_SCHEMA)

@@ -7,7 +7,7 @@ handled by ``foreachBatch`` and leaves its contribution in a sink folder
 keyed by the batch id; a batch replayed after a failure overwrites its own
 contribution, so a restart from the checkpoint neither loses nor doubles
 anything. The current result is a small batch query over those
-contributions.
+contributions, which compact_stores() merges into few files.
 """
 
 from __future__ import annotations
@@ -19,17 +19,12 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.audit import AUDIT_SCHEMA
 from gatehouse.operators.delivery import DROP_ROOT, discover_files
+from gatehouse.streaming.parts import read_parts
 
 FILES_SCHEMA = ("path string, file_name string, is_dir boolean, size_bytes bigint, "
                 "modified_at timestamp, header_line string")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -40,19 +35,11 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     return query
 
 
-def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All per-batch contributions under ``path``, with exactly ``schema``'s
-    columns (the batch folder name is not a column)."""
-    empty = spark.createDataFrame([], schema)
-    if not _exists(spark, path):
-        return empty
-    return spark.read.schema(schema).parquet(path).select(*empty.columns)
-
-
 # -- audit health ----------------------------------------------------------------
 HEALTH_DELTA_SCHEMA = ("dataset string, sla_misses bigint, rejections bigint, skips bigint, "
                        "load_successes bigint")
 RUNS_SCHEMA = "dataset string, run_id string"
+HEALTH_STORES = {"counts": HEALTH_DELTA_SCHEMA, "runs": RUNS_SCHEMA}
 
 
 def stream_audit_health(spark: SparkSession, source: str, sink: str,
@@ -86,9 +73,9 @@ def stream_audit_health(spark: SparkSession, source: str, sink: str,
 
 
 def audit_health_view(spark: SparkSession, sink: str) -> DataFrame:
-    counts = _read_parts(spark, f"{sink}/counts", HEALTH_DELTA_SCHEMA).groupBy("dataset").agg(
+    counts = read_parts(spark, f"{sink}/counts", HEALTH_DELTA_SCHEMA).groupBy("dataset").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("sla_misses", "rejections", "skips", "load_successes")])
-    runs = (_read_parts(spark, f"{sink}/runs", RUNS_SCHEMA).groupBy("dataset")
+    runs = (read_parts(spark, f"{sink}/runs", RUNS_SCHEMA).groupBy("dataset")
             .agg(F.countDistinct("run_id").alias("runs")))
     return runs.join(counts, "dataset", "full").select(
         "dataset", F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"),
@@ -100,6 +87,7 @@ def audit_health_view(spark: SparkSession, sink: str) -> DataFrame:
 CANDIDATE_SCHEMA = "run_id string, dataset string, path string, size_bytes bigint, arrived_at timestamp"
 CLOCK_SCHEMA = "clock timestamp"
 ALERT_SCHEMA = "run_id string, dataset string, deadline timestamp, batch bigint"
+MONITOR_STORES = {"candidates": CANDIDATE_SCHEMA, "clock": CLOCK_SCHEMA, "alerts": ALERT_SCHEMA}
 
 
 def stream_delivery_monitor(spark: SparkSession, source: str, schedule: DataFrame, sink: str,
@@ -123,7 +111,7 @@ def stream_delivery_monitor(spark: SparkSession, source: str, schedule: DataFram
         batch.agg(F.max("modified_at").alias("clock")).write.mode("overwrite") \
              .parquet(f"{sink}/clock/batch={batch_id}")
         status = delivery_monitor_view(spark, schedule, sink)
-        earlier = _read_parts(spark, f"{sink}/alerts", ALERT_SCHEMA).filter(F.col("batch") != batch_id)
+        earlier = read_parts(spark, f"{sink}/alerts", ALERT_SCHEMA).filter(F.col("batch") != batch_id)
         fresh = (status.filter(F.col("status") == "SLA_MISSED")
                  .join(earlier.select("run_id", "dataset"), ["run_id", "dataset"], "left_anti")
                  .select("run_id", "dataset", "deadline", F.lit(batch_id).cast("bigint").alias("batch")))
@@ -135,7 +123,7 @@ def stream_delivery_monitor(spark: SparkSession, source: str, schedule: DataFram
 def delivery_monitor_view(spark: SparkSession, schedule: DataFrame, sink: str) -> DataFrame:
     """Current status per expected delivery: the newest matching file seen,
     or SLA_MISSED once the stream's clock has passed the deadline."""
-    candidates = _read_parts(spark, f"{sink}/candidates", CANDIDATE_SCHEMA)
+    candidates = read_parts(spark, f"{sink}/candidates", CANDIDATE_SCHEMA)
     clock = stream_clock(spark, sink)
     newest = candidates.groupBy("run_id", "dataset").agg(F.max(F.struct("arrived_at", "path")).alias("_n"))
     deadline = F.timestamp_add("MINUTE", F.col("sla_minutes"), F.col("scheduled_at"))
@@ -155,8 +143,8 @@ def delivery_monitor_view(spark: SparkSession, schedule: DataFrame, sink: str) -
 
 def stream_clock(spark: SparkSession, sink: str):
     """The greatest modification time seen so far (one value)."""
-    return _read_parts(spark, f"{sink}/clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
+    return read_parts(spark, f"{sink}/clock", CLOCK_SCHEMA).agg(F.max("clock")).first()[0]
 
 
 def delivery_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return _read_parts(spark, f"{sink}/alerts", ALERT_SCHEMA)
+    return read_parts(spark, f"{sink}/alerts", ALERT_SCHEMA)
