@@ -6,7 +6,9 @@ documents table of a folder and writes every result to the shared work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.components import settle
@@ -17,21 +19,30 @@ from gatehouse.llm.packing import pack_texts
 from gatehouse.llm.repetition import repetition_rules
 
 
+def keep_judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
+    """The documents whose verdict is true, with all their columns, whatever names the judge gives its results."""
+    own = docs.select(*[F.col(f"`{c}`").alias(f"own {c}") for c in docs.columns])
+    return judge(own).where(verdict).select(*[F.col(f"`own {c}`").alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: those without letters or between two languages."""
-    found = identify_language(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select(*docs.columns)
+    model = fit_languages(docs)
+    return keep_judged(docs, lambda own: identify_language(own, model, text="own text"),
+                       (F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous"))
 
 
 def little_repetition(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are very short or repeat themselves."""
-    return repetition_rules(docs).where("kept").select(*docs.columns)
+    return keep_judged(docs, lambda own: repetition_rules(own, text="own text"), F.col("kept"))
 
 
 def one_of_each_line(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all equal or similar lines, and the documents that still have text."""
     rest = drop_repeated_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rest.select(*docs.columns)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

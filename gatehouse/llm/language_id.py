@@ -51,17 +51,26 @@ def codewords(classes: int, seed: int = 11) -> np.ndarray:
 
 
 def grams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all three-grams of letters and single gaps, and how many start in each text."""
+    """Buckets of all three-grams of letters and single gaps inside a text, and where each text's begin."""
     letters = LETTERS[part.data]
     use = np.ones(len(letters), dtype=bool)
     use[1:] = (letters[1:] > 0) | (letters[:-1] > 0)
+    starts = part.bounds[:-1]
+    use[starts[starts < len(letters)]] = True
     before = np.concatenate(([0], np.cumsum(use)))
     letters = letters[use]
     bounds = before[part.bounds]
     if len(letters) < 3:
         return np.zeros(0, np.int64), np.zeros(len(part.bounds), np.int64)
     code = letters[:-2] << np.uint64(16) | letters[1:-1] << np.uint64(8) | letters[2:]
-    return (mix(code) >> np.uint64(48)).astype(np.int64), np.minimum(bounds, len(code))
+    # The last two letters of a text start none.
+    inside = np.ones(len(letters), dtype=bool)
+    ends = bounds[1:][np.diff(bounds) > 0]
+    inside[ends - 1] = False
+    inside[np.maximum(ends - 2, 0)] = False
+    inside = inside[:len(code)]
+    before = np.concatenate(([0], np.cumsum(inside)))
+    return (mix(code[inside]) >> np.uint64(48)).astype(np.int64), before[np.minimum(bounds, len(code))]
 
 
 @dataclass(frozen=True)

@@ -26,9 +26,21 @@ PASSAGES = T.ArrayType(T.StructType([T.StructField("first_word", T.IntegerType()
                                      T.StructField("bits", T.DoubleType())]))
 
 
+def split_unspaced(part: TextSlice, begin: np.ndarray, end: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start a new word at every character of scripts that don't set spaces: Chinese, Japanese and Thai, also Korean."""
+    data = part.data
+    starts = (data >= 0xE3) & (data <= 0xED)
+    starts[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xB9)
+    if not starts.any():
+        return begin, end, owner
+    every = np.union1d(begin, np.flatnonzero(starts))
+    word = np.searchsorted(begin, every, side="right") - 1
+    return every, end[word], owner[word]
+
+
 def stems(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each word's beginnings, one row per length, and the words' text numbers."""
-    begin, end, owner = part.words()
+    begin, end, owner = split_unspaced(part, *part.words())
     hashed = part.hasher(fold_case=True)
     return np.stack([hashed(begin, np.minimum(end, begin + size)) for size in STEMS]), owner
 
@@ -192,7 +204,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text",
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``passages`` for every whole text.
 
     passages lists all significant toxic passages by their first and last word,
-    counted from 0. A null or empty text has none and gets the lowest score.
+    counted from 0; in scripts without spaces every character counts as a word. A null or empty text has none and gets the lowest score.
     Equal texts get equal scores. Input columns named like a result are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)

@@ -1,34 +1,39 @@
 """Main text of web pages by inferring each host's page template.
 
-A page is a stream of tags and texts. Streams of one host are aligned: what
-repeats becomes a repeated group, what only some pages have an optional one,
-and texts that differ become slots. The result is a regular expression without
-alternatives, the host's wrapper. It tells which slots hold the article.
+A page is a stream of tags and texts. Streams of one host are aligned by the
+elements around each text: a slot that only some pages have is optional, one
+that a page fills several times is repeated, and texts that differ make it a
+text slot. Texts that never differ are fixed parts of the template. Together
+they are a regular expression without alternatives, the host's wrapper. Every
+page is matched against it, and what its slots in the article hold is the text.
 """
 
 from __future__ import annotations
 
 import html as entities
-import json
 import re
-from difflib import SequenceMatcher
-from functools import lru_cache
+from collections import Counter
+from hashlib import blake2b
+from typing import NamedTuple
 from zlib import crc32
 
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatehouse.llm.texts import annotate, for_workers
+from gatehouse.llm.texts import annotate, for_workers, frugal
 
-# Comments, elements whose content is no text, declarations, and tags.
+# Comments, elements whose content is no text, declarations, and tags. No part ever goes back, and what
+# is not closed ends with the page, so reading takes time in proportion to the page. A quote that has no
+# partner within some thousand characters is an ordinary character.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-z][a-z0-9-]*+)((?:[^\"'>]++|\"[^\"<>]*+\"|'[^'<>]*+'|\"[^\"]{0,4000}+\"|'[^']{0,4000}+'|[\"'])*+)(?:>|\Z)",
+    re.S | re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|[\"']?([^\s>\"']+))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,30 +48,44 @@ OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|nav\w*|menu|"
     r"breadcrumbs?|sidebar|side|footer|header|masthead|comments?|repl(?:y|ies)|discussion|disqus|related|share|sharing|"
     r"social|subscribe|newsletter|login|search|pagination|pager|widget|toolbar|skip)(?=$|[\s_-]|\d)", re.I)
-TEXT = "#"
-# A text belongs to the template if it is the same on all of at least so many different pages.
+# A text belongs to the template if all pages that have its slot hold it, and so many of these pages differ.
 LEAST_PAGES = 5
+# Elements nested deeper than this share the slot of those around them.
+DEEPEST = 40
 
 
-def read_page(page: str) -> tuple[list[str], list[tuple[str, str]]]:
-    """The page's stream of block tags and slots, and the text of every slot in page order.
+class Element(NamedTuple):
+    """An open element: its tag, the slot of texts in it, and whether these are content, in a marked article."""
+
+    tag: str
+    slot: str
+    content: bool
+    marked: bool
+
+
+def open_element(around: Element, depth: int, tag: str, attributes: str) -> Element:
+    """Elements within an article share its slot, as articles are free in their layout."""
+    named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes)]
+    marked = around.marked or tag in ARTICLE
+    outside = tag in OUTSIDE or tag == "header" and not marked or (
+        tag not in ("html", "body") and any(OUTSIDE_NAMES.search(value) for _, value in named))
+    slot = around.slot
+    if not around.marked and depth < DEEPEST:
+        # Ids and numbers may be those of a single page.
+        classes = " ".join(re.sub(r"\d+", "", value) for name, value in named if name == "class")
+        slot += f">{tag}.{classes}" if classes else f">{tag}"
+    return Element(tag, slot, around.content and not outside, marked)
 
-    A slot is named by the open elements around it.
-    """
-    stream, blocks, path, pending, at = [], [], [], [], 0
+
+def read_page(page: str) -> list[tuple[str, bool, str]]:
+    """The page's texts outside of menus, notices, forms and the like, in page order: slot, marked article or not, text."""
+    blocks, path, pending, at = [], [Element("", "", True, False)], [], 0
+    is_open: Counter[str] = Counter()
 
     def flush() -> None:
-        text = " ".join(entities.unescape("".join(pending)).split())
+        if path[-1].content and (text := " ".join(entities.unescape("".join(pending)).split())):
+            blocks.append((path[-1].slot, path[-1].marked, text))
         pending.clear()
-        if text:
-            slot = ">".join(path)
-            stream.append(TEXT + slot)
-            blocks.append((slot, text))
-
-    def close(k: int) -> None:
-        for element in reversed(path[k:]):
-            stream.append("/" + element)
-        del path[k:]
 
     for found in MARKUP.finditer(page):
         pending.append(page[at:found.start()])
@@ -80,208 +99,121 @@ def read_page(page: str) -> tuple[list[str], list[tuple[str, str]]]:
             continue
         flush()
         if found[2]:
-            k = next((k for k in range(len(path) - 1, -1, -1) if path[k].split(".", 1)[0] == tag), None)
-            if k is not None:
-                close(k)
+            while is_open[tag]:
+                closed = path.pop().tag
+                is_open[closed] -= 1
+                if closed == tag:
+                    break
             continue
         ends = CLOSES.get(tag, () if tag in KEEPS_PARAGRAPH else {"p"})
-        while path and path[-1].split(".", 1)[0] in ends:
-            close(len(path) - 1)
-        names = " ".join(filter(None, (x for m in NAMES.finditer(found[4] or "") for x in m.groups())))
-        element = f"{tag}.{names}" if names else tag
-        stream.append(element)
+        while path[-1].tag in ends:
+            is_open[path.pop().tag] -= 1
         if tag not in VOID and not found[4].endswith("/"):
-            path.append(element)
-    pending.append(re.sub(r"<[a-z/!][^>]*\Z", "", page[at:], flags=re.I))  # a tag cut off by the page's end is no text
+            path.append(open_element(path[-1], len(path), tag, found[4]))
+            is_open[tag] += 1
+    pending.append(page[at:])
     flush()
-    close(0)
-    return stream, blocks
-
-
-def fold(stream: list | tuple, longest: int = 24) -> tuple:
-    """Turn runs that repeat side by side into repeated groups, short ones first."""
-    out = list(stream)
-    for size in range(1, longest + 1):
-        at = 0
-        while at + 2 * size <= len(out):
-            body = out[at:at + size]
-            if body[0] != out[at + size] or out[at + size:at + 2 * size] != body:
-                at += 1
-                continue
-            stop = at + 2 * size
-            while out[stop:stop + size] == body:
-                stop += size
-            out[at:stop] = [body[0] if size == 1 and body[0][0] == "+" else ("+", *body)]
-            at += 1
-    return tuple(out)
-
-
-def _regroup(items: tuple, groups: set[tuple]) -> tuple:
-    """Write a single occurrence of a repeated group's body as that group."""
-    out = list(items)
-    for group in sorted(groups, key=lambda g: (len(g), str(g))):
-        size, at = len(group) - 1, 0
-        while at + size <= len(out):
-            if tuple(out[at:at + size]) == group[1:]:
-                out[at:at + size] = [group]
-                if at and out[at - 1] == group:
-                    del out[at]
-                    continue
-            at += 1
-    return tuple(out)
-
-
-def align(one: tuple, two: tuple) -> tuple:
-    """The shortest wrapper found that covers both: what only one has becomes optional."""
-    if one == two:
-        return one
-    groups = {x for x in (*one, *two) if x[0] == "+"}
-    plain = lambda x: x[1] if x[0] == "?" and len(x) == 2 else x
-    one, two = _regroup(one, groups), _regroup(two, groups)
-    keys = [[plain(x) for x in side] for side in (one, two)]
-    out = []
-    for kind, a, b, c, d in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [x if x[0] == "?" else y for x, y in zip(one[a:b], two[c:d])]
-        else:
-            for side in (one[a:b], two[c:d]):
-                out += side if len(side) == 1 and side[0][0] == "?" else [("?", *side)] * bool(side)
-    return tuple(out)
-
-
-def pattern(items: tuple) -> str:
-    """The wrapper as a regular expression over a page's stream joined by line feeds."""
-    return "".join(f"(?:{pattern(x[1:])}){x[0]}" if isinstance(x, tuple) else re.escape(x) + "\n" for x in items)
-
-
-class Wrapper:
-    """What is known of a host's pages; wrappers of one host can be merged in any grouping."""
-
-    def __init__(self, items: tuple = (), slots: dict[str, list] | None = None):
-        self.items, self.slots = items, slots or {}
-
-    def add(self, items: tuple, slots: dict[str, list]) -> None:
-        """slots: by name, the checksum of its text (-1 if it differs) and those of up to LEAST_PAGES different pages."""
-        self.items = align(self.items, items) if self.items else items
-        for slot, (text, pages) in slots.items():
-            own = self.slots.setdefault(slot, [text, []])
-            own[0] = own[0] if own[0] == text else -1
-            own[1] = sorted({*own[1], *pages})[:LEAST_PAGES]
-
-    def dump(self) -> str:
-        return json.dumps([self.items, dict(sorted(self.slots.items()))], ensure_ascii=False)
-
-    @classmethod
-    def load(cls, dumped: str) -> Wrapper:
-        frozen = lambda x: tuple(map(frozen, x)) if isinstance(x, list) else x
-        items, slots = json.loads(dumped)
-        return cls(frozen(items), slots)
-
-    def article_slots(self) -> tuple[set[str], set[str]]:
-        """Slots in a marked article, and the other ones that are not boilerplate, for pages that mark none.
-
-        Outside a marked article, a text that is the same on all of several pages belongs to the template.
-        """
-        inside = {s for s in self.slots if is_content(s)}
-        marked = {s for s in inside if any(e.split(".", 1)[0] in ARTICLE for e in s.split(">"))}
-        return marked, {s for s in inside - marked if self.slots[s][0] == -1 or len(self.slots[s][1]) < LEAST_PAGES}
-
-
-def is_content(slot: str) -> bool:
-    """Whether no element around a slot is there for navigation, notices, adverts, forms or comments."""
-    within = False
-    for element in slot.split(">"):
-        tag, _, names = element.partition(".")
-        within = within or tag in ARTICLE
-        if tag in OUTSIDE or tag == "header" and not within:
-            return False
-        if names and tag not in ("html", "body") and OUTSIDE_NAMES.search(names):
-            return False
-    return True
+    return blocks
+
+
+def text_key(slot: str, text: str) -> int:
+    return int.from_bytes(blake2b(f"{slot}\0{text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def host_of(url: str) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[^:/?#]*:?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
+class Slot:
+    """What the pages seen so far have in one slot."""
+
+    def __init__(self, texts: set[int]):
+        self.pages, self.most, self.fixed, self.copies = 0, 0, texts, set()
+
+    def align(self, texts: list[int], copy: int) -> None:
+        self.pages += 1
+        self.most = max(self.most, len(texts))
+        self.fixed = self.fixed.intersection(texts)
+        if len(self.copies) < LEAST_PAGES:
+            self.copies.add(copy)
+
+
 def infer_wrappers(df: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
-    """One row per host: ``host`` and its ``wrapper``.
+    """The wrappers of all hosts, a row per ``host`` and ``slot``.
 
-    Tasks align their own pages first, so a host gives one row per task however
-    many pages it has; those are merged in two steps. Pages without a host share one.
+    ``optional``: some pages lack the slot; ``repeated``: some page fills it more
+    than once; ``fixed``: keys of the texts in it that belong to the template.
+    The slot named '' stands for the whole page. Tasks align their own pages; what they
+    found is then merged by slot, so no task sees a whole host.
     """
     for_workers(df.sparkSession)
+    schema = pa.schema([("host", pa.string()), ("slot", pa.string()), ("text", pa.int64()), ("pages", pa.int64()),
+                        ("most", pa.int32()), ("copies", pa.list_(pa.int64()))])
+
+    @frugal
+    def align(batches):
+        slots: dict[tuple[str, str], Slot] = {}
+
+        def rows():
+            found = []
+            for (host, name), slot in slots.items():
+                found.append((host, name, None, slot.pages, slot.most, sorted(slot.copies)))
+                found += [(host, name, text, slot.pages, 0, []) for text in slot.fixed]
+            slots.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
 
-    def partial(batches):
-        hosts: dict[str, Wrapper] = {}
-        folded: dict[tuple, tuple] = {}
-        known: set[tuple[str, tuple]] = set()
-        salt = TaskContext.get().partitionId() % 64
-
-        def out():
-            rows = [(h, salt, w.dump()) for h, w in sorted(hosts.items())]
-            hosts.clear(), folded.clear(), known.clear()
-            return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["host", "salt", "wrapper"]).astype({"salt": "int32"}),
-                                              schema=pa.schema([("host", pa.string()), ("salt", pa.int32()), ("wrapper", pa.string())]))
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                stream, blocks = read_page(page or "")
-                stream = tuple(stream)
-                if (items := folded.get(stream)) is None:
-                    items = folded[stream] = fold(stream)
-                slots: dict[str, list] = {}
-                copy = crc32((page or "").encode())
-                for slot, text in blocks:
-                    slots[slot] = [-1 if slot in slots else crc32(text.encode()), [copy]]
-                own = hosts.setdefault(host, Wrapper())
-                own.add(own.items if (host, items) in known else items, slots)
-                known.add((host, items))
-                if len(folded) > 20_000 or len(hosts) > 20_000:
-                    yield out()
-        if hosts:
-            yield out()
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = Wrapper()
-        for dumped in sorted(rows["wrapper"]):
-            part = Wrapper.load(dumped)
-            whole.add(part.items, part.slots)
-        return rows.head(1).assign(wrapper=whole.dump())
-
-    schema = "host string, salt int, wrapper string"
-    return (df.select(host_of(url).alias("host"), html).mapInArrow(partial, schema)
-            .groupBy("host", "salt").applyInPandas(merge, schema)
-            .groupBy("host").applyInPandas(merge, schema).drop("salt"))
-
-
-@lru_cache(maxsize=10_000)
-def _slots_of(dumped: str) -> tuple[set[str], set[str]]:
-    return Wrapper.load(dumped).article_slots()
+                texts: dict[str, list[int]] = {"": []}
+                for slot, _, text in read_page(page or ""):
+                    texts.setdefault(slot, []).append(text_key(slot, text))
+                copy = crc32((page or "").encode("utf-8", "replace"))
+                for slot, keys in texts.items():
+                    slots.setdefault((host, slot), Slot(set(keys))).align(keys, copy)
+                if len(slots) > 50_000:
+                    yield rows()
+        if slots:
+            yield rows()
+
+    seen = (df.select(host_of(url).alias("host"), html)
+            .mapInArrow(align, "host string, slot string, text long, pages long, most int, copies array<long>")
+            .groupBy("host", "slot", "text")
+            .agg(F.sum("pages").alias("pages"), F.max("most").alias("most"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("copies")))).alias("copies")))
+    slot, whole = Window.partitionBy("host", "slot"), Window.partitionBy("host")
+    everywhere = (F.col("pages") == F.max("pages").over(slot)) & (F.max("copies").over(slot) >= LEAST_PAGES)
+    return (seen.withColumn("everywhere", everywhere).filter(F.col("text").isNull() | F.col("everywhere"))
+            .groupBy("host", "slot").agg(F.max("pages").alias("pages"), F.max("most").alias("most"),
+                                         F.collect_list("text").alias("fixed"))
+            .select("host", "slot", (F.col("pages") < F.max("pages").over(whole)).alias("optional"),
+                    (F.col("most") > 1).alias("repeated"), "fixed"))
 
 
 def extract_text(df: DataFrame, html: str = "html", url: str = "url", keep: list[str] | None = None) -> DataFrame:
     """Add ``text``, the main text of every whole page, and ``n_chars``, its code points.
 
     Blocks stand on a line each, in page order, with white space turned into
-    single spaces and character references decoded. A null or empty page, or one
-    without main text, gives an empty text. Pages with a null url share a
-    wrapper. Equal pages of a host get equal texts; input columns named like a
-    result are replaced.
+    single spaces and character references decoded. If a page marks an article,
+    only that counts. Fixed texts of the host's wrapper are left out. A null or
+    empty page, or one without main text, gives an empty text. Pages with a null
+    url share a wrapper. Equal pages of a host get equal texts; input columns
+    named like a result are replaced.
     """
-    wrappers = infer_wrappers(df, html, url).withColumnRenamed("host", "__host")
+    fixed = (infer_wrappers(df, html, url).filter(F.size("fixed") > 0).groupBy(F.col("host").alias("__host"))
+             .agg(F.array_join(F.flatten(F.collect_list("fixed")), " ").alias("__fixed")))
     kept = [c for c in (df.columns if keep is None else keep) if c not in ("text", "n_chars")]
-    # The wrappers are broadcast only if they turn out small; else the join deals pages by host and splits busy hosts.
-    pages = (df.select(*kept, df[html].alias("__html"), host_of(url).alias("__host"))
-             .join(wrappers, "__host", "left")
-             .withColumn("__page", F.concat(F.coalesce("wrapper", F.lit("[[], {}]")), F.lit("\0"), F.coalesce("__html", F.lit("")))))
+    # The fixed texts are broadcast only if they turn out small; else the join deals pages by host and splits busy hosts.
+    pages = (df.select(*kept, df[html].alias("__html"), host_of(url).alias("__host")).join(fixed, "__host", "left")
+             .withColumn("__page", F.concat(F.coalesce("__fixed", F.lit("")), F.lit("\0"), F.coalesce("__html", F.lit("")))))
 
     def prepare():
         def text_of(page: str) -> str:
-            dumped, _, source = page.partition("\0")
-            marked, others = _slots_of(dumped)
-            blocks = read_page(source)[1]
-            slots = marked if any(slot in marked for slot, _ in blocks) else others
-            return "\n".join(text for slot, text in blocks if slot in slots)
+            keys, _, source = page.partition("\0")
+            template = set(map(int, keys.split()))
+            blocks = read_page(source)
+            article = any(marked for _, marked, _ in blocks)
+            return "\n".join(text for slot, marked, text in blocks
+                             if marked == article and text_key(slot, text) not in template)
 
         def work(texts: pa.Array):
             out = [text_of(t) for t in texts.to_pylist()]

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -187,6 +188,20 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify_language(test, empty).where("lang_pred = 'und'").count() == 7
 
 
+def test_languages_do_not_depend_on_neighbours(spark):
+    texts = ["d", "ja", "x", "", None, "der Hund", "the dog", "1 2", "d", "é"]
+    alone = [language_id.grams(language_id.TextSlice(pa.array([t])))[0].tolist() for t in texts]
+    buckets, bounds = language_id.grams(language_id.TextSlice(pa.array(texts)))
+    assert [buckets[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == alone
+
+
+def test_scripts_without_spaces_are_scored_to_their_end():
+    text = "ab cd" + "\u6211\u5011\u4eca\u5929" + " ef"
+    stems, owner = toxicity.stems(language_id.TextSlice(pa.array([text, "\u5929"])))
+    single = toxicity.stems(language_id.TextSlice(pa.array(["\u5929"])))[0]
+    assert owner.tolist() == [0] * 7 + [1] and stems[0][5] == stems[0][7] == single[0][0]
+
+
 def test_toxic_passages_are_found(spark):
     rng = np.random.default_rng(2)
     bad = ["grubfart", "snotling", "wormface"]  # invented insults
@@ -225,11 +240,28 @@ def test_main_text_of_pages(spark):
     found = by_key(wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
     assert [found[k].text for k in range(8)] == [f"Body {k} & more text here" for k in range(8)]
     assert found[8].text == "" and found[9].n_chars == 0
-    streams = [wrappers.read_page(r[2])[0] for r in rows[:8]]
-    whole = wrappers.fold(streams[0])
-    for stream in streams[1:]:
-        whole = wrappers.align(whole, wrappers.fold(stream))
-    assert all(re.fullmatch(wrappers.pattern(whole), "".join(x + "\n" for x in s)) for s in streams)
+
+
+def test_template_texts_in_articles_are_left_out(spark):
+    # Made up for the test: a sign-up line without a telling name, in articles with ids of their own.
+    rows = [(k, "http://a.example/x", f"<article id=post-{k} class='post p{k}'><h1>Title {k}</h1>" + f"<p>Words {k}</p>" * (k % 3 + 1)
+             + "<div class=box><p>Get our letter every week</p></div>" + "<h2>Rare</h2>" * (k == 3) + "</article>"
+             + "<div><p>Elsewhere</p></div>" * (k % 2)) for k in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = by_key(wrappers.extract_text(pages), "page_id")
+    assert [found[k].text for k in range(9)] == [
+        "\n".join([f"Title {k}"] + [f"Words {k}"] * (k % 3 + 1) + ["Rare"] * (k == 3)) for k in range(9)]
+    parts = {r.slot: (r.optional, r.repeated, len(r.fixed)) for r in wrappers.infer_wrappers(pages).collect()}
+    assert parts == {"": (False, False, 0), ">article.post p": (False, True, 1), ">div>p": (True, False, 0)}
+    assert wrappers.extract_text(pages.limit(0)).count() == 0
+
+
+def test_broken_tags_take_time_in_proportion():
+    for page in ("<p class=\"x>word ", "<div>a", "<script ", "<p a='", "<", "<p title='a>b' id=\"c\">"):
+        started = time.perf_counter()
+        wrappers.read_page(page * (1_000_000 // len(page)))
+        assert time.perf_counter() - started < 30
+    assert wrappers.read_page("<p title='1 > 0' alt=\"<b>\">kept<p class=\"open>also") == [(">p", False, "kept"), (">p.open", False, "also")]
 
 
 def test_main_text_of_mixed_layouts_and_copies(spark):
