@@ -52,6 +52,8 @@ OUTSIDE_NAMES = re.compile(
 LEAST_PAGES = 5
 # Elements nested deeper than this share the slot of those around them.
 DEEPEST = 40
+# Tasks that the pages of one host are dealt to, at most.
+SHARES = 256
 
 
 class Element(NamedTuple):
@@ -200,10 +202,13 @@ def extract_text(df: DataFrame, html: str = "html", url: str = "url", keep: list
     named like a result are replaced.
     """
     fixed = (infer_wrappers(df, html, url).filter(F.size("fixed") > 0).groupBy(F.col("host").alias("__host"))
-             .agg(F.array_join(F.flatten(F.collect_list("fixed")), " ").alias("__fixed")))
+             .agg(F.array_join(F.flatten(F.collect_list("fixed")), " ").alias("__fixed"))
+             .withColumn("__share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
     kept = [c for c in (df.columns if keep is None else keep) if c not in ("text", "n_chars")]
-    # The fixed texts are broadcast only if they turn out small; else the join deals pages by host and splits busy hosts.
-    pages = (df.select(*kept, df[html].alias("__html"), host_of(url).alias("__host")).join(fixed, "__host", "left")
+    # The fixed texts are few, so each host has them once for every share of its pages, and busy hosts are spread over tasks.
+    pages = (df.select(*kept, df[html].alias("__html"), host_of(url).alias("__host"),
+                       F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)).cast("int").alias("__share"))
+             .join(fixed, ["__host", "__share"], "left")
              .withColumn("__page", F.concat(F.coalesce("__fixed", F.lit("")), F.lit("\0"), F.coalesce("__html", F.lit("")))))
 
     def prepare():
