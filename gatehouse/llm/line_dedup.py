@@ -29,10 +29,10 @@ def split_lines(df: DataFrame, text: str, key: str) -> DataFrame:
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("h", F.xxhash64("line")))
 
 
-def shingles(size: int) -> Column:
-    """The distinct hashes of all runs of ``size`` characters in ``line``; a shorter line is one shingle."""
+def shingles(size: int, line: str = "line") -> Column:
+    """The distinct hashes of all runs of ``size`` characters in a line; a shorter line is one shingle."""
     # Characters of four bytes each, so that any run is found at once.
-    return F.transform(F.array(F.encode("line", "UTF-32")), lambda units: F.when(
+    return F.transform(F.array(F.encode(line, "UTF-32")), lambda units: F.when(
         F.length(units) <= 4 * size, F.array(F.xxhash64(units))).otherwise(F.array_distinct(F.transform(
             F.sequence(F.lit(1), F.length(units) - (4 * size - 1), F.lit(4)),
             lambda at: F.xxhash64(F.substring(units, at, F.lit(4 * size)))))))[0]
@@ -78,11 +78,17 @@ def possible(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             .select(*lines.columns))
 
 
-def linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) that are similar by their whole sets."""
-    sides = pairs.join(sets.select("h", "s").toDF("a", "s"), "a").join(sets.select("h", "s").toDF("b", "t"), "b")
-    return (sides.select("a", "b", F.size(F.array_intersect("s", "t")).alias("shared"), (F.size("s") + F.size("t")).alias("total"))
-            .where(F.col("shared") >= threshold * (F.col("total") - F.col("shared"))).select("a", "b"))
+def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
+    """The pairs (a, b) that are similar by their whole sets.
+
+    The lines travel as text, an eighth of the size of their sets.
+    """
+    sides = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
+    # One expression, so that the sets of a pair are built once.
+    similar = F.transform(F.array(F.struct(shingles(size, "one").alias("s"), shingles(size, "two").alias("t"))), lambda p: F.transform(
+        F.array(F.size(F.array_intersect(p["s"], p["t"]))),
+        lambda shared: shared >= threshold * (F.size(p["s"]) + F.size(p["t"]) - shared))[0])[0]
+    return sides.where(similar).select("a", "b")
 
 
 def sketch(part: int) -> Column:
@@ -90,7 +96,7 @@ def sketch(part: int) -> Column:
     return F.expr(f"""aggregate(filter(s, x -> (x >> 6 & 3) = {part}), 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 AS int)))""")
 
 
-def open_pairs(met: DataFrame, groups: DataFrame, sets: DataFrame, threshold: float, block: int) -> DataFrame:
+def open_pairs(met: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float, size: int, block: int) -> DataFrame:
     """All pairs that share a band, are in different groups and may be similar.
 
     Sketches never differ in more bits than the sets do in members, so they rule
@@ -101,7 +107,7 @@ def open_pairs(met: DataFrame, groups: DataFrame, sets: DataFrame, threshold: fl
     mixed = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("met"))
              .where("low != high").select("band", F.ceil(F.col("met") / block).cast("int").alias("parts")))
     grouped = settle(grouped.join(mixed, "band").select("band", "h", "component", "parts"), "open_lines")
-    sketches = (sets.join(grouped.select("h").distinct(), "h", "left_semi")
+    sketches = (texts.join(grouped.select("h").distinct(), "h", "left_semi").select("h", shingles(size).alias("s"))
                 .select("h", F.size("s").alias("n"), *[sketch(k).alias(f"bits{k}") for k in range(4)]))
     dealt = settle(grouped.join(sketches, "h").withColumn("part", F.pmod(F.xxhash64("h"), "parts").cast("int")), "open_sketches")
     one = dealt.withColumn("other", F.explode(F.sequence("part", F.col("parts") - 1))).alias("x")
@@ -124,16 +130,15 @@ def similar_lines(lines: DataFrame, threshold: float, size: int, block: int = 51
     banded = signed.select("h", F.explode_outer(own).alias("band")).repartition("band").distinct()
     ends = (banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high"))
     met = settle(banded.join(ends, "band"), "line_bands")
-    sets = settle(possible(lines, met.select("h").distinct()).groupBy("h").agg(F.first("line").alias("line"))
-                  .select("h", shingles(size).alias("s")), "line_sets")
+    texts = settle(possible(lines, met.select("h").distinct()).groupBy("h").agg(F.first("line").alias("line")), "line_texts")
     # First each line is compared with the ends of its bands. Most copies end up together so.
     pairs = (met.select(F.explode(F.array(F.struct(F.col("h").alias("a"), F.col("low").alias("b")),
                                           F.struct(F.col("h").alias("a"), F.col("high").alias("b")))).alias("p"))
              .select(F.greatest("p.a", "p.b").alias("a"), F.least("p.a", "p.b").alias("b")).where("a != b").distinct())
-    links = settle(linked(pairs, sets, threshold), "line_links")
+    links = settle(linked(pairs, texts, threshold, size), "line_links")
     groups = settle(connected_components(links), "line_groups")
     # Then only lines that share a band without being in one group are left to compare.
-    more = linked(open_pairs(met.select("band", "h"), groups, sets, threshold, block), sets, threshold)
+    more = linked(open_pairs(met.select("band", "h"), groups, texts, threshold, size, block), texts, threshold, size)
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
