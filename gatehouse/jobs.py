@@ -356,6 +356,18 @@ def clinic_volume(spark, root):
     return reports.clinic_volume(m["fct_appointments"], m["dim_clinics"])
 
 
+def report_settling(spark, root):
+    """How each week's reported appointments and claims grew from run to run."""
+    return reports.report_settling(_model(spark, root)["fct_appointments"])
+
+
+def clinic_forecast(spark, root, as_of: str | None = None, weeks: int = 4):
+    """Appointments to expect at each clinic after a run, by default the latest delivered."""
+    fct = _model(spark, root)["fct_appointments"]
+    as_of = as_of or fct.agg(F.max("_run_id")).first()[0] or _latest_run(_landing(spark, root))
+    return reports.clinic_forecast(fct, as_of, weeks)
+
+
 def provider_workload_for_run(spark, root, run_id: str | None = None):
     m = _model(spark, root)
     run_id = run_id or _latest_run(_landing(spark, root))
@@ -480,6 +492,11 @@ def raw_column_profile(spark, root):
     return profile.raw_column_profile({CONTRACTS[d].raw_table: land.raw(d) for d in DATASETS})
 
 
+def propose_contract(spark, root, share: float = 0.9):
+    """The contract that the deliveries so far suggest, column by column."""
+    return profile.propose_contract(_landing(spark, root).raws(), share)
+
+
 def snapshot_changes(spark, root):
     return profile.snapshot_changes(_landing(spark, root).raws())
 
@@ -559,6 +576,14 @@ def catch_up_skipped(spark, root):
     return pipe.catch_up()
 
 
+def withdraw_run(spark, root, run_id: str | None = None):
+    """Load all runs, then take one out of the published data again, by default the latest with a valid batch."""
+    pipe = _pipeline(spark, root, "withdraw_run")
+    verdicts = pipe.process(stop_after="build").verdicts
+    run_id = run_id or verdicts.filter("status = 'VALID'").agg(F.max("run_id")).first()[0] or _latest_run(pipe.landing)
+    return pipe.withdraw(run_id)
+
+
 def trusted_clinic_activity(spark, root):
     """Weekly clinic activity from runs that passed both gates only."""
     pipe = _pipeline(spark, root, "trusted")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.contracts import CONTRACTS, Contract
-from gatehouse.functions import (is_blank, is_null_token, parse_instant,
+from gatehouse.functions import (is_blank, is_missing, is_null_token, parse_instant,
                                  utc_date)
 from gatehouse.operators.checks import BatchChecks
 from gatehouse.operators.staging import without_bad_lines
+from gatehouse.session import shared_dir
 
 
 def schema_drift(checks: BatchChecks) -> DataFrame:
@@ -182,3 +183,56 @@ def batch_size_anomalies(audit: DataFrame, checks: BatchChecks, threshold: float
     return scored.select("run_id", "dataset", "batch_rows", F.col("mean").cast("double"),
                          F.col("stddev").cast("double"), z.cast("double").alias("z"),
                          F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("anomalous"))
+
+
+def propose_contract(tables: Mapping[str, DataFrame], share: float = 0.9, most_values: int = 20) -> DataFrame:
+    """A contract for datasets that have none yet, from what was delivered so far.
+
+    Per column: whether it is mandatory and unique (both in at least ``share`` of
+    the runs), the values it is limited to, and the unique columns of other
+    datasets that hold its values. A list of values needs 1 to ``most_values`` that
+    came in several runs and fill that share of the rows.
+
+    All columns are unpivoted and counted by value once. What follows works on
+    these counts, so a value that fills a third of a table is one row by then.
+    """
+    columns = [(name, c) for name, df in tables.items() for c in df.columns if c not in ("run_id", "bad_line")]
+    parts = []
+    for name, df in tables.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(~is_missing(F.col(f"`{c}`")), F.col(f"`{c}`")).alias("value"))
+                                    for table, c in columns if table == name]))
+        parts.append(without_bad_lines(df).select("run_id", F.lit(name).alias("dataset"), cells.alias("cell"))
+                     .select("run_id", "dataset", "cell.column_name", "cell.value"))
+    column = ["dataset", "column_name"]
+    spark = parts[0].sparkSession
+    shared_dir(spark)
+    counted = (reduce(DataFrame.unionByName, parts).groupBy(*column, "value", "run_id")
+               .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+
+    has_value = F.col("value").isNotNull()
+    runs = counted.groupBy(*column, "run_id").agg(
+        F.bool_and(has_value).alias("full"), F.bool_and(has_value & (F.col("n") == 1)).alias("unique"))
+    rules = runs.groupBy(*column).agg((F.count_if("full") / F.count(F.lit(1)) >= share).alias("mandatory"),
+                                      (F.count_if("unique") / F.count(F.lit(1)) >= share).alias("is_unique"))
+    values = (counted.filter(has_value).groupBy(*column, "value")
+              .agg(F.sum("n").alias("n"), (F.count(F.lit(1)) > 1).alias("returns")))
+    totals = values.groupBy(*column).agg(F.sum("n").alias("filled"), F.count_if("returns").alias("returning"),
+                                         F.sum(F.when(F.col("returns"), F.col("n"))).alias("covered"))
+    # One row per column from here on.
+    judged = (spark.createDataFrame(columns, "dataset string, column_name string")
+              .join(rules, column, "left").join(totals, column, "left")
+              .fillna(False, ["mandatory", "is_unique"]).checkpoint())
+
+    listed = judged.filter(~F.col("is_unique") & F.col("returning").between(1, most_values)
+                           & (F.col("covered") / F.col("filled") >= share)).select(*column)
+    allowed = (values.filter("returns").join(F.broadcast(listed), column)
+               .groupBy(*column).agg(F.sort_array(F.collect_list("value")).alias("allowed_values")))
+    unique = judged.filter("is_unique").select(*column)
+    keys = values.join(F.broadcast(unique), column).select(
+        "value", F.col("dataset").alias("parent"), F.concat_ws(".", *column).alias("key"))
+    found = (values.join(keys, "value").filter("dataset != parent").groupBy(*column, "key").agg(F.sum("n").alias("found"))
+             .join(judged.select(*column, "filled"), column).filter(F.col("found") / F.col("filled") >= share)
+             .groupBy(*column).agg(F.sort_array(F.collect_list("key")).alias("refers_to")))
+    return (judged.join(allowed, column, "left").join(found, column, "left")
+            .select(*column, "mandatory", "is_unique", "allowed_values",
+                    F.coalesce("refers_to", F.array().cast("array<string>")).alias("refers_to")))

@@ -11,7 +11,9 @@ which decides from the measured size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions import mean_as_double, month_start, safe_ratio, week_start
@@ -169,3 +171,39 @@ def star_join(fct: DataFrame, patients: DataFrame, providers: DataFrame,
             .select("encounter_id", "_run_id", "start_ts", "total_claim_cost",
                     "payer_coverage", "gender", "birthdate", "provider_name",
                     "speciality", "clinic_name", "payer_name", "ownership"))
+
+
+def report_settling(fct: DataFrame) -> DataFrame:
+    """What the reports showed for each week after each run that delivered appointments for it.
+
+    Appointments are counted per week and run first, so the running totals
+    cover one row per run, however busy a week is.
+    """
+    delivered = fct.groupBy(_week().alias("appointment_week"), F.col("_run_id").alias("run_id")).agg(
+        F.count(F.lit(1)).alias("new_appointments"), F.sum("total_claim_cost").alias("cost"))
+    week = Window.partitionBy("appointment_week")
+    so_far = week.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0)
+    count = F.sum("new_appointments").over(so_far)
+    return delivered.select(
+        "appointment_week", "run_id", "new_appointments", count.alias("appointment_count"),
+        F.sum("cost").over(so_far).cast(MONEY_TOTAL).alias("total_claim_cost"),
+        (count / F.sum("new_appointments").over(week)).alias("final_share"))
+
+
+def clinic_forecast(fct: DataFrame, as_of: str, weeks: int = 4, history: int = 8) -> DataFrame:
+    """Appointments to expect at each clinic in the weeks after the run ``as_of``.
+
+    The forecast is the clinic's weekly mean over the last ``history`` weeks up to
+    that run, or since the first run if there are fewer. Weeks without
+    appointments count; rows of later runs don't.
+    """
+    learned = fct.filter((F.col("_run_id") <= as_of) & F.col("clinic_key").isNotNull())
+    day = dt.date.fromisoformat(as_of)
+    monday = day - dt.timedelta(day.weekday())
+    first = learned.agg(F.min("_run_id")).first()[0] or as_of
+    known = (monday - dt.date.fromisoformat(first)).days // 7 + 1
+    span = max(1, min(history, known))
+    recent = _week().between(monday - dt.timedelta(7 * (span - 1)), monday)
+    coming = F.array(*[F.lit(monday + dt.timedelta(7 * k)) for k in range(1, weeks + 1)]).cast("array<date>")
+    return (learned.groupBy("clinic_key").agg((F.count_if(recent) / span).alias("expected_appointments"))
+            .select("clinic_key", F.explode(coming).alias("appointment_week"), "expected_appointments"))

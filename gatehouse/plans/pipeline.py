@@ -275,6 +275,48 @@ class RunPipeline:
                             f"catch-up-{uuid.uuid4().hex}")
         return skipped
 
+    def withdraw(self, run_id: str, clock: dt.datetime | None = None) -> DataFrame:
+        """Take a run's batches out of the raw layer and publish the model as if they had never been loaded.
+
+        Returns one row per published table: its rows before and after, and how many dimension keys
+        went back to an earlier row. The manifest forgets the run's loaded and skipped batches, so that
+        they release no others and aren't caught up; quarantine, landing files and earlier events stay.
+        A run with nothing loaded changes nothing. Processing the run again loads it again.
+        """
+        wh = self.warehouse
+        shared_dir(self.spark)
+        of_run = F.col("_run_id") == run_id
+        batches = {d: wh.read_raw(d).filter(of_run).count() for d in DATASETS}
+        verdicts = wh.read_manifest().filter(F.col("run_id") == run_id)
+        kept = verdicts.filter("status = 'REJECTED'").collect()  # one row per dataset at most
+        before, former = self._row_counts(), self._dimension_rows().checkpoint()
+        # The manifest changes last, so a withdrawal that broke off is done again.
+        if any(batches.values()) or not verdicts.filter("status = 'VALID'").isEmpty():
+            for name in DATASETS:
+                wh.write_raw(name, self.spark.createDataFrame([], wh.raw_schema(name)), [run_id], non_empty=[])
+            self._build(set(), {"encounters": [run_id], "conditions": [run_id]})
+            gone = self.spark.createDataFrame([(run_id, d, n) for d, n in batches.items() if n],
+                                              "run_id string, dataset string, row_count bigint")
+            self._append_events([_audit_frame(gone, "WITHDRAWAL", 5, clock or _now(), status=F.lit("SUCCESS"),
+                                              row_count="row_count")], f"withdraw-{uuid.uuid4().hex}")
+            wh.replace_partitions(self.spark.createDataFrame(kept, verdicts.schema), wh.path("manifest"), "run_id",
+                                  [run_id], fmt="json", non_empty=[run_id] if kept else [])
+        reverted = (former.unionByName(self._dimension_rows()).groupBy("table_name", "key")
+                    .agg((F.min("content") != F.max("content")).alias("differs"))
+                    .filter("differs").groupBy("table_name").count())
+        changed, after = dict(map(tuple, reverted.collect())), self._row_counts()
+        return self.spark.createDataFrame([(t, n, after[t], changed.get(t, 0)) for t, n in before.items()],
+                                          "table_name string, rows_before bigint, rows_after bigint, reverted_rows bigint")
+
+    def _row_counts(self) -> dict[str, int]:
+        return {t: df.count() for t, df in self.warehouse.read_model().items()}
+
+    def _dimension_rows(self) -> DataFrame:
+        """Key and digest of every dimension row."""
+        return reduce(DataFrame.unionByName, [
+            df.select(F.lit(t).alias("table_name"), F.col(df.columns[0]).alias("key"), F.md5(F.to_json(F.struct("*"))).alias("content"))
+            for t, df in self.warehouse.read_model().items() if t.startswith("dim_")])
+
     def _append_events(self, events: list[DataFrame], attempt: str) -> None:
         """One audit append, then the alerts that its events call for; a
         repeated attempt adds neither."""

@@ -203,7 +203,16 @@ class Warehouse:
         """The columns that the model's files hold, in any of their partitions."""
         from gatehouse.operators.marts import MODEL_SCHEMAS
         return {t: self.spark.read.option("mergeSchema", True).parquet(self.model_path(t)).columns
-                for t in MODEL_SCHEMAS if self.exists("model", t)}
+                for t in MODEL_SCHEMAS if self._has_data("model", t)}
+
+    def _has_data(self, *parts: str) -> bool:
+        """Whether a table has any file; one written without rows may have none, and no schema to read."""
+        if not self.exists(*parts):
+            return False
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = (status.getPath().getName() for status in fs.listStatus(path))
+        return any("=" in name or not name.startswith(("_", ".")) for name in names)
 
     def read_model(self) -> dict[str, DataFrame]:
         from gatehouse.operators.marts import MODEL_SCHEMAS
