@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from gatehouse.llm import language_id, toxicity, wrappers
-from gatehouse.llm.cover_tree import similar_vectors
+from gatehouse.llm.cover_tree import CoverTree, linked, similar_vectors
 from gatehouse.llm.components import connected_components
 from gatehouse.llm.forced_boundaries import boundary_encoder, encode_texts
 from gatehouse.llm.fragments import WordEncoder, tokenizer_path
@@ -145,6 +145,21 @@ def test_similar_vectors_match_brute_force(spark):
     assert all(found[k].n_links == 0 and found[k].component_id == k for k in range(1000, 1005))
 
 
+def test_vectors_in_all_directions_get_no_useless_nets():
+    rng = np.random.default_rng(9)
+    points = rng.normal(size=(1500, 64))
+    points[:300] = points[0]
+    points[300:400] = points[300] + rng.normal(size=(100, 64)) * 0.3
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    assert len(CoverTree(points.astype(np.float32)).centres) == 1
+    near = points @ points.T >= 0.9
+    alone, _ = linked(points, None, 0.9)
+    assert (alone == near.sum(axis=1) - 1).all()
+    both, label = linked(points[::2], points[1::2], 0.9)
+    assert (both == np.concatenate([near[::2, 1::2].sum(axis=1), near[1::2, ::2].sum(axis=1)])).all()
+    assert len(set(label[:150]) | set(label[750:900])) == 1
+
+
 def test_one_line_of_each_group_stays(spark):
     line = "the quick brown fox jumps over the lazy dog while seven tired sailors watch from the old harbour wall tonight"
     rows = [(1, f"{line}\nonly here\n\n", "a"), (2, f"{line.replace('tired', 'weary')}\nsecond", "b"), (3, line, "c"), (4, None, "d"), (5, "", "e")]
