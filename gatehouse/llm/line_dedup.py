@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.functions.bitmaps import mark_possible
 from gatehouse.llm.components import connected_components, settle
 
 SIGNATURE = 64
@@ -64,18 +65,8 @@ def small_bands(shingles: str) -> Column:
 
 
 def possible(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Most lines whose hash isn't wanted left out, before their text is shuffled.
-
-    The wanted hashes set bits in a map of fixed size, 8 MB at most, which every
-    task gets. Lines that share a bit with a wanted one stay.
-    """
-    bit = F.pmod("h", F.lit(1 << 26))
-    bits = (wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(F.bitmap_bit_position(bit) / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    return (lines.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("bucket"))
-            .where(F.getbit(byte.cast("int"), (F.bitmap_bit_position(bit) % 8).cast("int")) == 1)
-            .select(*lines.columns))
+    """Most lines whose hash isn't wanted left out, before their text is shuffled."""
+    return mark_possible(lines, wanted, "h", "maybe").where("maybe").drop("maybe")
 
 
 def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions import week_start
+from gatehouse.functions.bitmaps import mark_possible
 from gatehouse.operators.checks import BatchChecks, counter_columns, key_parts
 
 
@@ -22,19 +23,26 @@ def rejected_rows(checks: BatchChecks) -> DataFrame:
     delivered = checks.delivered().select("run_id", "dataset").distinct()
     parts = []
     for name, contract in checks.contracts.items():
-        raw = checks.raws[name].join(delivered.filter(F.col("dataset") == name).select("run_id"), "run_id", "left_semi")
+        # Lists of runs are short, whatever their estimated size, and rows need no shuffle to be held against them.
+        runs = F.broadcast(delivered.filter(F.col("dataset") == name).select("run_id"))
+        raw = checks.raws[name].join(runs, "run_id", "left_semi")
         values = F.array(*[F.col(c) for c in contract.columns]).alias("row_values")
         if "bad_line" in raw.columns:
             ragged = raw.filter(F.col("bad_line").isNotNull())
             parts.append(ragged.select("run_id", F.lit(name).alias("dataset"), F.array("bad_line").alias("row_values"),
                                        F.array(F.lit("parseability")).alias("broken_rules")))
-            raw = raw.join(ragged.select("run_id").distinct(), "run_id", "left_anti")
+            raw = raw.join(F.broadcast(ragged.select("run_id").distinct()), "run_id", "left_anti")
         marks = [F.when(flag == 1, F.lit(f"{family}:{subject}" if family in ("mandatory_fields", "allowed_values") else family))
                  for family, subject, flag in counter_columns(raw, contract) if family not in ("row_count_sanity", "parseability")]
-        # Keys are counted first, and only repeated ones are looked up again.
-        raw = raw.withColumn("_key", key_parts(contract))
-        repeated = raw.groupBy("run_id", "_key").count().filter("count > 1").select("run_id", "_key", F.lit("duplicates").alias("_repeated"))
-        rules = F.array_sort(F.array_compact(F.array(*marks, F.col("_repeated"))))
+        # Keys are counted by their hash first. Only rows that break another rule or whose hash
+        # may repeat go on, and only these are shuffled whole to compare the keys themselves.
+        raw = raw.withColumn("_key", key_parts(contract)).withColumn("_hash", F.xxhash64("run_id", "_key"))
+        often = raw.groupBy("_hash").count().filter("count > 1").select("_hash")
+        raw = (mark_possible(raw, often, "_hash", "_maybe").withColumn("_marks", F.array_compact(F.array(*marks)))
+               .filter(F.col("_maybe") | (F.size("_marks") > 0)))
+        repeated = (raw.filter("_maybe").groupBy("run_id", "_key").count().filter("count > 1")
+                    .select("run_id", "_key", F.lit("duplicates").alias("_repeated")))
+        rules = F.array_sort(F.array_compact(F.array_append("_marks", F.col("_repeated"))))
         parts.append(raw.join(repeated, ["run_id", "_key"], "left")
                      .select("run_id", F.lit(name).alias("dataset"), values, rules.alias("broken_rules"))
                      .filter(F.size("broken_rules") > 0))

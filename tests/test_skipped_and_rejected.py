@@ -5,16 +5,20 @@ are made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from gatehouse import jobs
 from gatehouse.contracts import CONTRACTS, DATASETS
+from gatehouse.operators.checks import BatchChecks
+from gatehouse.operators.rejections import rejected_rows
 from gatehouse.plans.pipeline import RunPipeline
 from gatehouse.plans.warehouse import Warehouse
 from gatehouse.sources.landing import FILES_SCHEMA, SCHEDULE_SCHEMA, Landing, raw_schema
 from tests.test_gate_cases import good_rows, uid
+from tests.test_plans import plan_text
 
 RUNS = ["2024-01-01", "2024-01-08", "2024-01-15", "2024-01-22", "2024-01-29"]
 CLOCK = dt.datetime(2024, 6, 1, 12, 0)
@@ -125,6 +129,17 @@ def test_rejected_rows_name_their_rules(spark, folder):
     }
 
 
+def test_rejected_rows_are_not_shuffled_by_run(spark, folder):
+    land = Landing(spark, folder)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if all tables were large
+    try:
+        plan = plan_text(rejected_rows(BatchChecks(land.raws(), land.schedule, land.files)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.findall(r"SortMergeJoin \[run_id#\d+\], \[run_id#\d+\], Left(?:Semi|Anti)", plan)
+
+
 def test_withheld_appointments(spark, folder):
     found = [tuple(r) for r in jobs.withheld_appointments(spark, folder).collect()]
     # uid(1001) and uid(1002) were delivered again by the second run, whose batch is valid.
