@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatehouse.llm.texts import TextSlice, annotate, for_workers, mix, slices
+from gatehouse.llm.texts import TextSlice, annotate, for_workers, frugal, mix, slices
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -116,6 +116,7 @@ def fit_languages(df: DataFrame, text: str = "text", lang: str = "lang") -> Lang
     """
     for_workers(df.sparkSession)
 
+    @frugal
     def count(batches):
         tables: dict[str, np.ndarray] = {}
         for batch in batches:

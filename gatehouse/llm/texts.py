@@ -163,6 +163,7 @@ def annotate(df: DataFrame, text: str, fields: list[tuple[str, T.DataType]],
     schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(n, t) for n, t in fields])
     source = df.select(*[f"`{c}`" for c in kept], df[text].alias("__text"))
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = to_arrow_schema(schema)
         work = prepare()
