@@ -1,9 +1,10 @@
 """Fuzzy line de-duplication over a whole collection, in DataFrame functions only.
 
-A line is the set of all its character shingles. The smallest hashes of a sample
-of them are its MinHash signature; runs of neighbouring ones are its bands. Lines
-that share a band are compared exactly, by their whole sets; links join them to
-groups, and of each group only the first line stays, wherever its copies stand.
+A line is the set of all its character shingles. The smallest hashes of its pairs
+of words, or of its shingles if it has few words, are its MinHash signature; runs
+of neighbouring ones are its bands. Lines that share a band are compared exactly,
+by their whole sets, unless links to others have joined them already. Of each
+group only the first line stays, wherever its copies stand.
 """
 
 from __future__ import annotations
@@ -16,12 +17,16 @@ from gatehouse.llm.components import connected_components, settle
 
 SIGNATURE = 64
 ROWS = 4
-# Lines with fewer word starts are signed by all their shingles, those with at least FEW by word starts too.
+# Lines with fewer words are signed by all their shingles, those with at least FEW by pairs of words too.
 FEW, MANY = 12, 16
+# So are lines whose words are longer on average, as in scripts without spaces; up to LONGEST, by pairs of words too.
+LONG, LONGEST = 12, 16
 # Sets below this size also get bands of two, so that no similar pair of them can miss each other.
 SMALL = 16
-# A word starts behind a space; characters of scripts without spaces start one each.
-WORD_START = r"(?<![^ \u2E80-\uFFFF])"
+# So often each line is compared with a few others before all pairs are.
+TURNS = 3
+# A sketch has so many times 64 bits.
+SKETCH = 16
 
 
 def split_lines(df: DataFrame, text: str, key: str) -> DataFrame:
@@ -39,10 +44,9 @@ def shingles(size: int, line: str = "line") -> Column:
             lambda at: F.xxhash64(F.substring(units, at, F.lit(4 * size)))))))[0]
 
 
-def word_shingles(size: int) -> Column:
-    """The distinct hashes of the ``size``-character runs that start a word of ``line``."""
-    runs = F.regexp_extract_all("line", F.lit(f"{WORD_START}(?=(.{{{size}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def word_pairs(words: str) -> Column:
+    """The distinct hashes of all words with their next one."""
+    return F.array_distinct(F.expr(f"zip_with({words}, slice({words}, 2, size({words})), (word, next) -> xxhash64(word, next))"))
 
 
 def bands(shingles: str) -> Column:
@@ -82,55 +86,92 @@ def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> D
     return sides.where(similar).select("a", "b")
 
 
-def sketch(part: int) -> Column:
-    """64 of the 256 bits that tell whether an odd number of the set's members falls on them."""
-    return F.expr(f"""aggregate(filter(s, x -> (x >> 6 & 3) = {part}), 0L, (bits, x) -> bits ^ shiftleft(1L, cast(x & 63 AS int)))""")
+def sketch_sets(texts: DataFrame, size: int) -> DataFrame:
+    """``n``, the size of each line's set, and bits that tell whether an odd number of its members falls on them."""
+    members = texts.select("h", F.explode_outer(shingles(size)).alias("x"))
+    bit = F.expr("shiftleft(1L, cast(x & 63 AS int))")
+    return members.groupBy("h").agg(F.count("*").alias("n"), *[
+        F.coalesce(F.bit_xor(F.when(F.expr(f"(x >> 6 & {SKETCH - 1}) = {k}"), bit)), F.lit(0)).alias(f"bits{k}") for k in range(SKETCH)])
 
 
-def open_pairs(met: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float, size: int, block: int) -> DataFrame:
+def may_link(threshold: float) -> str:
+    """Whether the sketches of x and y leave it open that their sets are similar.
+
+    Sketches never differ in more bits than the sets do in members.
+    """
+    apart = " + ".join(f"bit_count(x.bits{k} ^ y.bits{k})" for k in range(SKETCH))
+    return f"""least(x.n, y.n) >= {threshold - 1e-9} * greatest(x.n, y.n)
+        AND ({apart}) * {1 + threshold} <= {1 - threshold + 1e-9} * (x.n + y.n)"""
+
+
+def close_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (h, end) of lines that may be similar, once each as (a, b)."""
+    pairs = pairs.select(F.greatest("h", "end").alias("a"), F.least("h", "end").alias("b")).distinct()
+    return (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.h")).join(sketches.alias("y"), F.col("b") == F.col("y.h"))
+            .where(may_link(threshold)).select("a", "b"))
+
+
+def with_group(rows: DataFrame, groups: DataFrame, line: str, name: str) -> DataFrame:
+    """Add the group of a line; a line without links is a group of its own."""
+    return rows.join(groups.toDF(line, name), line, "left").withColumn(name, F.coalesce(name, line))
+
+
+def group_links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def end_pairs(met: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Each line with one line of the first and of the last group in each of its bands, if that isn't its own group.
+
+    Every turn and band takes other lines of these groups.
+    """
+    grouped = with_group(met, groups, "h", "component")
+    one = F.struct("component", F.xxhash64("h", "band", F.lit(turn)).alias("order"), "h")
+    ends = grouped.groupBy("band").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.component != high.component")
+    return (grouped.join(ends, "band").select("h", "component", F.explode(F.array("low", "high")).alias("end"))
+            .where("component != end.component").select("h", F.col("end.h").alias("end")))
+
+
+def open_pairs(met: DataFrame, groups: DataFrame, sketches: DataFrame, threshold: float, block: int) -> DataFrame:
     """All pairs that share a band, are in different groups and may be similar.
 
-    Sketches never differ in more bits than the sets do in members, so they rule
-    out most pairs without the sets. Large bands are cut into blocks, and every
-    pair of blocks is joined on its own.
+    Large bands are cut into blocks, and every pair of blocks is joined on its own.
     """
-    grouped = met.join(groups.withColumnRenamed("node", "h"), "h", "left").withColumn("component", F.coalesce("component", "h"))
+    grouped = with_group(met, groups, "h", "component")
     mixed = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("met"))
              .where("low != high").select("band", F.ceil(F.col("met") / block).cast("int").alias("parts")))
-    grouped = settle(grouped.join(mixed, "band").select("band", "h", "component", "parts"), "open_lines")
-    sketches = (texts.join(grouped.select("h").distinct(), "h", "left_semi").select("h", shingles(size).alias("s"))
-                .select("h", F.size("s").alias("n"), *[sketch(k).alias(f"bits{k}") for k in range(4)]))
-    dealt = settle(grouped.join(sketches, "h").withColumn("part", F.pmod(F.xxhash64("h"), "parts").cast("int")), "open_sketches")
+    dealt = settle(grouped.join(mixed, "band").select("band", "h", "component", "parts").join(sketches, "h")
+                   .withColumn("part", F.pmod(F.xxhash64("h"), "parts").cast("int")), "open_lines")
     one = dealt.withColumn("other", F.explode(F.sequence("part", F.col("parts") - 1))).alias("x")
     two = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), "part"))).alias("y")
-    apart = " + ".join(f"bit_count(x.bits{k} ^ y.bits{k})" for k in range(4))
-    may_link = F.expr(f"""x.band = y.band AND x.part = y.other AND x.other = y.part AND x.component != y.component
-        AND (x.part != y.part OR x.h > y.h) AND least(x.n, y.n) >= {threshold - 1e-9} * greatest(x.n, y.n)
-        AND ({apart}) * {1 + threshold} <= {1 - threshold + 1e-9} * (x.n + y.n)""")
-    return one.join(two, may_link).select(F.greatest("x.h", "y.h").alias("a"), F.least("x.h", "y.h").alias("b")).distinct()
+    apart = F.expr(f"""x.band = y.band AND x.part = y.other AND x.other = y.part AND x.component != y.component
+        AND (x.part != y.part OR x.h > y.h) AND {may_link(threshold)}""")
+    return one.join(two, apart).select(F.greatest("x.h", "y.h").alias("a"), F.least("x.h", "y.h").alias("b")).distinct()
 
 
 def similar_lines(lines: DataFrame, threshold: float, size: int, block: int = 512) -> DataFrame:
     """``node`` and ``component`` for the hashes of all lines that have a near copy."""
     none = F.array().cast("array<bigint>")
-    signed = (lines.select("h", "line", word_shingles(size).alias("w"))
-              .select("h", "w", F.when(F.size("w") < MANY, shingles(size)).otherwise(none).alias("s")))
-    own = F.concat(F.when(F.size("w") >= FEW, bands("w")).otherwise(none),
-                   F.when(F.size("w") < MANY, F.concat(bands("s"), small_bands("s"))).otherwise(none))
-    # Every line has a band; explode() would compute them twice to make sure. Copies of a line are one node.
-    banded = signed.select("h", F.explode_outer(own).alias("band")).repartition("band").distinct()
-    ends = (banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high"))
-    met = settle(banded.join(ends, "band"), "line_bands")
+    words, length = F.size("words"), F.length("line")
+    all_signed = (words < MANY) | (words * LONG < length)
+    signed = (lines.select("h", "line", F.split("line", " ").alias("words"))
+              .select("h", F.when((words >= FEW) & (words * LONGEST >= length), word_pairs("words")).otherwise(none).alias("w"),
+                      F.when(all_signed, shingles(size)).otherwise(none).alias("s")))
+    own = F.concat(*[F.when(F.size(c) > 0, bands(c)).otherwise(none) for c in ("w", "s")], small_bands("s"))
+    # Every line has a band; explode() would compute them twice to make sure.
+    banded = signed.select("h", F.explode_outer(own).alias("band")).repartition("band")
+    shared = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high").select("band")
+    # Few bands have two lines, so they are looked up without sorting all. Copies of a line are one node.
+    met = settle(banded.join(shared.hint("shuffle_hash"), "band").distinct(), "line_bands")
     texts = settle(possible(lines, met.select("h").distinct()).groupBy("h").agg(F.first("line").alias("line")), "line_texts")
-    # First each line is compared with the ends of its bands. Most copies end up together so.
-    pairs = (met.select(F.explode(F.array(F.struct(F.col("h").alias("a"), F.col("low").alias("b")),
-                                          F.struct(F.col("h").alias("a"), F.col("high").alias("b")))).alias("p"))
-             .select(F.greatest("p.a", "p.b").alias("a"), F.least("p.a", "p.b").alias("b")).where("a != b").distinct())
-    links = settle(linked(pairs, texts, threshold, size), "line_links")
-    groups = settle(connected_components(links), "line_groups")
-    # Then only lines that share a band without being in one group are left to compare.
-    more = linked(open_pairs(met.select("band", "h"), groups, texts, threshold, size, block), texts, threshold, size)
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    sketches = settle(sketch_sets(texts, size), "line_sketches")
+    groups = texts.select(F.col("h").alias("node"), F.col("h").alias("component"))
+    # One link is enough to join two large groups, so all pairs are compared only where a few don't do.
+    for turn in range(TURNS):
+        few = close_pairs(end_pairs(met, groups, turn), sketches, threshold)
+        groups = settle(connected_components(group_links(groups).union(linked(few, texts, threshold, size))), "line_groups")
+    more = linked(open_pairs(met, groups, sketches, threshold, block), texts, threshold, size)
+    return connected_components(group_links(groups).union(more))
 
 
 def drop_repeated_lines(df: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.8,

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatehouse.llm import language_id, toxicity, wrappers
+from gatehouse.llm import language_id, line_dedup, toxicity, wrappers
 from gatehouse.llm.cover_tree import CoverTree, linked, similar_vectors
 from gatehouse.llm.components import connected_components
 from gatehouse.llm.forced_boundaries import boundary_encoder, encode_texts
@@ -176,6 +176,28 @@ def test_lines_are_compared_to_their_last_character(spark):
     assert kept.text.split("\n") == lines[:-1]
 
 
+def test_altered_copies_are_grouped_without_comparing_all_pairs(spark, monkeypatch):
+    # Made up for the test: copies of one line with one or two other words each, of which many pairs are similar and many aren't.
+    rng = np.random.default_rng(11)
+    original, lines = prose(rng, 60).split(), set()
+    while len(lines) < 300:
+        copy = list(original)
+        for at in rng.integers(0, 60, rng.integers(1, 4)):
+            copy[at] = f"other{rng.integers(1000)}"
+        lines.add(" ".join(copy))
+    lines, counts, compare = sorted(lines), [], line_dedup.open_pairs
+
+    def counted(*args):
+        counts.append(compare(*args).count())
+        return compare(*args)
+
+    monkeypatch.setattr(line_dedup, "open_pairs", counted)
+    found = split_lines(spark.createDataFrame([(k, x) for k, x in enumerate(lines)], "doc_id long, text string"), "text", "doc_id")
+    groups = similar_lines(found, 0.8, 7).collect()
+    assert len(groups) == 300 and len({r.component for r in groups}) == 1
+    assert counts[0] < 300
+
+
 def test_similar_lines_in_crowded_bands_match_brute_force(spark):
     # Made up for the test: of two letters only, so that each line shares bands with many that aren't similar.
     rng = np.random.default_rng(5)
