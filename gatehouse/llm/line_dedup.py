@@ -1,10 +1,10 @@
 """Fuzzy line de-duplication over a whole collection, in DataFrame functions only.
 
-A line is the set of all its character shingles. The smallest hashes of its pairs
-of words, or of its shingles if it has few words, are its MinHash signature; runs
-of neighbouring ones are its bands. Lines that share a band are compared exactly,
-by their whole sets, unless links to others have joined them already. Of each
-group only the first line stays, wherever its copies stand.
+A line is the set of all its character shingles. The smallest hashes of a sample
+of them are its MinHash signature; runs of neighbouring ones are its bands. Lines
+that share a band are compared exactly, by their whole sets, unless links to others
+have joined them already. Of each group only the first line stays, wherever its
+copies stand.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from gatehouse.llm.components import connected_components, settle
 
 SIGNATURE = 64
 ROWS = 4
-# Lines with fewer words are signed by all their shingles, those with at least FEW by pairs of words too.
+# Lines with fewer word starts are signed by all their shingles, those with at least FEW by word starts too.
 FEW, MANY = 12, 16
-# So are lines whose words are longer on average, as in scripts without spaces; up to LONGEST, by pairs of words too.
-LONG, LONGEST = 12, 16
 # Sets below this size also get bands of two, so that no similar pair of them can miss each other.
 SMALL = 16
+# A word starts behind a space; characters of scripts without spaces start one each.
+WORD_START = r"(?<![^ \u2E80-\uFFFF])"
 # So often each line is compared with a few others before all pairs are.
 TURNS = 3
 # A sketch has so many times 64 bits.
@@ -44,9 +44,10 @@ def shingles(size: int, line: str = "line") -> Column:
             lambda at: F.xxhash64(F.substring(units, at, F.lit(4 * size)))))))[0]
 
 
-def word_pairs(words: str) -> Column:
-    """The distinct hashes of all words with their next one."""
-    return F.array_distinct(F.expr(f"zip_with({words}, slice({words}, 2, size({words})), (word, next) -> xxhash64(word, next))"))
+def word_shingles(size: int) -> Column:
+    """The distinct hashes of the ``size``-character runs that start a word of ``line``."""
+    runs = F.regexp_extract_all("line", F.lit(f"{WORD_START}(?=(.{{{size}}}))"), F.lit(1))
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
 
 
 def bands(shingles: str) -> Column:
@@ -152,12 +153,10 @@ def open_pairs(met: DataFrame, groups: DataFrame, sketches: DataFrame, threshold
 def similar_lines(lines: DataFrame, threshold: float, size: int, block: int = 512) -> DataFrame:
     """``node`` and ``component`` for the hashes of all lines that have a near copy."""
     none = F.array().cast("array<bigint>")
-    words, length = F.size("words"), F.length("line")
-    all_signed = (words < MANY) | (words * LONG < length)
-    signed = (lines.select("h", "line", F.split("line", " ").alias("words"))
-              .select("h", F.when((words >= FEW) & (words * LONGEST >= length), word_pairs("words")).otherwise(none).alias("w"),
-                      F.when(all_signed, shingles(size)).otherwise(none).alias("s")))
-    own = F.concat(*[F.when(F.size(c) > 0, bands(c)).otherwise(none) for c in ("w", "s")], small_bands("s"))
+    signed = (lines.select("h", "line", word_shingles(size).alias("w"))
+              .select("h", "w", F.when(F.size("w") < MANY, shingles(size)).otherwise(none).alias("s")))
+    own = F.concat(F.when(F.size("w") >= FEW, bands("w")).otherwise(none),
+                   F.when(F.size("w") < MANY, F.concat(bands("s"), small_bands("s"))).otherwise(none))
     # Every line has a band; explode() would compute them twice to make sure.
     banded = signed.select("h", F.explode_outer(own).alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high").select("band")
