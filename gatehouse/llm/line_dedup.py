@@ -1,7 +1,7 @@
 """Fuzzy line de-duplication over a whole collection, in DataFrame functions only.
 
-A line is the set of all its character shingles. The smallest hashes of a sample
-of them are its MinHash signature; runs of neighbouring ones are its bands. Lines
+A line is the set of all its character shingles. The smallest hashes of its pairs of
+words, or of its shingles if it has few words, are its MinHash signature; runs of neighbouring ones are its bands. Lines
 that share a band are compared exactly, by their whole sets, unless links to others
 have joined them already. Of each group only the first line stays, wherever its
 copies stand.
@@ -17,12 +17,14 @@ from gatehouse.llm.components import connected_components, settle
 
 SIGNATURE = 64
 ROWS = 4
-# Lines with fewer word starts are signed by all their shingles, those with at least FEW by word starts too.
+# Two neighbouring words say more than a run of characters, and one change loses two pairs of them.
+PAIR_ROWS = 2
+# Lines with fewer words are signed by all their shingles, those with at least FEW by pairs of words too.
 FEW, MANY = 12, 16
+# So are lines with more characters a word, as in scripts without spaces.
+LONG_WORDS = 10
 # Sets below this size also get bands of two, so that no similar pair of them can miss each other.
 SMALL = 16
-# A word starts behind a space; characters of scripts without spaces start one each.
-WORD_START = r"(?<![^ \u2E80-\uFFFF])"
 # So often each line is compared with a few others before all pairs are.
 TURNS = 3
 # A sketch has so many times 64 bits.
@@ -35,38 +37,47 @@ def split_lines(df: DataFrame, text: str, key: str) -> DataFrame:
             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("h", F.xxhash64("line")))
 
 
-def shingles(size: int, line: str = "line") -> Column:
-    """The distinct hashes of all runs of ``size`` characters in a line; a shorter line is one shingle."""
+def runs(size: int, line: str = "line") -> Column:
+    """The hashes of all runs of ``size`` characters in a line, in order; a shorter line is one run."""
     # Characters of four bytes each, so that any run is found at once.
     return F.transform(F.array(F.encode(line, "UTF-32")), lambda units: F.when(
-        F.length(units) <= 4 * size, F.array(F.xxhash64(units))).otherwise(F.array_distinct(F.transform(
+        F.length(units) <= 4 * size, F.array(F.xxhash64(units))).otherwise(F.transform(
             F.sequence(F.lit(1), F.length(units) - (4 * size - 1), F.lit(4)),
-            lambda at: F.xxhash64(F.substring(units, at, F.lit(4 * size)))))))[0]
+            lambda at: F.xxhash64(F.substring(units, at, F.lit(4 * size))))))[0]
+
+
+def shingles(size: int, line: str = "line") -> Column:
+    """The distinct hashes of all runs of ``size`` characters in a line."""
+    return F.array_distinct(runs(size, line))
+
+
+def word_pairs() -> Column:
+    """The distinct hashes of every word of ``line`` with the next one."""
+    return F.array_distinct(F.transform(F.array(F.split("line", " ")), lambda words: F.transform(
+        words, lambda word, at: F.xxhash64(word, F.get(words, at + 1))))[0])
 
 
-def word_shingles(size: int) -> Column:
-    """The distinct hashes of the ``size``-character runs that start a word of ``line``."""
-    runs = F.regexp_extract_all("line", F.lit(f"{WORD_START}(?=(.{{{size}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def smallest(hashes: str) -> Column:
+    return F.slice(F.sort_array(hashes), 1, SIGNATURE)
 
 
-def bands(shingles: str) -> Column:
-    """A hash of each marked run of ROWS neighbours among the smallest shingles.
+def bands(s: str, rows: int) -> Column:
+    """A hash of each marked run of so many neighbours among the smallest hashes of a line.
 
     A run survives only if none of its members changes, and starts where a hash
     says so, not at a fixed place, so that a lost member moves no other run. The
     fewer members a line has, the more of its runs are marked.
     """
-    marked = f"""(s[at - 1] & CASE WHEN size({shingles}) >= 48 THEN 7 WHEN size({shingles}) >= 24 THEN 3 ELSE 0 END) = 0"""
-    return F.expr(f"""transform(array(slice(sort_array({shingles}), 1, {SIGNATURE})), s ->
-        CASE WHEN size(s) <= {ROWS} THEN array(xxhash64(s)) ELSE transform(
-        filter(sequence(1, size(s) - {ROWS - 1}), at -> at = 1 OR {marked}), at -> xxhash64(slice(s, at, {ROWS}))) END)[0]""")
+    marked = f"({s}[at - 1] & CASE WHEN size({s}) >= 48 THEN 7 WHEN size({s}) >= 24 THEN 3 ELSE 0 END) = 0"
+    run = ", ".join(f"{s}[at + {k - 1}]" for k in range(rows))
+    return F.expr(f"""CASE WHEN size({s}) <= {rows} THEN array(xxhash64({s})) ELSE transform(
+        filter(sequence(1, size({s}) - {rows - 1}), at -> at = 1 OR {marked}), at -> xxhash64({run})) END""")
 
 
-def small_bands(shingles: str) -> Column:
+def small_bands(s: str) -> Column:
     """A hash of every two neighbours in a set below SMALL; larger sets have none."""
-    return F.expr(f"""CASE WHEN size({shingles}) BETWEEN 2 AND {SMALL - 1} THEN transform(array(sort_array({shingles})), s ->
-        transform(sequence(1, size(s) - 1), at -> xxhash64(slice(s, at, 2))))[0] ELSE array() END""")
+    return F.expr(f"""CASE WHEN size({s}) BETWEEN 2 AND {SMALL - 1} THEN
+        transform(sequence(1, size({s}) - 1), at -> xxhash64({s}[at - 1], {s}[at])) ELSE array() END""")
 
 
 def possible(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -75,16 +86,13 @@ def possible(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def linked(pairs: DataFrame, texts: DataFrame, threshold: float, size: int) -> DataFrame:
-    """The pairs (a, b) that are similar by their whole sets.
+    """The pairs (a, b) that are similar by their whole sets, which have ``n`` members together.
 
     The lines travel as text, an eighth of the size of their sets.
     """
     sides = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
-    # One expression, so that the sets of a pair are built once.
-    similar = F.transform(F.array(F.struct(shingles(size, "one").alias("s"), shingles(size, "two").alias("t"))), lambda p: F.transform(
-        F.array(F.size(F.array_intersect(p["s"], p["t"]))),
-        lambda shared: shared >= threshold * (F.size(p["s"]) + F.size(p["t"]) - shared))[0])[0]
-    return sides.where(similar).select("a", "b")
+    shared = F.size(F.array_intersect(runs(size, "one"), runs(size, "two")))
+    return sides.where(shared * (1 + threshold) >= threshold * F.col("n") - 1e-9).select("a", "b")
 
 
 def sketch_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -106,10 +114,10 @@ def may_link(threshold: float) -> str:
 
 
 def close_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (h, end) of lines that may be similar, once each as (a, b)."""
+    """The pairs (h, end) of lines that may be similar, once each as (a, b), with the size ``n`` of both sets."""
     pairs = pairs.select(F.greatest("h", "end").alias("a"), F.least("h", "end").alias("b")).distinct()
     return (pairs.join(sketches.alias("x"), F.col("a") == F.col("x.h")).join(sketches.alias("y"), F.col("b") == F.col("y.h"))
-            .where(may_link(threshold)).select("a", "b"))
+            .where(may_link(threshold)).select("a", "b", (F.col("x.n") + F.col("y.n")).alias("n")))
 
 
 def with_group(rows: DataFrame, groups: DataFrame, line: str, name: str) -> DataFrame:
@@ -147,16 +155,18 @@ def open_pairs(met: DataFrame, groups: DataFrame, sketches: DataFrame, threshold
     two = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), "part"))).alias("y")
     apart = F.expr(f"""x.band = y.band AND x.part = y.other AND x.other = y.part AND x.component != y.component
         AND (x.part != y.part OR x.h > y.h) AND {may_link(threshold)}""")
-    return one.join(two, apart).select(F.greatest("x.h", "y.h").alias("a"), F.least("x.h", "y.h").alias("b")).distinct()
+    return (one.join(two, apart).select(F.greatest("x.h", "y.h").alias("a"), F.least("x.h", "y.h").alias("b"),
+                                        (F.col("x.n") + F.col("y.n")).alias("n")).distinct())
 
 
 def similar_lines(lines: DataFrame, threshold: float, size: int, block: int = 512) -> DataFrame:
     """``node`` and ``component`` for the hashes of all lines that have a near copy."""
     none = F.array().cast("array<bigint>")
-    signed = (lines.select("h", "line", word_shingles(size).alias("w"))
-              .select("h", "w", F.when(F.size("w") < MANY, shingles(size)).otherwise(none).alias("s")))
-    own = F.concat(F.when(F.size("w") >= FEW, bands("w")).otherwise(none),
-                   F.when(F.size("w") < MANY, F.concat(bands("s"), small_bands("s"))).otherwise(none))
+    whole = (F.size("w") < MANY) | (F.length("line") > LONG_WORDS * F.size("w"))
+    signed = (lines.select("h", "line", word_pairs().alias("w"))
+              .select("h", smallest("w").alias("w"), F.when(whole, smallest(shingles(size))).alias("s")))
+    own = F.concat(F.when(F.size("w") >= FEW, bands("w", PAIR_ROWS)).otherwise(none),
+                   F.when(F.col("s").isNotNull(), F.concat(bands("s", ROWS), small_bands("s"))).otherwise(none))
     # Every line has a band; explode() would compute them twice to make sure.
     banded = signed.select("h", F.explode_outer(own).alias("band")).repartition("band")
     shared = banded.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high").select("band")

@@ -198,6 +198,26 @@ def test_altered_copies_are_grouped_without_comparing_all_pairs(spark, monkeypat
     assert counts[0] < 300
 
 
+def test_long_lines_with_scattered_changes_meet(spark):
+    # Made up for the test: two versions each of many lines, with as many changed words as similar lines can have.
+    rng = np.random.default_rng(3)
+
+    def runs(line):
+        return {line[k:k + 7] for k in range(len(line) - 6)}
+
+    pairs = []
+    while len(pairs) < 400:
+        words = ["".join(rng.choice(list("abcdefghijklmnop"), rng.integers(3, 9))) for _ in range(60)]
+        other = list(words)
+        for at in rng.choice(60, 4, replace=False):
+            other[at] = "".join(rng.choice(list("qrstuvwxyz"), 5))
+        one, two = runs(" ".join(words)), runs(" ".join(other))
+        if len(one & two) >= 0.8 * len(one | two):
+            pairs.append((" ".join(words), " ".join(other)))
+    found = split_lines(spark.createDataFrame([(k, "\n".join(x)) for k, x in enumerate(pairs)], "doc_id long, text string"), "text", "doc_id")
+    assert similar_lines(found, 0.8, 7).count() >= 2 * 396
+
+
 def test_similar_lines_in_crowded_bands_match_brute_force(spark):
     # Made up for the test: of two letters only, so that each line shares bands with many that aren't similar.
     rng = np.random.default_rng(5)
