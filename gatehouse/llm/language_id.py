@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gatehouse.llm.texts import TextSlice, annotate, for_workers, frugal, mix, slices
+from gatehouse.llm.texts import SMALL_SLICE_BYTES, TextSlice, annotate, for_workers, frugal, mix, slices
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -121,7 +121,7 @@ def fit_languages(df: DataFrame, text: str = "text", lang: str = "lang") -> Lang
         tables: dict[str, np.ndarray] = {}
         for batch in batches:
             texts, langs = batch.column(0), batch.column(1)
-            for at, stop in slices(texts):
+            for at, stop in slices(texts, SMALL_SLICE_BYTES):
                 buckets, bounds = grams(TextSlice(texts.slice(at, stop - at)))
                 names, which = np.unique(np.array(langs.slice(at, stop - at).to_pylist(), dtype=object).astype(str),
                                          return_inverse=True)
@@ -175,7 +175,7 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text",
         return work
 
     fields = [("lang_pred", T.StringType()), ("score", T.DoubleType()), ("ambiguous", T.BooleanType())]
-    return annotate(df, text, fields, prepare, keep)
+    return annotate(df, text, fields, prepare, keep, SMALL_SLICE_BYTES)
 
 
 def fold_of(key: Column, folds: int) -> Column:

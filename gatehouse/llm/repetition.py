@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from gatehouse.llm.texts import IS_SPACE, TextSlice, annotate, windows
+from gatehouse.llm.texts import IS_SPACE, SMALL_SLICE_BYTES, TextSlice, annotate, windows
 
 # Largest share of a text's word characters that may lie inside repeated runs
 # of so many words, and inside repeated lines.
@@ -100,4 +100,5 @@ def repetition_rules(df: DataFrame, text: str = "text", keep: list[str] | None =
     """
     shares = dict(RUN_SHARES if run_shares is None else run_shares)
     return annotate(df, text, FIELDS,
-                    lambda: lambda texts: measure(texts, shares, line_share, least_words, most_repeated), keep)
+                    lambda: lambda texts: measure(texts, shares, line_share, least_words, most_repeated), keep,
+                    SMALL_SLICE_BYTES)

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 SLICE_BYTES = 1 << 21
+# For work that needs much memory for each byte of text.
+SMALL_SLICE_BYTES = 1 << 19
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -150,27 +152,31 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
 
 
 def annotate(df: DataFrame, text: str, fields: list[tuple[str, T.DataType]],
-             prepare: Callable[[], Callable[[pa.Array], Iterable]], keep: list[str] | None = None) -> DataFrame:
+             prepare: Callable[[], Callable[[pa.Array], Iterable]], keep: list[str] | None = None,
+             most: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from whole texts, without a shuffle.
 
     prepare() runs once in each task and returns the function that maps an
-    array of texts to one array per field. ``keep`` names the input columns to
-    return (all if None); an input column named like a field is replaced.
+    array of texts, of at most so many bytes or one text, to one array per field.
+    ``keep`` names the input columns to return (all if None); an input column
+    named like a field is replaced.
     """
     for_workers(df.sparkSession)
     names = {name for name, _ in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c not in names]
     schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(n, t) for n, t in fields])
-    source = df.select(*[f"`{c}`" for c in kept], df[text].alias("__text"))
+    # A text that is returned too is sent to the workers once.
+    place = kept.index(text) if text in kept else len(kept)
+    source = df.select(*[f"`{c}`" for c in kept], *([] if text in kept else [df[text].alias("__text")]))
 
     @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = to_arrow_schema(schema)
         work = prepare()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            for at, stop in slices(texts):
-                columns = [c.slice(at, stop - at) for c in batch.columns[:-1]]
+            texts = batch.column(place)
+            for at, stop in slices(texts, most):
+                columns = [c.slice(at, stop - at) for c in batch.columns[:len(kept)]]
                 columns += list(work(texts.slice(at, stop - at)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, type=f.type) if not isinstance(c, pa.Array) else c.cast(f.type)

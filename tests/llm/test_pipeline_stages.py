@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
+from pyspark.sql import types as T
+
 import corpus_pipeline
+from gatehouse.llm.texts import annotate
 
 ENGLISH = ("The river rises in the hills above the town and flows past the old mill before it reaches the sea. "
            "People who live there say that its water was once clear enough to drink, which nobody would try today.")
@@ -23,3 +27,16 @@ def test_stages_keep_columns_named_like_results(spark):
     assert lines.columns == docs.columns and sorted(map(tuple, lines.collect())) == rows[:2]
     for stage in (corpus_pipeline.known_language, corpus_pipeline.little_repetition):
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_texts_reach_workers_once_and_in_small_slices(spark):
+    docs = spark.createDataFrame([(i, "ab " * 10) for i in range(50)] + [(50, "c" * 200), (51, None)], "doc_id long, text string").coalesce(1)
+
+    def together():
+        return lambda texts: [[pc.sum(pc.binary_length(texts)).as_py() or 0] * len(texts)]
+
+    for keep, sent in ((None, 2), (["doc_id"], 2), (["text"], 1)):
+        found = annotate(docs, "text", [("slice_bytes", T.LongType())], together, keep, most=100)
+        assert found._jdf.queryExecution().analyzed().children().head().output().size() == sent
+        assert found.columns == [*(keep or docs.columns), "slice_bytes"]
+        assert sorted({r.slice_bytes for r in found.collect()})[-2:] == [90, 200]
